@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.members import has_household
-from airtally.functions.times import utc_text
+from airtally.functions.times import DAYPARTS, local_clock, quarter_of_day, utc_text
 from airtally.sources.schemas import DELIVERY
 
 VIEW_TIME = "viewership_start_ts_utc"
@@ -71,6 +71,17 @@ def timed_exposures(extract: DataFrame) -> DataFrame:
     return distinct_exposures(extract.where(F.col(VIEW_TIME).isNotNull()))
 
 
+def local_view_time() -> Column:
+    """The viewing time moved by the row's UTC offset, so that its UTC reading is the local one."""
+    return local_clock(VIEW_TIME, "spot_local_utc_offset")
+
+
+def local_daypart() -> Column:
+    """The quarter of the viewer's day in which the ad was seen, or ``unknown``."""
+    daypart = F.get(F.lit(list(DAYPARTS)), quarter_of_day(local_view_time()))
+    return F.coalesce(daypart, F.lit("unknown"))
+
+
 def delivery_rows(extract: DataFrame, *further_columns: str) -> DataFrame:
     """Extract rows as the partner receives them: no run stamps, and times as UTC text."""
     renamed = {

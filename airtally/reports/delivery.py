@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from airtally.functions.members import UNKNOWN_TEXT, household_or_null
 from airtally.functions.shares import total_share
-from airtally.functions.times import DAYPARTS, local_clock, quarter_of_day, utc_date
-from airtally.operators.history import VIEW_TIME
+from airtally.functions.times import utc_date
+from airtally.operators.history import local_daypart, local_view_time
 
 
 def daypart_delivery(load: DataFrame) -> DataFrame:
     """Rows and impressions per client, product, local date and local daypart."""
-    local_time = local_clock(VIEW_TIME, "spot_local_utc_offset")
-    daypart = F.coalesce(F.get(F.lit(list(DAYPARTS)), quarter_of_day(local_time)), F.lit("unknown"))
-    return load.groupBy(
-        "client_id", "product", utc_date(local_time).alias("local_dt"), daypart.alias("daypart")
-    ).agg(F.count("*").alias("row_cnt"), total_share().alias("impressions"))
+    when = (utc_date(local_view_time()).alias("local_dt"), local_daypart().alias("daypart"))
+    return load.groupBy("client_id", "product", *when).agg(
+        F.count("*").alias("row_cnt"), total_share().alias("impressions")
+    )
 
 
 def market_rollup(extract: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def read_data_files(folder: Folder, split_by: Layout | None = None) -> DataFrame
 def read_delivery(delivery: Folder) -> DataFrame:
     """The rows of a delivery, after a check of its header."""
     check_header(delivery)
-    return read_data_files(delivery / DATA_FOLDER)
+    return read_data_files(delivery / DATA_FOLDER).select(*DELIVERY)
 
 
 def read_records(delivery: Folder) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Layout = Mapping[str, str]
 
@@ -19,6 +19,12 @@ def conformed(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()))
 
 
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
 TUNING_EVENTS = {
     "ad_evnt_key": "bigint",
     "sbsc_guid_key": "bigint",

@@ -21,10 +21,9 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airtally.sources.folders import Draft, Folder
-from airtally.sources.schemas import Layout, conformed, ddl
+from airtally.sources.schemas import Layout, conformed, ddl, no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_TYPES = {"date": date.fromisoformat, "bigint": int, "int": int}
@@ -78,8 +77,7 @@ class Table:
         chosen = self.snapshot().parts if parts is None else parts
         paths = [(data / part.folder).path for part in chosen]
         if not paths:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.layout.items()]
-            return spark.range(0).limit(0).select(*nulls)
+            return no_rows(spark, self.layout)
         reader = spark.read.schema(ddl({**self.layout, "write": "string"}))
         return reader.option("basePath", data.path).parquet(*paths).select(*self.layout)
 
