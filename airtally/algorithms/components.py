@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.sources.folders import Draft
 from airtally.sources.workspace import materialize, new_workspace
 
@@ -26,24 +27,17 @@ def with_linked_group(records: DataFrame, link_columns: Sequence[str]) -> DataFr
     with new_workspace(records.sparkSession) as workspace:
         # Writing the numbers down makes them final, whatever tasks are retried later.
         nodes = materialize(records.withColumn("node", F.monotonically_increasing_id()), workspace)
-        edges, edge_count = _stored(_edges(nodes, link_columns), workspace)
+        edges = materialize(_edges(nodes, link_columns), workspace)
         merges = []
-        while edge_count:
-            merges.append(materialize(_merge_targets(edges, seed=len(merges)), workspace))
-            edges, edge_count = _stored(_contracted(edges, merges[-1]), workspace)
+        while edges is not None:
+            merge, edges = _contract(edges, len(merges), workspace)
+            merges.append(merge)
 
         # Later passes are smaller, so they are composed first and the records are joined once.
-        final = None
+        final = merges.pop()
         for merge in reversed(merges):
-            final = merge if final is None else _renamed(merge, "target", final)
-        grouped = nodes if final is None else _renamed(nodes, "node", final)
-        return materialize(grouped.withColumnRenamed("node", "group_id"))
-
-
-def _stored(edges: DataFrame, workspace: Draft) -> tuple[DataFrame, int]:
-    size = Observation()
-    stored = materialize(edges.observe(size, F.count("*").alias("edges")), workspace)
-    return stored, size.get["edges"]
+            final = _renamed(merge, "b", final)
+        return materialize(_renamed(nodes, "node", final).withColumnRenamed("node", "group_id"))
 
 
 def _edges(nodes: DataFrame, link_columns: Sequence[str]) -> DataFrame:
@@ -52,37 +46,39 @@ def _edges(nodes: DataFrame, link_columns: Sequence[str]) -> DataFrame:
     links = nodes.select("node", F.posexplode(values).alias("column", "value")).dropna()
     hubs = links.groupBy("column", "value").agg(F.min("node").alias("a"), F.max("node").alias("z"))
     return (
-        links.join(hubs.where("a < z"), ["column", "value"])
+        join_summary(links, hubs.where("a < z"), ["column", "value"])
         .select("a", F.col("node").alias("b"))
         .where("a < b")
     )
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, itself or the neighbour that is first in this pass's order."""
-    first_end = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), first_end.otherwise(F.col("b")).alias("target")
-    )
-    return offers.groupBy("node").agg(
-        F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("target")
+def _contract(edges: DataFrame, seed: int, workspace: Draft) -> tuple[DataFrame, DataFrame | None]:
+    """One pass: the node ``b`` that each node ``a`` merges into, and the edges left, if any."""
+    first_end = F.expr(f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)")
+    nearest = (
+        edges.select(F.explode(F.array("a", "b")).alias("a"), first_end.alias("b"))
+        .groupBy("a")
+        .agg(F.min_by("b", F.xxhash64("b", F.lit(seed))).alias("b"))
     )
-
-
-def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    return (
+    # Going on to where that neighbour merges shortens a chain about twice as fast.
+    merge = _renamed(nearest, "b", nearest)
+    remaining = (
         _renamed(_renamed(edges, "a", merge), "b", merge)
         .where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select(F.least("a", "b"), F.greatest("a", "b"), F.lit(True))
         .distinct()
     )
+    size = Observation()
+    both = merge.withColumn("is_edge", F.lit(False)).union(remaining)
+    stored = materialize(both.observe(size, F.count_if("is_edge").alias("edges")), workspace)
+    remaining = stored.where("is_edge").drop("is_edge") if size.get["edges"] else None
+    return stored.where("NOT is_edge").drop("is_edge"), remaining
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets; a node without one stays."""
-    targets = merge.select(F.col("node").alias(column), F.col("target").alias("_renamed"))
+    """Replace the nodes in ``column`` by those they merge into; any other node stays."""
     return (
-        rows.join(targets, column, "left")
-        .withColumn(column, F.coalesce("_renamed", column))
+        join_summary(rows, merge.toDF(column, "_target"), [column], "left")
+        .withColumn(column, F.coalesce("_target", column))
         .select(*rows.columns)
     )

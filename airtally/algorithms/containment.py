@@ -1,10 +1,10 @@
 """Join texts to the patterns that they contain, without trying every pattern on every text.
 
-Each pattern has an *anchor*, its most telling run without a ``%``, and the anchor has a *shape*:
-its length and the places of its ``_``. A group has few shapes however many patterns it has. Every
-text is cut into its windows of each shape in its group, and an equi-join of windows with anchors
-finds the matches. The work grows with texts plus patterns rather than with their product, and a
-large group spreads over the cluster because the anchor is part of the join key.
+Each pattern has an *anchor*, its longest stretch with no ``%`` and at most one ``_``, and the anchor
+has a *shape*: its length and the place of that ``_``. A group has few shapes however many patterns
+it has. Every text is cut into its windows of each shape in its group, and an equi-join of windows
+with anchors finds the matches. The work grows with texts plus patterns rather than with their
+product, and a large group spreads over the cluster because the anchor is part of the join key.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import spread
+
+_SHAPE = ("_width", "_blank")
+
 
 def join_containing(
     texts: DataFrame,
@@ -23,7 +27,7 @@ def join_containing(
     pattern_column: str,
     wildcards: bool = True,
 ) -> DataFrame:
-    """Pair the rows of equal ``group`` where one of the texts contains the pattern, each pair once.
+    """The distinct pairs of rows with equal ``group`` where one of the texts contains the pattern.
 
     With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for any one.
     Case matters, the empty pattern is in every text, and null matches nothing.
@@ -31,61 +35,43 @@ def join_containing(
     pattern = F.col(pattern_column)
     anchored = (
         patterns.where(pattern.isNotNull())
-        .withColumn("_anchor", _longest_run(pattern) if wildcards else pattern)
-        .withColumn("_shape", F.regexp_replace("_anchor", "[^_]" if wildcards else "(?s).", "x"))
+        .withColumn("_anchor", _anchor(pattern) if wildcards else pattern)
+        .withColumns(
+            {"_width": F.length("_anchor"), "_blank": F.instr("_anchor", "_") if wildcards else F.lit(0)}
+        )
     )
-    shapes = anchored.groupBy(group, "_shape").agg(
+    shapes = anchored.groupBy(group, *_SHAPE).agg(
         F.min("_anchor").alias("_lowest"), F.max("_anchor").alias("_highest")
     )
-    shapes = shapes.withColumn("_blanks", _blank_positions(F.col("_shape")))
-
-    present = F.array_compact(F.array(*text_columns))
-    windows = F.flatten(F.transform(present, _windows_in_range))
-    probes = texts.join(shapes, group).select(
-        *texts.columns, "_shape", F.explode(F.array_distinct(windows)).alias("_anchor")
-    )
-    anchor_is_pattern = F.length("_shape") == F.length(pattern)
+    windows = _windows(spread(texts.join(shapes, group), *texts.columns), text_columns)
+    like_pattern = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     return (
-        probes.join(anchored, [group, "_shape", "_anchor"])
-        .where(anchor_is_pattern | F.exists(present, lambda text: _contains(text, pattern)))
-        .drop("_shape", "_anchor")
+        windows.join(anchored, [group, *_SHAPE, "_anchor"])
+        .where((F.col("_width") == F.length(pattern)) | F.like("_text", like_pattern))
+        .select(*dict.fromkeys([*texts.columns, *patterns.columns]))
+        .distinct()
     )
 
 
-def _longest_run(pattern: Column) -> Column:
-    """The run between ``%`` with the most literal characters. Serial numbers differ at the end,
-    so the later run wins a tie."""
-    runs = F.transform(
-        F.split(pattern, "%"),
-        lambda run, place: F.struct(F.length(F.translate(run, "_", "")), place, run.alias("run")),
+def _anchor(pattern: Column) -> Column:
+    """Serial numbers differ at their end, so of two equally long stretches the later is taken."""
+    stretches = F.transform(
+        F.regexp_extract_all(pattern, F.lit("[^%_]*_?[^%_]*"), 0),
+        lambda stretch, place: F.struct(F.length(stretch), place, stretch.alias("stretch")),
     )
-    return F.when(pattern.contains("%"), F.array_max(runs)["run"]).otherwise(pattern)
-
-
-def _blank_positions(shape: Column) -> Column:
-    marks = F.transform(F.split(shape, ""), lambda mark, place: F.when(mark == "_", place + 1))
-    return F.array_compact(marks)
+    has_wildcard = pattern.contains("%") | pattern.contains("_")
+    return F.when(has_wildcard, F.array_max(stretches)["stretch"]).otherwise(pattern)
 
 
-def _windows_in_range(text: Column) -> Column:
-    """The text's windows of the row's shape that lie within the range of that shape's anchors."""
-    width = F.length("_shape")
-
-    def window_at(start: Column) -> Column:
-        return F.aggregate(
-            "_blanks",
-            F.substr(text, start, width),
-            lambda window, blank: F.overlay(window, F.lit("_"), blank),
-        )
-
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)))
-    return F.filter(
-        F.transform(starts, window_at),
-        lambda window: window.between(F.col("_lowest"), F.col("_highest"))
-        & (F.length(text) >= width),
+def _windows(shaped_texts: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+    """One row per window, as ``_anchor``. Those outside the range of the shape's anchors cannot
+    match, and are dropped before they are shuffled."""
+    last_start = F.length("_text") - F.col("_width") + 1
+    window = F.substr("_text", "_start", "_width")
+    blanked = F.when(F.col("_blank") > 0, F.overlay(window, F.lit("_"), "_blank")).otherwise(window)
+    return (
+        shaped_texts.withColumn("_text", F.explode(F.array(*text_columns)))
+        .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
+        .withColumn("_anchor", blanked)
+        .where(F.col("_anchor").between(F.col("_lowest"), F.col("_highest")))
     )
-
-
-def _contains(text: Column, pattern: Column) -> Column:
-    plain_backslashes = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
-    return F.like(text, F.concat(F.lit("%"), plain_backslashes, F.lit("%")))

@@ -15,6 +15,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import spread
+
 _SEGMENTS = 7
 
 
@@ -34,8 +36,9 @@ def join_near_texts(
         raise ValueError("max_distance must be 1 or 2")
     probes = _with_remainders(searched, searched_column, _cuts(max_distance, edited=True))
     index = _with_remainders(known, known_column, _cuts(max_distance, edited=False))
+    # Spark's size estimate overlooks the many rows made of each text, so it must not broadcast.
     return (
-        probes.join(index, [*group, "_remainder"])
+        probes.join(index.hint("merge"), [*group, "_remainder"])
         .drop("_remainder")
         .withColumn("distance", F.levenshtein(searched_column, known_column, max_distance))
         .where(F.col("distance") >= 0)
@@ -80,7 +83,8 @@ def _with_remainders(
     )
     every_cut = F.inline(F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})"))
     return (
-        rows.select("*", every_cut.alias(*names))
+        spread(rows, text_column)
+        .select("*", every_cut.alias(*names))
         .where(known_length >= 0)
         .select(*rows.columns, remainder.alias("_remainder"))
     )

@@ -32,6 +32,9 @@ class DateRange:
     end: date
 
 
+ALL_DATES = DateRange(date.min, date.max)
+
+
 @dataclass(frozen=True)
 class MatchRule:
     """How campaigns are tied to orders. The defaults give what the partner receives today."""

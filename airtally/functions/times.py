@@ -64,4 +64,4 @@ def within(date_column: str, dates: DateRange | None) -> Column:
     """A filter of literals, which the scan can prune by. No range selects nothing."""
     if dates is None:
         return F.lit(False)
-    return F.col(date_column).between(F.lit(dates.start), F.lit(dates.end))
+    return F.col(date_column).between(dates.start.isoformat(), dates.end.isoformat())

@@ -9,10 +9,11 @@ result is the exact top of each client without pairing clients with households.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.algorithms.numbering import with_place
+from airtally.algorithms.spreading import spread
 from airtally.functions.members import has_household
 from airtally.operators.history import EXPOSURE_KEY, attributable_rows, local_daypart
 from airtally.sources.workspace import materialize
@@ -38,22 +39,19 @@ def lookalike_households(extract: DataFrame, top: int = 50) -> DataFrame:
         .distinct()
         .join(households.select("bgid", *TRAITS), "bgid")
     )
-    best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), *TRAITS)
     unreached = F.col("size") - F.col("reached")
-    still_needed = top - (F.sum(unreached).over(best_first) - unreached)
+    still_needed = top - (F.sum(unreached).over(_best_first()) - unreached)
     last_place = F.least(F.col("needed") + F.col("reached"), F.col("size")) - 1
     pages = (
-        _type_scores(households, reached)
-        .where(unreached > 0)
+        _best_types(households, reached, top)
         .withColumn("needed", still_needed)
         .where(F.col("needed") > 0)
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_place / _PAGE))))
     )
-    ranking = best_first.orderBy(F.desc("score"), *TRAITS, "place")
     return (
         pages.join(households.withColumn("page", F.floor(F.col("place") / _PAGE)), [*TRAITS, "page"])
         .join(reached, ["client_id", "bgid"], "left_anti")
-        .withColumn("prospect_rank", F.row_number().over(ranking))
+        .withColumn("prospect_rank", F.row_number().over(_best_first("place")))
         .where(F.col("prospect_rank") <= top)
         .select("client_id", "prospect_rank", "bgid", "score", *TRAITS, "views")
     )
@@ -79,29 +77,53 @@ def viewer_types(extract: DataFrame) -> DataFrame:
     )
 
 
-def _type_scores(households: DataFrame, reached: DataFrame) -> DataFrame:
-    """Each client with the types in its markets: ``score``, ``size`` and how many it ``reached``."""
+def _best_types(households: DataFrame, reached: DataFrame, top: int) -> DataFrame:
+    """Each client's ``top`` types with a household left, with ``score``, ``size`` and ``reached``."""
     types = households.groupBy(*TRAITS).agg(F.count("*").alias("size"))
     client_types = reached.groupBy("client_id", *TRAITS).agg(F.count("*").alias("reached"))
-    population = households.count()
-
-    def evidence(trait: str) -> DataFrame:
-        expected = PRIOR_HOUSEHOLDS * F.col("size") / population
-        return (
-            client_types.groupBy("client_id", trait)
-            .agg(F.sum("reached").alias("reached"))
-            .join(types.groupBy(trait).agg(F.sum("size").alias("size")), trait)
-            .select("client_id", trait, F.log1p(F.col("reached") / expected).alias(f"for_{trait}"))
-        )
-
-    audiences = client_types.groupBy("client_id").agg(F.sum("reached").alias("audience"))
-    scored = evidence("geography").join(audiences, "client_id").join(types, "geography")
-    for trait in TRAITS[1:]:
-        scored = scored.join(evidence(trait), ["client_id", trait], "left")
+    used_up = F.when(F.col("reached") == F.col("size"), F.struct(*TRAITS))
+    markets = (
+        client_types.join(types, TRAITS)
+        .groupBy("client_id", "geography")
+        .agg(F.collect_list(used_up).alias("used_up"))
+        .join(_client_profiles(types, client_types, households.count()), "client_id")
+    )
     against = F.log1p(F.col("audience") / PRIOR_HOUSEHOLDS)
-    score = sum(F.coalesce(f"for_{trait}", F.lit(0.0)) - against for trait in TRAITS)
+    score = sum(F.zeroifnull(F.try_element_at(f"for_{trait}", trait)) - against for trait in TRAITS)
     return (
-        scored.join(client_types, ["client_id", *TRAITS], "left")
+        spread(markets, "client_id")
+        .join(types, "geography")
+        .where(~F.array_contains("used_up", F.struct(*TRAITS)))
+        .select("client_id", *TRAITS, "size", score.alias("score"))
+        .withColumn("type_rank", F.row_number().over(_best_first()))
+        .where(F.col("type_rank") <= top)
+        .join(client_types, ["client_id", *TRAITS], "left")
         .fillna(0, ["reached"])
-        .select("client_id", *TRAITS, score.alias("score"), "size", "reached")
     )
+
+
+def _client_profiles(types: DataFrame, client_types: DataFrame, population: int) -> DataFrame:
+    """Per client, its ``audience`` and for each trait a map from value to the evidence for it."""
+
+    def by_value(counts: DataFrame, *group: str, count: str) -> DataFrame:
+        values = counts.unpivot([*group, count], TRAITS, "trait", "value")
+        return values.groupBy(*group, "trait", "value").agg(F.sum(count).alias(count))
+
+    expected = PRIOR_HOUSEHOLDS * F.col("size") / population
+    evidence = F.struct("value", F.log1p(F.col("reached") / expected))
+    return (
+        by_value(client_types, "client_id", count="reached")
+        .join(by_value(types, count="size"), ["trait", "value"])
+        .groupBy("client_id")
+        .agg(
+            (F.sum("reached") / len(TRAITS)).alias("audience"),
+            *(
+                F.map_from_entries(F.collect_list(F.when(F.col("trait") == trait, evidence))).alias(f"for_{trait}")
+                for trait in TRAITS
+            ),
+        )
+    )
+
+
+def _best_first(*then_by: str) -> WindowSpec:
+    return Window.partitionBy("client_id").orderBy(F.desc("score"), *TRAITS, *then_by)

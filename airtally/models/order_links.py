@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airtally.algorithms.containment import join_containing
 from airtally.algorithms.near_text import join_near_texts
+from airtally.algorithms.spreading import join_summary
 from airtally.config import REPAIRED_MATCH
 from airtally.models.logistic import fit_logistic
 from airtally.operators.campaigns import CAMPAIGN_TEXTS, campaign_candidates, customer_orders
@@ -55,7 +56,7 @@ def propose_orders(warehouse: Warehouse, proposals: int = 3, odds_per_edit: floa
     favourites = _best(contracts, "cust_nbr", F.col("prior"), proposals).drop("proposal")
     candidates = (
         _near_contracts(unmatched, contracts)
-        .unionByName(unmatched.join(favourites, "cust_nbr"), allowMissingColumns=True)
+        .unionByName(join_summary(unmatched, favourites, ["cust_nbr"]), allowMissingColumns=True)
         .groupBy("cmpgn_key", *contracts.columns)
         .agg(F.min("distance").alias("distance"))
         .withColumn("weight", F.col("prior") * boost)
@@ -72,7 +73,7 @@ def _with_prior(contracts: DataFrame, links: DataFrame) -> DataFrame:
     customers = used.groupBy("cust_nbr").agg(
         F.sum("orders").alias("all_orders"), F.sum("uses").alias("all_uses"), F.max("ord_nbr").alias("newest")
     )
-    described = used.join(customers, "cust_nbr").withColumns(
+    described = join_summary(used, customers, ["cust_nbr"]).withColumns(
         {
             "order_share": F.log(F.col("orders") / F.col("all_orders")),
             "is_newest": F.col("ord_nbr").eqNullSafe(F.col("newest")),
@@ -101,7 +102,7 @@ def _normalised(candidates: DataFrame, campaigns: DataFrame, contracts: DataFram
     """Add ``probability``. A campaign's total weight is its customers' priors plus its boosts."""
     priors = contracts.groupBy("cust_nbr").agg(F.sum("prior").alias("mass"))
     totals = (
-        campaigns.join(priors, "cust_nbr")
+        join_summary(campaigns, priors, ["cust_nbr"])
         .select("cmpgn_key", "mass")
         .union(candidates.select("cmpgn_key", F.col("weight") - F.col("prior")))
         .groupBy("cmpgn_key")

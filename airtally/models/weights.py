@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import has_household, is_known
 
 _MARGINS = ("dma_cd_key", "stn_key")
@@ -19,9 +20,9 @@ def identified_view_weights(
     markets and stations and not by the amount of viewing.
     """
     identified = households.where(has_household()).select("sbsc_guid_key").distinct()
+    placed = tuning_events.where(is_known("dma_cd_key") & is_known("stn_key"))
     cells = (
-        tuning_events.where(is_known("dma_cd_key") & is_known("stn_key"))
-        .join(identified.withColumn("identified", F.lit(True)), "sbsc_guid_key", "left")
+        join_summary(placed, identified.withColumn("identified", F.lit(True)), ["sbsc_guid_key"], "left")
         .groupBy(*_MARGINS)
         .agg(F.count("*").alias("all_rows"), F.count("identified").alias("identified_rows"))
         .withColumn("weight", F.lit(1.0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.config import STANDARD_MATCH, MatchRule
 from airtally.functions.text import ampersand_piece, last_piece
 
@@ -35,8 +36,8 @@ def advertiser_customers(advertisers: DataFrame, customers: DataFrame) -> DataFr
     resolved = _with_tokens(advertisers, STANDARD_MATCH).drop("advtsr_xtrn_id").distinct()
     columns = resolved.columns
     for token in _TOKENS:
-        match = f"known_{token}"
-        resolved = resolved.join(known.toDF(match), F.col(token) == F.col(match), "left")
+        matches = known.select("number", "number").toDF(token, f"known_{token}")
+        resolved = join_summary(resolved, matches, [token], "left")
     first_known = F.coalesce(*(f"known_{token}" for token in _TOKENS))
     return resolved.select(*columns, first_known.alias("cust_nbr"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import is_open
 from airtally.sources.warehouse import Warehouse
 
@@ -34,14 +35,10 @@ def attributed_accounts(warehouse: Warehouse) -> DataFrame:
         (F.col("src_del_flg") == 0) & F.upper("opp_desc").contains(ATTRIBUTION_TAG)
     )
     in_use = F.col("eff_end_dt").isin(*CRM_OPEN_END_DATES) & (F.col("use_flg") == 1)
-    accounts = (
-        warehouse.accounts.where(in_use)
-        .join(tagged.select("acct_id").distinct(), "acct_id", "left_semi")
-        .select("acct_id", "acct_nm")
-        .distinct()
-    )
+    names = warehouse.accounts.where(in_use).select("acct_id", "acct_nm").distinct()
+    accounts = join_summary(names, tagged.select("acct_id").distinct(), ["acct_id"])
     ties = account_ties(warehouse).distinct()
-    return ties.join(accounts, "acct_id").select("trfc_id", "acct_id", "acct_nm")
+    return join_summary(ties, accounts, ["acct_id"]).select("trfc_id", "acct_id", "acct_nm")
 
 
 def tagged_numbers(warehouse: Warehouse) -> DataFrame:
@@ -70,8 +67,7 @@ def distinct_clients(warehouse: Warehouse, numbers: DataFrame) -> DataFrame:
     This is the form that events are joined to, so that repeats cannot multiply them.
     """
     return (
-        _open_master_rows(warehouse)
-        .join(numbers.groupBy("cust_nbr").count(), "cust_nbr")
+        join_summary(_open_master_rows(warehouse), numbers.groupBy("cust_nbr").count(), ["cust_nbr"])
         .groupBy(*_CUSTOMER_IN_REGION, "client_name", "client_id")
         .agg(F.sum("count").alias("list_rows"))
         .join(_customer_keys(warehouse), _CUSTOMER_IN_REGION)

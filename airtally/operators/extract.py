@@ -16,6 +16,7 @@ from airtally.operators.linear import linear_exposures, linear_lookups
 from airtally.operators.ott import ott_exposures, ott_lookups
 from airtally.sources.schemas import EXTRACT, conformed
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import side_by_side
 
 # The extract's text columns of limited width.
 TEXT_WIDTHS = {"campaign": 50, "client_id": 50, "station": 50}
@@ -36,8 +37,12 @@ class Load:
         cls, warehouse: Warehouse, stamp: RunStamp, options: LoadOptions = STANDARD_OPTIONS
     ) -> Load:
         """The clients tagged in the CRM, over the two weeks before the week of the run date."""
-        dates = weekly_range(warehouse.calendar, stamp.run_date)
-        return cls(warehouse, weekly_clients(warehouse), dates, stamp, options)
+        clients, dates = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.derived(weekly_clients),
+            lambda: weekly_range(warehouse.calendar, stamp.run_date),
+        )
+        return cls(warehouse, clients, dates, stamp, options)
 
     @classmethod
     def on_demand(
@@ -49,13 +54,14 @@ class Load:
         options: LoadOptions = STANDARD_OPTIONS,
     ) -> Load:
         """The clients whose ``cust_nbr`` is among ``entries``, over the given dates."""
-        clients = distinct_clients(warehouse, requested_numbers(entries))
+        clients = warehouse.derived(distinct_clients, requested_numbers(entries))
         return cls(warehouse, clients, dates, stamp, options)
 
     def linear_exposures(self) -> DataFrame:
         """The load's distinct linear exposures."""
         events = self.warehouse.tuning_events.where(within("ad_evnt_start_dt", self.dates))
-        return linear_exposures(events, linear_lookups(self.warehouse, self.clients), self.options)
+        lookups = linear_lookups(self.warehouse, self.clients, self.dates)
+        return linear_exposures(events, lookups, self.options)
 
     def streaming_exposures(self) -> DataFrame:
         """The load's distinct streaming-TV exposures."""
@@ -74,7 +80,8 @@ class Load:
 
     def rows(self) -> DataFrame:
         """The extract rows of both products. Exposures that the layout makes equal all stay."""
-        return self.linear_rows().unionByName(self.streaming_rows())
+        linear, streaming = side_by_side(self.warehouse.spark, self.linear_rows, self.streaming_rows)
+        return linear.unionByName(streaming)
 
     def _in_layout(self, exposures: DataFrame) -> DataFrame:
         strict = self.options.fail_on_long_text

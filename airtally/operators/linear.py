@@ -7,14 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.config import STANDARD_OPTIONS, LoadOptions
+from airtally.config import ALL_DATES, STANDARD_OPTIONS, DateRange, LoadOptions
 from airtally.functions.members import is_known, number_or_unknown
 from airtally.functions.shares import as_share, tuned_millionths, tuned_seconds
+from airtally.functions.times import within
 from airtally.operators import dimensions
 from airtally.operators.dimensions import AIRING_KEY, ORDER_KEY, SPOT_KEY
 from airtally.operators.products import EXPOSURE_COLUMNS, LINEAR, LINEAR_CHANNEL
 from airtally.operators.subscribers import linear_households
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import side_by_side
 
 
 class LinearLookups(NamedTuple):
@@ -28,19 +30,41 @@ class LinearLookups(NamedTuple):
     markets: DataFrame
 
 
-def linear_lookups(warehouse: Warehouse, clients: DataFrame) -> LinearLookups:
-    """The lookups for these distinct clients, joined to each other where that saves a pass."""
-    airings = warehouse.airings.join(dimensions.zone_offsets(warehouse), "syscode")
+def linear_lookups(
+    warehouse: Warehouse, clients: DataFrame, dates: DateRange | None = ALL_DATES
+) -> LinearLookups:
+    """The lookups for these distinct clients and event dates."""
+    spots, airings, households = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.derived(client_spots, clients),
+        lambda: warehouse.derived(airing_offsets, dates),
+        lambda: warehouse.derived(linear_households),
+    )
     return LinearLookups(
-        client_spots=dimensions.spot_names(warehouse).join(clients.drop("list_rows"), "cust_key"),
+        client_spots=spots,
         contracts=dimensions.order_contracts(warehouse),
-        airing_offsets=airings.select(*AIRING_KEY, "spot_local_utc_offset").distinct(),
-        households=linear_households(warehouse),
+        airing_offsets=airings,
+        households=households,
         stations=dimensions.station_names(warehouse),
         markets=dimensions.market_codes(warehouse),
     )
 
 
+def client_spots(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
+    """The clients' spots with the client's name and id, so that one join gives an event both."""
+    return dimensions.spot_names(warehouse).join(clients.drop("list_rows"), "cust_key")
+
+
+def airing_offsets(warehouse: Warehouse, dates: DateRange | None) -> DataFrame:
+    """Each airing's distinct UTC offsets, which are few however many zones it ran in."""
+    return (
+        warehouse.airings.where(within("ad_evnt_start_dt", dates))
+        .join(dimensions.zone_offsets(warehouse), "syscode")
+        .select(*AIRING_KEY, "spot_local_utc_offset")
+        .distinct()
+    )
+
+
 def linear_exposures(
     tuning_events: DataFrame, lookups: LinearLookups, options: LoadOptions = STANDARD_OPTIONS
 ) -> DataFrame:

@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.config import STANDARD_OPTIONS, LoadOptions
+from airtally.config import STANDARD_OPTIONS, LoadOptions, MatchRule
 from airtally.functions.members import UNKNOWN_KEY, is_known, number_or_unknown
 from airtally.operators import dimensions
 from airtally.operators.campaigns import campaign_customers
 from airtally.operators.products import EXPOSURE_COLUMNS, STREAMING_TV
 from airtally.operators.subscribers import streaming_households, subscriber_places
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import side_by_side
 
 # The name of the beacon that a player fires when an ad starts.
 IMPRESSION_BEACON = "defaultImpression"
@@ -62,22 +63,36 @@ def ott_lookups(
     warehouse: Warehouse, clients: DataFrame, options: LoadOptions = STANDARD_OPTIONS
 ) -> OttLookups:
     """The lookups for these distinct clients, one for each key that a beacon carries."""
-    client_campaigns = (
-        campaign_customers(warehouse, options.match_rule)
-        .join(clients, "cust_key")
-        .select("cmpgn_key", F.col("cmpgn_id").alias("campaign"), "client_name", "client_id")
-        .distinct()
+    campaigns, viewers = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.derived(client_campaigns, clients, options.match_rule),
+        lambda: warehouse.derived(placed_households),
     )
-    places = subscriber_places(warehouse).withColumnRenamed("utc_offset", "spot_local_utc_offset")
     return OttLookups(
-        client_campaigns=client_campaigns,
+        client_campaigns=campaigns,
         creatives=dimensions.creative_names(warehouse),
-        viewers=streaming_households(warehouse).join(places, "sbsc_guid_key"),
+        viewers=viewers,
         devices=dimensions.device_names(warehouse),
         apps=dimensions.app_names(warehouse),
     )
 
 
+def client_campaigns(warehouse: Warehouse, clients: DataFrame, rule: MatchRule) -> DataFrame:
+    """The campaigns that match an order of one of the clients, once per client."""
+    return (
+        campaign_customers(warehouse, rule)
+        .join(clients, "cust_key")
+        .select("cmpgn_key", F.col("cmpgn_id").alias("campaign"), "client_name", "client_id")
+        .distinct()
+    )
+
+
+def placed_households(warehouse: Warehouse) -> DataFrame:
+    """Each subscriber's households, markets and offsets, so that one join gives a beacon all."""
+    places = subscriber_places(warehouse).withColumnRenamed("utc_offset", "spot_local_utc_offset")
+    return streaming_households(warehouse).join(places, "sbsc_guid_key")
+
+
 def ott_exposures(
     beacons: DataFrame, lookups: OttLookups, options: LoadOptions = STANDARD_OPTIONS
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import has_household, is_current_xref
 from airtally.operators.history import expiring_dates
 from airtally.sources.folders import Folder
@@ -47,7 +48,7 @@ def import_history(table: ExtractTable, history: DataFrame) -> None:
     """Start a new extract table from the rows of earlier loads."""
     if table.snapshot().version:
         raise ValueError(f"{table.folder} already holds an extract table")
-    table.commit(Snapshot(), add=table.stage(history))
+    table.commit(Snapshot(), add=table.stage(history, regroup=False))
 
 
 def expire_history(table: ExtractTable, history_limit: int) -> list[date]:
@@ -82,7 +83,8 @@ def purge_retired_households(table: ExtractTable, xref: DataFrame) -> list[str]:
     with cached(present.distinct().join(current, "bgid", "left_anti")) as retired:
         affected = parts_touched_by(table, base, retired)
         if affected:
-            kept = table.read(affected).join(retired.select("bgid").distinct(), "bgid", "left_anti")
-            table.commit(base, add=table.stage(kept), drop=affected)
+            ids = retired.select("bgid").distinct()
+            kept = join_summary(table.read(affected), ids, ["bgid"], "left_anti")
+            table.commit(base, add=table.stage(kept, regroup=False), drop=affected)
     table.discard(table.superseded_parts())
     return [table.path_of(part) for part in (*table.superseded_parts(), *table.uncommitted_parts())]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,6 @@ from airtally.functions.shares import SHARE_TYPE
 from airtally.functions.times import utc_week
 from airtally.operators.history import EXPOSURE_KEY, VIEW_TIME, one_load
 from airtally.sources.folders import Folder
-from airtally.sources.merging import merge
 from airtally.sources.schemas import EXTRACT
 from airtally.sources.table import Table
 
@@ -34,42 +36,35 @@ class ExposureLedger:
 
         A load and the note that it was merged are one commit, so a restart counts no load twice.
         """
-        sequences = extract.select("ld_seq_nbr").dropna().distinct()
         last = self.table.snapshot().progress.get("last_sequence")
-        if last is not None:
-            sequences = sequences.where(F.col("ld_seq_nbr") > last)
-        pending = sorted(row.ld_seq_nbr for row in sequences.collect())
-        for sequence in pending:
-            entries = _entries(one_load(extract, sequence))
-            merge(self.table, entries, _combined, progress={"last_sequence": sequence})
-        return pending
+        is_pending = F.col("ld_seq_nbr").isNotNull() if last is None else F.col("ld_seq_nbr") > last
+        pending = extract.where(is_pending).withColumn("view_week", utc_week(VIEW_TIME))
+        weeks_by_load = defaultdict(set)
+        for sequence, week in pending.select("ld_seq_nbr", "view_week").distinct().collect():
+            weeks_by_load[sequence].add(week)
+        for sequence, weeks in sorted(weeks_by_load.items()):
+            self._merge_load(one_load(pending, sequence), sequence, weeks)
+        return sorted(weeks_by_load)
 
     def read(self) -> DataFrame:
         """One row per exposure: the loads that held it, and its contribution in the last of them."""
         return self.table.read().select(*_ENTRY)
 
-
-def _entries(load: DataFrame) -> DataFrame:
-    return (
-        load.groupBy(*EXPOSURE_KEY)
-        .agg(
-            F.min("ld_seq_nbr").alias("first_seq"),
-            F.max("ld_seq_nbr").alias("last_seq"),
-            F.lit(1).alias("load_cnt"),
-            F.max(_SHARE).alias(_SHARE),
-        )
-        .withColumn("view_week", utc_week(VIEW_TIME))
-    )
-
-
-def _combined(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(entries)
-        .groupBy(*EXPOSURE_KEY, "view_week")
-        .agg(
-            F.min("first_seq").alias("first_seq"),
-            F.max("last_seq").alias("last_seq"),
-            F.sum("load_cnt").alias("load_cnt"),
-            F.max_by(_SHARE, "last_seq").alias(_SHARE),
+    def _merge_load(self, load: DataFrame, sequence: int, weeks: set[date | None]) -> None:
+        base = self.table.snapshot()
+        touched = base.where(lambda part: part["view_week"] in weeks)
+        arrivals = load.select(*EXPOSURE_KEY, "view_week", "ld_seq_nbr", F.col(_SHARE).alias("new_share"))
+        in_load = F.max("ld_seq_nbr")
+        merged = (
+            self.table.read(touched)
+            .unionByName(arrivals, allowMissingColumns=True)
+            .groupBy(*EXPOSURE_KEY, "view_week")
+            .agg(
+                F.coalesce(F.max("first_seq"), in_load).alias("first_seq"),
+                F.coalesce(in_load, F.max("last_seq")).alias("last_seq"),
+                (F.zeroifnull(F.max("load_cnt")) + in_load.isNotNull().cast("int")).alias("load_cnt"),
+                F.nvl2(in_load, F.max("new_share"), F.max(_SHARE)).alias(_SHARE),
+            )
         )
-    )
+        parts = self.table.stage(merged, regroup=False)
+        self.table.commit(base, add=parts, drop=touched, progress={"last_sequence": sequence})

@@ -22,7 +22,7 @@ from airtally.plans.extract_table import ExtractTable, dates_to_expire, load_rec
 from airtally.sources.client_file import read_client_file
 from airtally.sources.table import CommitConflict, Part, Snapshot
 from airtally.sources.warehouse import Warehouse
-from airtally.sources.workspace import materialize, new_workspace, side_by_side
+from airtally.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -118,21 +118,19 @@ def backfill_weekly_loads(
 
 def stage_load(load: Load, table: ExtractTable) -> StagedLoad:
     """Compute the load's rows and write them next to the table's. Readers see no change."""
-    spark, base = load.warehouse.spark, table.snapshot()
+    base = table.snapshot()
 
     def stage(product_rows: Callable[[], DataFrame]) -> tuple[list[Part], int]:
         size = Observation()
         counted = product_rows().observe(size, F.count("*").alias("rows"))
         return table.stage(counted, regroup=False), size.get["rows"]
 
-    with new_workspace(spark) as workspace:
-        load = replace(load, clients=materialize(load.clients, workspace))
-        (linear, linear_rows), (streaming, streaming_rows), client_rows = side_by_side(
-            spark,
-            lambda: stage(load.linear_rows),
-            lambda: stage(load.streaming_rows),
-            lambda: client_row_count(load.clients).first().client_rows,
-        )
+    (linear, linear_rows), (streaming, streaming_rows), client_rows = side_by_side(
+        load.warehouse.spark,
+        lambda: stage(load.linear_rows),
+        lambda: stage(load.streaming_rows),
+        lambda: client_row_count(load.clients).first().client_rows,
+    )
     report = LoadReport(load.stamp, load.dates, client_rows, linear_rows, streaming_rows)
     return StagedLoad(table, base, [*linear, *streaming], load.options.history_limit, report)
 

@@ -70,7 +70,7 @@ def weekly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     reopened = ExtractTable(table.folder)
     if reopened.snapshot() != stopped.base:
         raise RuntimeError("a load that did not finish has changed the extract table")
-    load.run_weekly_load(warehouse, reopened, defaults.WEEKLY_RUN)
+    load.run_weekly_load(Warehouse.from_folder(spark, data_dir), reopened, defaults.WEEKLY_RUN)
     return reopened.read()
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import is_active_section, is_current_xref, is_open
 from airtally.operators.ott import valid_impressions
 from airtally.operators.products import EXPOSURE_COLUMNS
@@ -83,6 +84,6 @@ def zip_then_and_now(beacons: DataFrame, addresses: DataFrame) -> DataFrame:
         .groupBy(*subscriber_day)
         .agg(*(F.max(F.when(fits, version))["zip_key"].alias(name) for name, fits in applies.items()))
     )
-    return impressions.join(zips, subscriber_day, "left").select(
+    return join_summary(impressions, zips, subscriber_day, "left").select(
         *impressions.columns, *applies, (F.col("zip_then") != F.col("zip_now")).alias("moved")
     )

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import is_known
 from airtally.operators import dimensions
 from airtally.operators.campaigns import campaign_customers
@@ -81,7 +82,7 @@ def _count_by_first_failure(
     def look_up(rows: DataFrame, chosen: list[str]) -> DataFrame:
         for reason in chosen:
             found = lookups[reason].distinct().withColumn("found", F.lit(True))
-            rows = rows.join(found, lookups[reason].columns, "left")
+            rows = join_summary(rows, found, lookups[reason].columns, "left")
             rows = rows.withColumn("failure", after(reason, F.col("found"), F.col("failure"))).drop("found")
         return rows
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.algorithms.components import with_linked_group
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.labels import first_label
 from airtally.functions.members import has_household, household_or_null, is_known
 from airtally.operators.clients import account_ties, tagged_numbers
@@ -52,7 +53,7 @@ def identity_clusters(crosswalk: DataFrame, xref: DataFrame) -> DataFrame:
         F.count_distinct("bgid").alias("households"),
     )
     members = linked.select("group_id", _SUBSCRIBER).dropna().distinct()
-    return members.join(clusters, "group_id").drop("group_id")
+    return join_summary(members, clusters, ["group_id"]).drop("group_id")
 
 
 def account_families(warehouse: Warehouse) -> DataFrame:
@@ -60,16 +61,15 @@ def account_families(warehouse: Warehouse) -> DataFrame:
     ties = account_ties(warehouse).select(F.trim("trfc_id").alias("cust_nbr"), "acct_id")
     records = ties.dropna().where(F.col("cust_nbr") != "").distinct()
     tags = tagged_numbers(warehouse).distinct().withColumn("tagged", F.lit(True))
-    linked = with_linked_group(records.join(tags, "cust_nbr", "left").fillna(False), records.columns)
+    marked = join_summary(records, tags, ["cust_nbr"], "left").fillna(False)
+    linked = with_linked_group(marked, records.columns)
     families = linked.groupBy("group_id").agg(
         F.min("cust_nbr").alias("family_nbr"),
         F.count_distinct("cust_nbr").alias("numbers"),
         F.count_distinct("acct_id").alias("accounts"),
         F.bool_or("tagged").alias("family_tagged"),
     )
-    return (
-        linked.select("group_id", "cust_nbr", "tagged")
-        .distinct()
-        .join(families, "group_id")
-        .select("cust_nbr", "family_nbr", "numbers", "accounts", "tagged", "family_tagged")
+    members = linked.select("group_id", "cust_nbr", "tagged").distinct()
+    return join_summary(members, families, ["group_id"]).select(
+        "cust_nbr", "family_nbr", "numbers", "accounts", "tagged", "family_tagged"
     )

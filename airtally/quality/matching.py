@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.algorithms.near_text import join_near_texts
+from airtally.algorithms.spreading import join_summary
 from airtally.config import REPAIRED_MATCH, STANDARD_MATCH, MatchRule
 from airtally.functions.labels import first_label
 from airtally.functions.text import plain_letters
@@ -17,9 +18,8 @@ from airtally.sources.warehouse import Warehouse
 
 def match_status(warehouse: Warehouse) -> DataFrame:
     """For each campaign, how far matching got, its customers and the impressions at stake."""
-    with_customer = candidate_numbers(warehouse.advertisers).join(
-        warehouse.customers.select("cust_nbr").distinct(), "cust_nbr", "left_semi"
-    )
+    numbers = warehouse.customers.select("cust_nbr").distinct()
+    with_customer = join_summary(candidate_numbers(warehouse.advertisers), numbers, ["cust_nbr"])
     advertisers = (
         warehouse.advertisers.select("advtsr_key", F.lit(False).alias("has_customer"))
         .union(with_customer.select("advtsr_key", F.lit(True)))
@@ -40,7 +40,7 @@ def match_status(warehouse: Warehouse) -> DataFrame:
         "ambiguous": F.col("customers") > 1,
     }
     return (
-        warehouse.campaigns.join(advertisers, "advtsr_key", "left")
+        join_summary(warehouse.campaigns, advertisers, ["advtsr_key"], "left")
         .join(customers, "cmpgn_key", "left")
         .join(impressions, "cmpgn_key", "left")
         .fillna(0, ["customers", "impressions"])
@@ -80,6 +80,6 @@ def suggest_customers_by_name(advertisers: DataFrame, customers: DataFrame) -> D
         .groupBy("letters")
         .agg(F.min(F.struct("distance", "cust_key")).alias("best"))
     )
-    return unresolved.join(nearest, "letters", "left").select(
+    return join_summary(unresolved, nearest, ["letters"], "left").select(
         "advtsr_key", "advtsr_nm", "best.cust_key", "best.distance"
     )

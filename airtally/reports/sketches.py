@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import spread
 from airtally.functions.members import is_known
 from airtally.functions.shares import as_share, share_millionths, tuned_seconds
 from airtally.functions.times import utc_date
@@ -15,7 +16,7 @@ from airtally.operators.ott import valid_impressions
 
 # Sketch sizes as powers of two. Each gives a standard error below 1%.
 _REACH_SKETCH_BITS = 14
-_AUDIENCE_SKETCH_BITS = 14
+_AUDIENCE_SKETCH_BITS = 15
 
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 1000
@@ -107,28 +108,25 @@ def heavy_subscribers(beacons: DataFrame, share: float = 0.0015) -> DataFrame:
 def station_overlap(tuning_events: DataFrame) -> DataFrame:
     """The estimated union and intersection of the audiences of every two stations.
 
-    The events are read once, into a theta sketch of fixed size per station. The table of pairs is
-    filled from the sketches, so its cost depends on the station line-up and not on the viewers.
+    The events are read once, into a sketch of fixed size per station. The table of pairs is filled
+    from the sketches, so its cost depends on the station line-up and not on the viewers.
     """
-    in_line_up = Window.orderBy("stn_key")
     stations = (
         tuning_events.where(F.col("stn_key").isNotNull() & is_known("sbsc_guid_key"))
         .groupBy("stn_key")
-        .agg(F.theta_sketch_agg("sbsc_guid_key", _AUDIENCE_SKETCH_BITS).alias("sketch"))
-        .withColumn("place", F.row_number().over(in_line_up))
+        .agg(F.hll_sketch_agg("sbsc_guid_key", _AUDIENCE_SKETCH_BITS).alias("sketch"))
+        .withColumn("size", F.hll_sketch_estimate("sketch"))
+        .withColumn("place", F.row_number().over(Window.orderBy("stn_key")))
     )
-    lower = stations.toDF("stn_key_a", "sketch_a", "place")
-    higher = stations.where(F.col("place") > 1).select(
-        F.col("stn_key").alias("stn_key_b"),
-        F.col("sketch").alias("sketch_b"),
-        F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place"),
-    )
-    union = F.theta_union("sketch_a", "sketch_b", _AUDIENCE_SKETCH_BITS)
-    intersection = F.theta_intersection("sketch_a", "sketch_b")
+    lower = stations.toDF("stn_key_a", "sketch_a", "size_a", "place_a")
+    higher = spread(stations, "place").toDF("stn_key_b", "sketch_b", "size_b", "place_b")
+    overlap = F.col("size_a") + F.col("size_b") - F.col("combined")
     return (
-        higher.join(lower, "place")
-        .withColumn("combined", F.theta_sketch_estimate(union))
-        .withColumn("shared", F.least(F.theta_sketch_estimate(intersection), "combined"))
+        higher.where(F.col("place_b") > 1)
+        .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
+        .join(lower.hint("shuffle_hash"), "place_a")
+        .withColumn("combined", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
+        .withColumn("shared", F.greatest(F.least(overlap, "combined"), F.lit(0)))
         .select("stn_key_a", "stn_key_b", "combined", "shared")
     )
 

@@ -1,7 +1,7 @@
 """The client list of an on-demand load: a UTF-8 text file with one customer number per line.
 
-Entries are taken as written, padding included. The file follows CSV quoting, so an entry that
-holds a comma, a quote or a line break goes in double quotes.
+Entries are taken as written, padding included. An entry may be enclosed in double quotes, as in
+CSV, and must be if it holds a quote or a line break.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from airtally.sources.workspace import new_workspace
 
 def read_client_file(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a list file, or of a folder of them, as the column ``cust_nbr``."""
-    options = read_options() | {"mode": "FAILFAST"}
-    # People write these files, so any kind of line ending is welcome.
-    del options["lineSep"]
-    return spark.read.schema("cust_nbr string").options(**options).csv(path)
+    # Ending the field at a carriage return makes Windows line ends as good as Unix ones.
+    options = read_options() | {"sep": "\r"}
+    return spark.read.schema("cust_nbr string").options(**options).csv(path).dropna()
 
 
 def export_requests(warehouse: Warehouse) -> str:

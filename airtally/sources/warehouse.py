@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.session import apply_defaults
 from airtally.sources.schemas import SOURCE_TABLES, conformed, ddl
+from airtally.sources.workspace import materialize
 
 
 def _whole(table: str) -> cached_property[DataFrame]:
@@ -23,12 +24,16 @@ def _kind(table: str, kind: str, *columns: str) -> cached_property[DataFrame]:
 
 
 class Warehouse:
-    """Read-only access to the sources. Tables that bundle several kinds of rows come unbundled."""
+    """Read-only access to the sources. Tables that bundle several kinds of rows come unbundled.
+
+    It keeps what it has read and derived, so make a new one to see data that arrived later.
+    """
 
     def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame]):
         apply_defaults(spark)
         self.spark = spark
         self.table = cache(read_table)
+        self._derived: dict[tuple, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -48,6 +53,18 @@ class Warehouse:
 
         return cls(spark, read_table)
 
+    def derived(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """The result of ``build(self, *arguments)``, computed once and kept in the shared folder.
+
+        Spark's estimate for the result of a join is far too high, so it would shuffle the events
+        before finding out that a lookup is small. A stored lookup has a known size: Spark
+        broadcasts it if that is within the session's threshold, and shuffles it if not.
+        """
+        key = (build, *arguments)
+        if key not in self._derived:
+            self._derived[key] = materialize(build(self, *arguments))
+        return self._derived[key]
+
     tuning_events = _whole("tuning_events")
     airings = _whole("ad_airings")
     beacons = _whole("ott_events")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.session import runs_on_one_machine
 from airtally.sources.folders import Draft, Folder
 
+_open_scopes: list[list[Draft]] = []
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,7 +30,24 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def new_workspace(spark: SparkSession) -> Draft:
     """An empty folder for one job, inside the shared folder."""
-    return Draft.inside(shared_folder(spark), "airtally-")
+    workspace = Draft.inside(shared_folder(spark), "airtally-")
+    if _open_scopes:
+        _open_scopes[-1].append(workspace)
+    return workspace
+
+
+@contextmanager
+def own_workspaces() -> Iterator[None]:
+    """Remove, on exit, the workspaces that any thread made during the block.
+
+    Frames that read from them are unusable afterwards, so this goes around a whole run.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for workspace in _open_scopes.pop():
+            workspace.discard()
 
 
 def materialize(rows: DataFrame, workspace: Draft | None = None) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from airtally.functions.times import utc_week
 from airtally.operators.clients import weekly_clients
 from airtally.operators.history import VIEW_TIME
-from airtally.operators.linear import LinearLookups, linear_exposures, linear_lookups
-from airtally.operators.ott import OttLookups, distinct_impressions, ott_exposures, ott_lookups
+from airtally.operators.linear import linear_exposures, linear_lookups
+from airtally.operators.ott import distinct_impressions, ott_exposures, ott_lookups
 from airtally.sources.folders import Folder
 from airtally.sources.merging import append_new
 from airtally.sources.schemas import SOURCE_TABLES, no_rows
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
-from airtally.sources.workspace import materialize, side_by_side
 from airtally.streaming.job import MergingJob
 
 
@@ -52,16 +51,11 @@ def ott_impressions_job(folder: Folder) -> DistinctRows:
 
 def linear_exposures_job(folder: Folder, warehouse: Warehouse) -> DistinctRows:
     """Linear exposures of the tagged clients, against the warehouse as it is when the job starts."""
-    lookups = LinearLookups(*_frozen(linear_lookups(warehouse, weekly_clients(warehouse))))
+    lookups = linear_lookups(warehouse, weekly_clients(warehouse))
     return DistinctRows(folder, "tuning_events", partial(linear_exposures, lookups=lookups), VIEW_TIME)
 
 
 def ott_exposures_job(folder: Folder, warehouse: Warehouse) -> DistinctRows:
     """Streaming-TV exposures of the tagged clients, against the warehouse as it is at the start."""
-    lookups = OttLookups(*_frozen(ott_lookups(warehouse, weekly_clients(warehouse))))
+    lookups = ott_lookups(warehouse, weekly_clients(warehouse))
     return DistinctRows(folder, "ott_events", partial(ott_exposures, lookups=lookups), VIEW_TIME)
-
-
-def _frozen(lookups: tuple[DataFrame, ...]) -> list[DataFrame]:
-    """Store the lookups, so that they are worked out once and not for every batch."""
-    return side_by_side(lookups[0].sparkSession, *(partial(materialize, rows) for rows in lookups))

@@ -11,7 +11,7 @@ from airtally.sources.folders import Folder
 from airtally.sources.merging import merge
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
-from airtally.sources.workspace import cached, materialize
+from airtally.sources.workspace import cached
 from airtally.streaming.job import MergingJob
 
 _HOUSEHOLD = {"cust_key": "bigint", "bgid": "string"}
@@ -31,7 +31,7 @@ class HouseholdFrequency(MergingJob):
         super().__init__(folder)
         self.seen = Table(folder / "seen", {**_VIEW, "batch_id": "bigint"}, ["batch_id"])
         self.totals = Table(folder / "totals", _TOTALS)
-        self._households = materialize(linear_households(warehouse).where(has_household()))
+        self._households = warehouse.derived(linear_households).where(has_household())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.snapshot().progress.get("batch_id") == batch_id:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.algorithms.sessions import with_session_start
+from airtally.algorithms.spreading import join_summary, splittable
 from airtally.functions.times import shifted, utc_week
 from airtally.operators.ott import valid_impressions
 from airtally.sources.folders import Folder
@@ -63,7 +64,7 @@ class ViewingSessions(MergingJob):
         in_reach = (F.col("session_end") >= shifted("span_start", -SESSION_GAP)) & (
             F.col("session_start") <= shifted("span_end", SESSION_GAP)
         )
-        nearby = self.sessions.read(recent).join(spans, _SUBSCRIBER).where(in_reach)
+        nearby = join_summary(self.sessions.read(recent), spans, [_SUBSCRIBER]).where(in_reach)
         return _spans(spans.union(nearby.select(_SUBSCRIBER, "session_start", "session_end")))
 
     def _regroup(self, spans: DataFrame) -> None:
@@ -75,7 +76,7 @@ class ViewingSessions(MergingJob):
 
         def by_span(rows: DataFrame, time: str, how: str) -> DataFrame:
             inside = F.col(time).between(F.col("span_start"), F.col("span_end"))
-            owners = spans.withColumnRenamed(_SUBSCRIBER, "owner")
+            owners = splittable(spans, [_SUBSCRIBER]).withColumnRenamed(_SUBSCRIBER, "owner")
             return rows.join(owners, (F.col(_SUBSCRIBER) == F.col("owner")) & inside, how)
 
         base = self.sessions.snapshot()

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airtally.definitions import self_contained
 from airtally.sources.schemas import SOURCE_TABLES
 
 
@@ -23,6 +24,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement, which may use the library's SQL definitions."""
+    with connect(data_dir) as connection:
+        return connection.sql(self_contained(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Check names, types and the multiset of rows; return the number of rows."""
     with connect(data_dir) as connection:
