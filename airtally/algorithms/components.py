@@ -10,6 +10,7 @@ Neighbours are only ever reduced with ``min``, so a value that most records shar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,17 +28,25 @@ def with_linked_group(records: DataFrame, link_columns: Sequence[str]) -> DataFr
     with new_workspace(records.sparkSession) as workspace:
         # Writing the numbers down makes them final, whatever tasks are retried later.
         nodes = materialize(records.withColumn("node", F.monotonically_increasing_id()), workspace)
-        edges = materialize(_edges(nodes, link_columns), workspace)
+        edges, edge_count = _stored(_edges(nodes, link_columns), workspace)
         merges = []
-        while edges is not None:
-            merge, edges = _contract(edges, len(merges), workspace)
-            merges.append(merge)
+        while edge_count:
+            nearest = materialize(_first_neighbours(edges, seed=len(merges)), workspace)
+            # Going on to where that neighbour merges shortens a chain about twice as fast.
+            merges.append(_renamed(nearest, "b", nearest))
+            edges, edge_count = _stored(_contracted(edges, merges[-1]), workspace)
 
-        # Later passes are smaller, so they are composed first and the records are joined once.
-        final = merges.pop()
-        for merge in reversed(merges):
-            final = _renamed(merge, "b", final)
-        return materialize(_renamed(nodes, "node", final).withColumnRenamed("node", "group_id"))
+        if merges:
+            # Later passes are smaller, so they are composed first and the records are joined once.
+            final = reduce(lambda later, merge: _renamed(merge, "b", later), reversed(merges))
+            nodes = _renamed(nodes, "node", final)
+        return materialize(nodes.withColumnRenamed("node", "group_id"))
+
+
+def _stored(edges: DataFrame, workspace: Draft) -> tuple[DataFrame, int]:
+    size = Observation()
+    stored = materialize(edges.observe(size, F.count("*").alias("edges")), workspace)
+    return stored, size.get["edges"]
 
 
 def _edges(nodes: DataFrame, link_columns: Sequence[str]) -> DataFrame:
@@ -52,33 +61,29 @@ def _edges(nodes: DataFrame, link_columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, seed: int, workspace: Draft) -> tuple[DataFrame, DataFrame | None]:
-    """One pass: the node ``b`` that each node ``a`` merges into, and the edges left, if any."""
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node ``a``, the node ``b`` among itself and its neighbours that this pass puts first."""
     first_end = F.expr(f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)")
-    nearest = (
+    return (
         edges.select(F.explode(F.array("a", "b")).alias("a"), first_end.alias("b"))
         .groupBy("a")
         .agg(F.min_by("b", F.xxhash64("b", F.lit(seed))).alias("b"))
     )
-    # Going on to where that neighbour merges shortens a chain about twice as fast.
-    merge = _renamed(nearest, "b", nearest)
-    remaining = (
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    return (
         _renamed(_renamed(edges, "a", merge), "b", merge)
         .where("a <> b")
-        .select(F.least("a", "b"), F.greatest("a", "b"), F.lit(True))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    size = Observation()
-    both = merge.withColumn("is_edge", F.lit(False)).union(remaining)
-    stored = materialize(both.observe(size, F.count_if("is_edge").alias("edges")), workspace)
-    remaining = stored.where("is_edge").drop("is_edge") if size.get["edges"] else None
-    return stored.where("NOT is_edge").drop("is_edge"), remaining
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merge into; any other node stays."""
     return (
-        join_summary(rows, merge.toDF(column, "_target"), [column], "left")
+        rows.join(merge.toDF(column, "_target"), column, "left")
         .withColumn(column, F.coalesce("_target", column))
         .select(*rows.columns)
     )

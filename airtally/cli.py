@@ -29,6 +29,7 @@ from airtally.quality.loads import audit_weekly_load
 from airtally.session import build_session
 from airtally.sources.client_file import read_client_file
 from airtally.sources.folders import Folder
+from airtally.sources.schemas import EXTRACT, no_rows
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import own_workspaces
 from airtally.streaming import exposures
@@ -66,7 +67,7 @@ def _numbered(text: str) -> tuple[int, str]:
 
 
 _ARGUMENTS = {
-    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the README"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see docs/queries.md"},
     "job": {"choices": sorted({**_FEED_ONLY_JOBS, **_WAREHOUSE_JOBS})},
     "--sources": {"help": "folder of the source tables, or catalog:DATABASE"},
     "--extract": {"help": "folder of the extract table"},
@@ -101,10 +102,11 @@ def _command(name: str, required: str, optional: str = "") -> Callable[[Command]
     return register
 
 
-@_command("import-history", "--sources --extract")
-def _import_history(spark: SparkSession, args: Namespace) -> None:
-    """Start an extract table from the source table exposure_history."""
-    extract_table.import_history(_extract(spark, args), _warehouse(spark, args).history)
+@_command("init", "--extract", "--sources")
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Start an extract table: empty, or with --sources from their exposure_history."""
+    history = _warehouse(spark, args).history if args.sources else no_rows(spark, EXTRACT)
+    extract_table.import_history(ExtractTable(Folder(spark, args.extract)), history)
 
 
 @_command("audit", "--sources --extract --run-date", "--history-limit")
@@ -264,7 +266,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> ExtractTable:
-    return ExtractTable(Folder(spark, args.extract))
+    """The table must exist: a mistyped path should not start a new one or deliver an empty load."""
+    table = ExtractTable(Folder(spark, args.extract))
+    if not table.snapshot().version:
+        raise SystemExit(f"there is no extract table in {args.extract}; start one with init")
+    return table
 
 
 def _stamp(args: Namespace) -> RunStamp:

@@ -32,13 +32,11 @@ def lookalike_households(extract: DataFrame, top: int = 50) -> DataFrame:
     ``score`` is a logarithm, above 0 for a household that is more like the client's than like the
     average. Within a viewer type, those who see more ads come first.
     """
-    households = materialize(with_place(viewer_types(extract), TRAITS, -F.col("views"), "bgid"))
-    reached = materialize(
-        attributable_rows(extract)
-        .select("client_id", "bgid")
-        .distinct()
-        .join(households.select("bgid", *TRAITS), "bgid")
-    )
+    households = materialize(viewer_types(extract))
+    audiences = attributable_rows(extract).select("client_id", "bgid").distinct()
+    reached = materialize(audiences.join(households.select("bgid", *TRAITS), "bgid"))
+    in_order = with_place(households, TRAITS, -F.col("views"), "bgid")
+
     unreached = F.col("size") - F.col("reached")
     still_needed = top - (F.sum(unreached).over(_best_first()) - unreached)
     last_place = F.least(F.col("needed") + F.col("reached"), F.col("size")) - 1
@@ -49,7 +47,7 @@ def lookalike_households(extract: DataFrame, top: int = 50) -> DataFrame:
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_place / _PAGE))))
     )
     return (
-        pages.join(households.withColumn("page", F.floor(F.col("place") / _PAGE)), [*TRAITS, "page"])
+        pages.join(in_order.withColumn("page", F.floor(F.col("place") / _PAGE)), [*TRAITS, "page"])
         .join(reached, ["client_id", "bgid"], "left_anti")
         .withColumn("prospect_rank", F.row_number().over(_best_first("place")))
         .where(F.col("prospect_rank") <= top)

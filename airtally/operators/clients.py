@@ -20,7 +20,7 @@ CRM_OPEN_END_DATES = ("2099-12-31", "2099/12/31")
 MASTER_REGION_NAMES = {"STLOUIS": "SAINTLOUIS"}
 CLIENT_ID_NUMBER_LENGTH = 10
 
-_CUSTOMER_IN_REGION = ["cust_nbr", "regn_nm"]
+CUSTOMER_IN_REGION = ["cust_nbr", "regn_nm"]
 
 
 def account_ties(warehouse: Warehouse) -> DataFrame:
@@ -54,9 +54,9 @@ def requested_numbers(entries: DataFrame) -> DataFrame:
 def client_list(warehouse: Warehouse, numbers: DataFrame) -> DataFrame:
     """One row per customer, open master row and row of ``numbers`` that belong together."""
     return (
-        _open_master_rows(warehouse)
+        open_master_rows(warehouse)
         .join(numbers, "cust_nbr")
-        .join(_customer_keys(warehouse), _CUSTOMER_IN_REGION)
+        .join(customer_keys(warehouse), CUSTOMER_IN_REGION)
         .select("cust_key", "client_name", "cust_nbr", "regn_nm", "client_id")
     )
 
@@ -67,10 +67,10 @@ def distinct_clients(warehouse: Warehouse, numbers: DataFrame) -> DataFrame:
     This is the form that events are joined to, so that repeats cannot multiply them.
     """
     return (
-        join_summary(_open_master_rows(warehouse), numbers.groupBy("cust_nbr").count(), ["cust_nbr"])
-        .groupBy(*_CUSTOMER_IN_REGION, "client_name", "client_id")
+        join_summary(open_master_rows(warehouse), numbers.groupBy("cust_nbr").count(), ["cust_nbr"])
+        .groupBy(*CUSTOMER_IN_REGION, "client_name", "client_id")
         .agg(F.sum("count").alias("list_rows"))
-        .join(_customer_keys(warehouse), _CUSTOMER_IN_REGION)
+        .join(customer_keys(warehouse), CUSTOMER_IN_REGION)
         .select("cust_key", "client_name", "client_id", "list_rows")
     )
 
@@ -85,12 +85,14 @@ def client_row_count(clients: DataFrame) -> DataFrame:
     return clients.agg(F.coalesce(F.sum("list_rows"), F.lit(0)).alias("client_rows"))
 
 
-def _customer_keys(warehouse: Warehouse) -> DataFrame:
+def customer_keys(warehouse: Warehouse) -> DataFrame:
+    """The traffic system's customers, with number and region spelt as in the billing master."""
     customers = warehouse.customers.replace(MASTER_REGION_NAMES, subset=["regn_nm"])
     return customers.select("cust_key", F.trim("cust_nbr").alias("cust_nbr"), "regn_nm")
 
 
-def _open_master_rows(warehouse: Warehouse) -> DataFrame:
+def open_master_rows(warehouse: Warehouse) -> DataFrame:
+    """The billing master's current rows, with the name and id that a client has in the extract."""
     number = F.trim("cust_nbr")
     client_id = F.concat("src_cd", F.lit("-"), F.substring(number, 1, CLIENT_ID_NUMBER_LENGTH))
     return warehouse.customer_master.where(is_open()).select(

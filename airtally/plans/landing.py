@@ -22,24 +22,25 @@ class TuningLanding:
     """The table of accepted tuning events and its quarantine, in one folder."""
 
     def __init__(self, folder: Folder):
-        self.accepted = Table(folder / "accepted", TUNING_EVENTS, [EVENT_DATE])
-        self.quarantine = Table(
-            folder / "quarantine", {**TUNING_EVENTS, "status": "string"}, [EVENT_DATE]
-        )
+        self.accepted = Table(folder / "accepted", {**TUNING_EVENTS, "arrivals": "bigint"}, [EVENT_DATE])
+        self.quarantine = Table(folder / "quarantine", {**TUNING_EVENTS, "status": "string"}, [EVENT_DATE])
 
     def land(self, raw_events: DataFrame) -> None:
         """Land all raw events of some event dates, in place of what those dates held before.
 
-        Of an event that was sent several times, the first arrival is accepted.
+        Of an event that was sent several times, the first arrival is accepted. Copies are counted,
+        not ranked, so a flood of them is reduced before it is shuffled.
         """
         checked = raw_events.withColumn("status", _defect())
         sound = checked.where(F.col("status").isNull()).select(*TUNING_EVENTS)
-        first_arrivals = sound.groupBy(*_CONTENT).agg(F.min("rcvd_ts").alias("rcvd_ts"))
-        accepted = self.accepted.stage(first_arrivals)
+        accepted = self.accepted.stage(
+            sound.groupBy(*_CONTENT).agg(F.min("rcvd_ts").alias("rcvd_ts"), F.count("*").alias("arrivals"))
+        )
 
-        repeats = sound.exceptAll(self.accepted.read(accepted)).withColumn("status", F.lit("repeat"))
+        resent = self.accepted.read(accepted).where(F.col("arrivals") > 1).select(*TUNING_EVENTS)
+        repeats = sound.join(resent, _CONTENT, "left_semi").exceptAll(resent)
         defective = checked.where(F.col("status").isNotNull())
-        rejected = self.quarantine.stage(defective.unionByName(repeats))
+        rejected = self.quarantine.stage(defective.unionByName(repeats.withColumn("status", F.lit("repeat"))))
 
         dates = {part[EVENT_DATE] for part in (*accepted, *rejected)}
         for table, parts in ((self.quarantine, rejected), (self.accepted, accepted)):
@@ -48,7 +49,7 @@ class TuningLanding:
 
     def summary(self) -> DataFrame:
         """The stored rows per event date and status, with their latest arrival."""
-        accepted = self.accepted.read().withColumn("status", F.lit("accepted"))
+        accepted = self.accepted.read().drop("arrivals").withColumn("status", F.lit("accepted"))
         return (
             accepted.unionByName(self.quarantine.read())
             .groupBy(EVENT_DATE, "status")

@@ -89,9 +89,7 @@ def run_load(load: Load, table: ExtractTable) -> LoadReport | None:
     A restart repeats the stamp, so a run that stopped just after its commit is not applied twice.
     A deliberate reload has a later load time and replaces the rows of its sequence.
     """
-    record = table.snapshot().progress.get(load_record_name(load.stamp.sequence), {})
-    if all(record.get(name) == value for name, value in _identity(load.stamp, load.dates).items()):
-        log.info("load %d is already published", load.stamp.sequence)
+    if _already_published(table.snapshot(), load.stamp, load.dates):
         return None
     return publish_load(stage_load(load, table))
 
@@ -112,8 +110,8 @@ def backfill_weekly_loads(
 
     in_order = sorted(stamps, key=lambda stamp: (stamp.run_date, stamp.sequence))
     pending = [stamp for stamp in in_order if not is_finished(stamp)][:max_loads]
-    loads = (Load.weekly(warehouse, stamp, options) for stamp in pending)
-    return [publish_load(stage_load(load, table)) for load in loads]
+    reports = [run_weekly_load(warehouse, table, stamp, options) for stamp in pending]
+    return [report for report in reports if report]
 
 
 def stage_load(load: Load, table: ExtractTable) -> StagedLoad:
@@ -135,18 +133,20 @@ def stage_load(load: Load, table: ExtractTable) -> StagedLoad:
     return StagedLoad(table, base, [*linear, *streaming], load.options.history_limit, report)
 
 
-def publish_load(staged: StagedLoad) -> LoadReport:
-    """Make a staged load visible.
+def publish_load(staged: StagedLoad) -> LoadReport | None:
+    """Make a staged load visible; ``None`` if another attempt at the same run got there first.
 
     If another job has changed the table meanwhile, the deletes are worked out again on the table
     that it left. The outcome is that of running the two one after the other.
     """
     base = staged.base
-    while True:
+    while not _already_published(base, staged.report.stamp, staged.report.dates):
         try:
             return _publish_on(base, staged)
         except CommitConflict:
             base = staged.table.snapshot()
+    staged.table.discard(staged.parts)
+    return None
 
 
 def _publish_on(base: Snapshot, staged: StagedLoad) -> LoadReport:
@@ -164,6 +164,14 @@ def _publish_on(base: Snapshot, staged: StagedLoad) -> LoadReport:
     return report
 
 
+def _already_published(snapshot: Snapshot, stamp: RunStamp, dates: DateRange | None) -> bool:
+    record = snapshot.progress.get(load_record_name(stamp.sequence), {})
+    is_same_run = all(record.get(name) == value for name, value in _identity(stamp, dates).items())
+    if is_same_run:
+        log.warning("load %d of %s is already published", stamp.sequence, stamp.load_time)
+    return is_same_run
+
+
 def _identity(stamp: RunStamp, dates: DateRange | None) -> dict:
     return {
         "run_date": stamp.run_date.isoformat(),

@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.times import utc_date
+from airtally.algorithms.spreading import join_summary
+from airtally.config import RunStamp
+from airtally.functions.times import DAY, micros, utc_date
+from airtally.operators.calendar import reporting_windows
 from airtally.sources.warehouse import Warehouse
 
 EVENT_DATES = {
@@ -22,24 +25,52 @@ def arrival_lags(warehouse: Warehouse) -> DataFrame:
 
     A row that was sent several times counts once, with its first arrival.
     """
-    lags = (
-        _lags(warehouse.table(table), day).withColumn("source", F.lit(table))
-        for table, day in EVENT_DATES.items()
-    )
     source = Window.partitionBy("source")
     so_far = F.sum("row_cnt").over(source.orderBy("lag_days"))
     return (
-        reduce(DataFrame.union, lags)
-        .groupBy("source", "lag_days")
+        _first_arrivals(warehouse)
+        .groupBy("source", F.date_diff(utc_date("rcvd_ts"), "event_dt").alias("lag_days"))
         .agg(F.count("*").alias("row_cnt"))
         .withColumn("arrived_share", so_far / F.sum("row_cnt").over(source))
     )
 
 
-def _lags(events: DataFrame, day: str) -> DataFrame:
+def schedule_coverage(warehouse: Warehouse, any_run: RunStamp) -> DataFrame:
+    """Per event table and date, the rows in time for its first weekly load, its last, or neither.
+
+    Loads are taken to run every seven days before and after ``any_run``. Dates with ``missed`` rows
+    are the ones worth an on-demand load.
+    """
+    days_later = F.date_diff("run_dt", F.lit(any_run.run_date))
+    load_time = F.timestamp_micros(F.unix_micros(F.lit(any_run.load_time)) + days_later * micros(DAY))
+    loads = (
+        reporting_windows(warehouse.calendar)
+        .where(F.dayofweek("run_dt") == F.dayofweek(F.lit(any_run.run_date)))
+        .where(F.col("window_start") <= F.col("window_end"))
+        .withColumn("event_dt", F.explode(F.sequence("window_start", "window_end")))
+        .groupBy("event_dt")
+        .agg(F.min(load_time).alias("first_load_ts"), F.max(load_time).alias("last_load_ts"))
+    )
+    by_first, by_last = (F.count_if(F.col("rcvd_ts") <= F.col(time)) for time in ("first_load_ts", "last_load_ts"))
     return (
-        events.where(F.col(day).isNotNull())
-        .groupBy(*(name for name in events.columns if name != "rcvd_ts"))
-        .agg(F.min("rcvd_ts").alias("rcvd_ts"))
-        .select(F.date_diff(utc_date("rcvd_ts"), day).alias("lag_days"))
+        join_summary(_first_arrivals(warehouse), loads, ["event_dt"], "left")
+        .groupBy("source", "event_dt")
+        .agg(
+            by_first.alias("first_load"),
+            (by_last - by_first).alias("later_load"),
+            (F.count("*") - by_last).alias("missed"),
+        )
     )
+
+
+def _first_arrivals(warehouse: Warehouse) -> DataFrame:
+    def of_table(table: str) -> DataFrame:
+        events = warehouse.table(table).withColumnRenamed(EVENT_DATES[table], "event_dt")
+        return (
+            events.where(F.col("event_dt").isNotNull())
+            .groupBy(*(name for name in events.columns if name != "rcvd_ts"))
+            .agg(F.min("rcvd_ts").alias("rcvd_ts"))
+            .select(F.lit(table).alias("source"), "event_dt", "rcvd_ts")
+        )
+
+    return reduce(DataFrame.union, map(of_table, EVENT_DATES))

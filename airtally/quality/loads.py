@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import first_label
 from airtally.functions.members import UNKNOWN_TEXT
+from airtally.functions.text import digits_as_number, fitted
 from airtally.functions.times import utc_date
 from airtally.operators.calendar import reporting_windows
 from airtally.operators.clients import client_row_count, weekly_clients
+from airtally.operators.extract import TEXT_WIDTHS, Load
 from airtally.operators.history import EXPOSURE_KEY, VIEW_TIME, history_cutoff, newest_sequences
 from airtally.sources.warehouse import Warehouse
+from airtally.sources.workspace import side_by_side
 
 PROFILED_COLUMNS = (
     "campaign",
@@ -47,6 +50,26 @@ def audit_weekly_load(
     )
 
 
+def conversion_losses(load: Load) -> DataFrame:
+    """The values that the extract's layout would alter, with the number of rows that hold each.
+
+    Long text is cut, and a creative id loses its leading zeros or, unless it is all digits, itself.
+    """
+
+    def altered(exposures: DataFrame, stored: dict[str, Column]) -> DataFrame:
+        pairs = [
+            F.struct(F.col(name).cast("string").alias("original"), value.cast("string").alias("stored")).alias(name)
+            for name, value in stored.items()
+        ]
+        cells = exposures.unpivot("product", pairs, "column_name", "pair")
+        return cells.select("product", "column_name", "pair.*").where("original IS DISTINCT FROM stored")
+
+    cut = {name: fitted(name, width) for name, width in TEXT_WIDTHS.items()}
+    linear, streaming = side_by_side(load.warehouse.spark, load.linear_exposures, load.streaming_exposures)
+    losses = altered(linear, cut).union(altered(streaming, {**cut, "spot_id": digits_as_number("spot_id")}))
+    return losses.groupBy(*losses.columns).agg(F.count("*").alias("row_cnt"))
+
+
 def column_profile(extract: DataFrame) -> DataFrame:
     """Nulls, placeholders, empty strings and distinct values per load, product and column."""
     group = ["ld_seq_nbr", "product"]

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally import defaults
-from airtally.operators.clients import weekly_clients
+from airtally.operators.clients import tagged_numbers, weekly_clients
 from airtally.operators.extract import Load
 from airtally.operators.subscribers import subscriber_households
-from airtally.quality import arrivals, dimensions, drop_reasons, identity, loads, matching
+from airtally.quality import arrivals, client_lists, dimensions, drop_reasons, identity, loads, matching
 from airtally.sources.warehouse import Warehouse
 
 
@@ -25,6 +26,19 @@ def load_audit(
     return loads.audit_weekly_load(warehouse, warehouse.history, run_date, history_limit)
 
 
+def client_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each tagged or requested customer number becomes a client, and if not, why."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    tagged = tagged_numbers(warehouse).select(F.lit("tagged").alias("list"), "cust_nbr")
+    requested = warehouse.requests.select(F.lit("requested").alias("list"), "cust_nbr")
+    return client_lists.number_status(warehouse, tagged.union(requested))
+
+
+def extract_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and ids that the weekly load cuts or loses to fit the extract table."""
+    return loads.conversion_losses(Load.weekly(Warehouse.from_folder(spark, data_dir), defaults.WEEKLY_RUN))
+
+
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, placeholders and distinct values in each column of each load."""
     return loads.column_profile(Warehouse.from_folder(spark, data_dir).history)
@@ -45,6 +59,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrival_lags(Warehouse.from_folder(spark, data_dir))
 
 
+def weekly_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date, the rows that arrive too late for every weekly load that covers them."""
+    return arrivals.schedule_coverage(Warehouse.from_folder(spark, data_dir), defaults.WEEKLY_RUN)
+
+
 def linear_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the tuning events that each missing lookup keeps out of the weekly load."""
     warehouse = Warehouse.from_folder(spark, data_dir)

@@ -1,17 +1,8 @@
-WITH tuning AS (SELECT * EXCLUDE (rcvd_ts), min(rcvd_ts) AS first_ts FROM tuning_events GROUP BY ALL),
-airings AS (SELECT * EXCLUDE (rcvd_ts), min(rcvd_ts) AS first_ts FROM ad_airings GROUP BY ALL),
-beacons AS (SELECT * EXCLUDE (rcvd_ts), min(rcvd_ts) AS first_ts FROM ott_events GROUP BY ALL),
-lags AS (
-    SELECT 'tuning_events' AS source, first_ts::DATE - ad_evnt_start_dt AS days FROM tuning
-    UNION ALL
-    SELECT 'ad_airings', first_ts::DATE - ad_evnt_start_dt FROM airings
-    UNION ALL
-    SELECT 'ott_events', first_ts::DATE - evnt_utc_dt FROM beacons
-)
+-- uses: first_arrivals
 SELECT DISTINCT
     source,
-    days::INT AS lag_days,
-    count(*) OVER (PARTITION BY source, days) AS row_cnt,
-    cume_dist() OVER (PARTITION BY source ORDER BY days) AS arrived_share
-FROM lags
-WHERE days IS NOT NULL
+    (first_ts::DATE - event_dt)::INT AS lag_days,
+    count(*) OVER (PARTITION BY source, lag_days) AS row_cnt,
+    cume_dist() OVER (PARTITION BY source ORDER BY lag_days) AS arrived_share
+FROM first_arrivals
+WHERE event_dt IS NOT NULL

@@ -31,12 +31,20 @@ def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(other_keys, same_key, "left_anti")
 
 
-def append_new(table: Table, rows: DataFrame) -> None:
-    """Add those of the distinct ``rows`` that the table lacks. Doing it twice adds nothing."""
+def append_new(table: Table, rows: DataFrame, compact_at: int = 64) -> None:
+    """Add those of the distinct ``rows`` that the table lacks. Doing it twice adds nothing.
+
+    Every append adds parts. Once a batch meets ``compact_at`` of them, it rewrites them as a few.
+    """
     base = table.snapshot()
     with cached(rows):
-        stored = table.read(parts_touched_by(table, base, rows))
-        table.commit(base, add=table.stage(without(rows, stored, list(table.layout))))
+        touched = parts_touched_by(table, base, rows)
+        stored = table.read(touched)
+        new = without(rows, stored, list(table.layout))
+        if len(touched) < compact_at:
+            table.commit(base, add=table.stage(new))
+        else:
+            table.commit(base, add=table.stage(new.unionByName(stored)), drop=touched)
 
 
 def merge(

@@ -15,9 +15,12 @@ exactly one succeeds, provided that the file system renames folders atomically.
 from __future__ import annotations
 
 import json
+import time
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -58,18 +61,25 @@ class Snapshot:
 
 
 class Table:
-    """A stored table. It reads as empty until its first commit."""
+    """A stored table. It reads as empty until its first commit.
+
+    A long-running writer removes the parts that it wrote and later replaced, once readers of the
+    older versions have had ``reader_grace`` to finish. It never removes what another run wrote.
+    """
+
+    reader_grace = timedelta(hours=6)
 
     def __init__(self, folder: Folder, layout: Layout, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.layout = layout
         self.partition_by = tuple(partition_by)
         self._own_parts: dict[Part, Draft] = {}
+        self._replaced: deque[tuple[float, set[Part]]] = deque()
 
     def snapshot(self) -> Snapshot:
         """The newest version."""
-        versions = self._versions()
-        return self._read_commit(versions[-1]) if versions else Snapshot()
+        version = self._newest_version()
+        return self._read_commit(version) if version else Snapshot()
 
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The rows of ``parts``, or of the whole newest version."""
@@ -116,6 +126,9 @@ class Table:
             draft.write_text("commit.json", json.dumps(content, indent=1))
             if not draft.publish_as(self._commit_folder(new.version)):
                 raise CommitConflict(f"{self.folder} already has a version {new.version}")
+        self._replaced.append((time.monotonic() + self.reader_grace.total_seconds(), dropped))
+        while self._replaced and self._replaced[0][0] <= time.monotonic():
+            self.discard(self._replaced.popleft()[1])
         return new
 
     def discard(self, parts: Iterable[Part]) -> None:
@@ -138,8 +151,16 @@ class Table:
         """The full path of a part's folder."""
         return (self.folder / "data" / part.folder).path
 
-    def _versions(self) -> list[int]:
-        return [int(name) for name in (self.folder / "commits").glob("[0-9]*")]
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a binary search spares listing a stream's many commits."""
+
+        def is_free(version: int) -> bool:
+            return not self._commit_folder(version).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def _commit_folder(self, version: int) -> Folder:
         return self.folder / "commits" / f"{version:010d}"
@@ -149,7 +170,8 @@ class Table:
         return Snapshot(version, tuple(map(self._part, content["parts"])), content["progress"])
 
     def _committed_parts(self) -> set[Part]:
-        return {part for version in self._versions() for part in self._read_commit(version).parts}
+        versions = range(1, self._newest_version() + 1)
+        return {part for version in versions for part in self._read_commit(version).parts}
 
     def _parts_on_storage(self, write: str = "write=*") -> list[Part]:
         pattern = "/".join([write, *(f"{column}=*" for column in self.partition_by)])

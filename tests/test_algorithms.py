@@ -76,7 +76,8 @@ def test_near_texts_equal_comparing_all_pairs(spark, limit):
     known = {random_text(draw, "abcd", longest) for longest in [2, 5, 9, 24] * 20}
     searched = {mistyped(word) for word in sorted(known) for _ in range(12)}
     pairs = ((a, b, edit_distance(a, b)) for a in searched for b in known if abs(len(a) - len(b)) <= limit)
-    joined = join_near_texts(frame(spark, "a string", zip(searched)), frame(spark, "b string", zip(known)), "a", "b", limit)
+    sides = frame(spark, "a string", zip(searched)), frame(spark, "b string", zip(known))
+    joined = join_near_texts(*sides, "a", "b", limit)
     assert rows(joined) == sorted(pair for pair in pairs if pair[2] <= limit)
 
 

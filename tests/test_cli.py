@@ -24,7 +24,7 @@ def run(spark, small_dir, tmp_path, capsys):
         assert main([word.format(**places) for word in line.split()]) == status
         return capsys.readouterr().out.splitlines()
 
-    run_command("import-history --sources {sources} --extract {extract}")
+    run_command("init --sources {sources} --extract {extract}")
     return run_command
 
 
@@ -62,6 +62,12 @@ def test_maintenance_commands(run, folder):
     assert all(Path(left).is_dir() for left in run("purge --sources {sources} --extract {extract}", status=1))
 
 
+def test_a_mistyped_table_path_delivers_nothing(run, folder):
+    with pytest.raises(SystemExit, match="no extract table"):
+        run("unload --extract {tmp}/extrcat --outbox {tmp}/outbox")
+    assert not (folder / "outbox").exists()
+
+
 def test_stream_and_query_commands(spark, run, folder):
     Feed(folder / "feeds/ott_events", "ott_events").send(source(spark, "ott_events", [beacon()]))
     run("stream hourly-delivery --feeds {tmp}/feeds --output {tmp}/hourly --max-batch-bytes 1000000")

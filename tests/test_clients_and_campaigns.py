@@ -68,7 +68,7 @@ def test_client_file_entries_are_read_as_written(spark, tmp_path, line_end):
 
 
 def test_exported_requests_read_back_unchanged(spark):
-    numbers = ["0\r\n1", " 1 ", "2\t", '3"', "4,5", "6\n7", "8\r"]
+    numbers = ["", "0\r\n1", " 1 ", "2\t", '3"', "4,5", "6\n7", "8\r"]
     requests = [dict(kind="request", cust_nbr=number) for number in [*numbers, None]]
     path = export_requests(warehouse(spark, crm_records=requests))
     assert values(read_client_file(spark, path), "cust_nbr") == sorted(numbers)

@@ -103,6 +103,13 @@ def test_overlapping_loads_end_like_loads_in_a_row(sources, table):
     assert loads_in(table) == {(4, december(4)): 1, (100, TODAY): 2, (101, TODAY): 2}
 
 
+def test_of_two_attempts_at_one_run_only_the_first_is_published(sources, table):
+    attempts = [load.stage_load(Load.weekly(sources, WEEKLY_RUN, KEEP_THREE), table) for _ in range(2)]
+    assert [load.publish_load(attempt) is None for attempt in attempts] == [False, True]
+    assert loads_in(table) == {(3, december(3)): 1, (4, december(4)): 1, (100, TODAY): 2}
+    assert table.uncommitted_parts() == []
+
+
 def test_an_empty_client_list_adds_nothing_but_still_deletes(sources, folder, tmp_path):
     history = [(3, december(3)), (4, december(3)), (3, None), (None, december(3)), (None, None), (1, december(1))]
     table = table_of(folder, [exposure(ld_seq_nbr=sequence, process_dt=day) for sequence, day in history])

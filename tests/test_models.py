@@ -10,7 +10,7 @@ from airtally.defaults import TRAINING_END
 from airtally.models import attention, lookalikes, order_links, queries, reach_curve, segments, station_plan, weights
 from airtally.sources.warehouse import Warehouse
 from tests import builders as make
-from tests.builders import at, frame, rows, seen, source, stretch, tuning, values, warehouse
+from tests.builders import at, frame, rows, seen, source, stretch, tuning, warehouse
 from tests.comparison import fetch
 
 LINEAR_VIEWS = """
@@ -94,24 +94,30 @@ def test_fewer_profiles_than_segments_each_get_their_own(spark):
 
 def test_reach_curve_recovers_a_power_law_and_needs_two_sizes(spark):
     points = [("A", n * n, 3 * n) for n in (3, 5, 40)] + [("B", 7, 2), ("B", 7, 5)]
-    fitted, undetermined = rows(reach_curve.fit_reach_curves(frame(spark, "product string, exposures long, households long", points)))
+    campaigns = frame(spark, "product string, exposures long, households long", points)
+    fitted, undetermined = rows(reach_curve.fit_reach_curves(campaigns))
     assert fitted[1:] == pytest.approx((3, 3, 0.5, 3 * math.sqrt(1000)))
     assert undetermined == ("B", 2, None, None, None)
 
 
 def test_raked_weights_reproduce_the_station_totals(spark):
     draw = random.Random(13)
-    events = [tuning(dma_cd_key=draw.randint(1, 3), stn_key=draw.randint(1, 4), sbsc_guid_key=draw.choice([9, 9, 8, None])) for _ in range(300)]
+    events = [
+        tuning(dma_cd_key=draw.randint(1, 3), stn_key=draw.randint(1, 4), sbsc_guid_key=draw.choice([9, 9, 8, None]))
+        for _ in range(300)
+    ]
     events += [tuning(dma_cd_key=4, stn_key=1, sbsc_guid_key=8), tuning(dma_cd_key=1, stn_key=5, sbsc_guid_key=8)]
     households = frame(spark, "sbsc_guid_key long, bgid string", [(9, "H1"), (9, "H2"), (8, "-1")])
+    raked = weights.identified_view_weights(source(spark, "tuning_events", events), households, passes=2)
     projected = defaultdict(float)
-    for _, station, _, identified, weight in rows(weights.identified_view_weights(source(spark, "tuning_events", events), households, passes=2)):
+    for _, station, _, identified, weight in rows(raked):
         projected[station] += identified * weight
     assert projected == pytest.approx(dict(Counter(event["stn_key"] for event in events[:-1])))
 
 
 def test_station_plan_picks_by_new_reach_and_stops_when_none_is_left(spark):
-    audiences = {(1, 10): [1, 2, 3, 4], (1, 11): [1, 2, 3], (1, 13): [5, 6], (1, 12): [4, 5, 6], (2, 10): [1], (2, -1): [2]}
+    audiences = {(1, 10): [1, 2, 3, 4], (1, 11): [1, 2, 3], (1, 13): [5, 6], (1, 12): [4, 5, 6]}
+    audiences |= {(2, 10): [1], (2, -1): [2]}
     events = [tuning(dma_cd_key=m, stn_key=s, sbsc_guid_key=key) for (m, s), keys in audiences.items() for key in keys]
     plan = station_plan.plan_stations(source(spark, "tuning_events", events * 2), picks=3)
     assert rows(plan) == [(1, 1, 10, 4, 4), (1, 2, 12, 2, 6), (2, 1, 10, 1, 1)]
@@ -128,12 +134,13 @@ def test_order_proposals_recover_withheld_and_mistyped_contract_numbers(spark):
         truth[key] = (kind, number)
         tables["ad_customers"].append(make.customer(cust_key=key, cust_id=key, cust_nbr=f"N{key}"))
         tables["ad_catalog"].append(make.advertiser(advtsr_key=key, advtsr_xtrn_id=f"N{key}"))
-        tables["ad_orders"] += [make.order(cust_id=key, ord_nbr=n, ctrc_nbr=c) for n, c in enumerate([None, "", *numbers])]
+        for place, booked in enumerate([None, "", *numbers]):
+            tables["ad_orders"].append(make.order(cust_id=key, ord_nbr=place, ctrc_nbr=booked))
         tables["ott_campaigns"].append(make.campaign(cmpgn_key=key, advtsr_key=key, cmpgn_nbr=text, cmpgn_nm=None))
 
-    proposed = rows(order_links.propose_orders(warehouse(spark, **tables), proposals=4), "cmpgn_key", "proposal", "ctrc_nbr", "probability")
+    proposed = order_links.propose_orders(warehouse(spark, **tables), proposals=4)
     hits, totals = defaultdict(list), defaultdict(float)
-    for key, place, number, probability in proposed:
+    for key, place, number, probability in rows(proposed, "cmpgn_key", "proposal", "ctrc_nbr", "probability"):
         totals[key] += probability
         if place == 1:
             hits[truth[key][0]].append(number == truth[key][1])
@@ -146,7 +153,8 @@ def test_order_proposals_recover_withheld_and_mistyped_contract_numbers(spark):
 def test_lookalikes_equal_scoring_every_household(spark):
     draw, top = random.Random(15), 12
     traits = {f"H{n}": (draw.choice("123"), draw.choice("aaabc"), draw.choice([0, 6])) for n in range(400)}
-    audiences = {client: set(draw.sample(sorted(traits), size)) for client, size in {"A": 1, "B": 30, "C": 330, "D": 396}.items()}
+    sizes = {"A": 1, "B": 30, "C": 330, "D": 396}
+    audiences = {client: set(draw.sample(sorted(traits), size)) for client, size in sizes.items()}
 
     def view(bgid, client):
         market, station, hours = traits[bgid]
@@ -163,7 +171,8 @@ def test_lookalikes_equal_scoring_every_household(spark):
 
     history = [view(bgid, None) for bgid in traits] + [make.exposure(bgid="-1")]
     history += [view(bgid, client) for client, audience in audiences.items() for bgid in audience] * 2
-    found = rows(lookalikes.lookalike_households(source(spark, "exposure_history", history), top), "client_id", "prospect_rank", "bgid", "score")
+    prospects = lookalikes.lookalike_households(source(spark, "exposure_history", history), top)
+    found = rows(prospects, "client_id", "prospect_rank", "bgid", "score")
     for client, audience in audiences.items():
         markets = {traits[member][0] for member in audience}
         scores = {bgid: score(audience, bgid) for bgid in traits.keys() - audience if traits[bgid][0] in markets}

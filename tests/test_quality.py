@@ -1,10 +1,11 @@
 """The checks on a handful of rows, with the answers worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
+from airtally.defaults import WEEKLY_RUN
 from airtally.operators.subscribers import subscriber_households
-from airtally.quality import arrivals, dimensions, identity, loads, matching
+from airtally.quality import arrivals, client_lists, dimensions, identity, loads, matching
 from tests import builders as make
 from tests.builders import at, exposure, rows, seen, source, warehouse
 
@@ -55,6 +56,34 @@ def test_a_resent_row_counts_with_its_first_arrival(spark):
     assert rows(lags) == [("tuning_events", -1, 1, 0.5), ("tuning_events", 1, 1, 1.0)]
 
 
+def test_coverage_tells_which_load_an_event_is_in_time_for(spark):
+    first_load = WEEKLY_RUN.load_time - timedelta(days=7)
+    times = [first_load, first_load + timedelta(seconds=1), WEEKLY_RUN.load_time, at(days=15)]
+    events = [make.tuning(ad_evnt_key=key, rcvd_ts=time) for key, time in enumerate(times)]
+    sources = warehouse(spark, tuning_events=events, ad_airings=[], ott_events=[make.beacon(evnt_utc_dt=make.CLOSED)])
+    assert rows(arrivals.schedule_coverage(sources, WEEKLY_RUN)) == [
+        ("ott_events", make.CLOSED, 0, 0, 1),
+        ("tuning_events", make.EVENT_DAY, 1, 2, 1),
+    ]
+
+
+def test_each_listed_number_gets_its_first_obstacle(spark):
+    masters = {
+        "client": {},
+        "no_open_master": dict(eff_end_dt=None),
+        "no_region_code": dict(src_cd=None),
+        "other_region": dict(src_regn_nm="SOUTH"),
+    }
+    sources = warehouse(
+        spark,
+        ad_customers=[make.customer(cust_nbr=number) for number in masters],
+        customer_master=[make.master(cust_nbr=number, **change) for number, change in masters.items()],
+        crm_records=[dict(kind="request", cust_nbr=number) for number in [None, " client", *masters, *masters]],
+    )
+    statuses = client_lists.number_status(sources, sources.requests)
+    assert rows(statuses) == [(None, "no_customer"), (" client", "padded"), *zip(masters, masters)]
+
+
 def test_match_status_names_the_first_obstacle(spark):
     campaigns = {
         "matched": {},

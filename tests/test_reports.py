@@ -94,7 +94,11 @@ def test_airing_audience_covers_unwatched_and_unlogged_airings(spark):
     events = [stretch(0, 3), stretch(0, 15), stretch(0, 99, sbsc_guid_key=2), stretch(9, 0, sbsc_guid_key=3)]
     events += [tuning(sbsc_guid_key=4, spot_lgth=0), tuning(ad_evnt_key=72, sbsc_guid_key=-1)]
     audience = linear_viewing.airing_audience(source(spark, "ad_airings", log), source(spark, "tuning_events", events))
-    assert rows(audience) == [(70, "measured", 2, 4, Decimal("1.5")), (71, "unwatched", 0, 0, 0), (72, "unlogged", 0, 0, 0)]
+    assert rows(audience) == [
+        (70, "measured", 2, 4, Decimal("1.5")),
+        (71, "unwatched", 0, 0, 0),
+        (72, "unlogged", 0, 0, 0),
+    ]
 
 
 def test_watched_seconds_are_the_union_of_the_stretches(spark):
@@ -113,7 +117,8 @@ def test_watched_seconds_are_the_union_of_the_stretches(spark):
 def test_retention_has_every_second_and_counts_a_view_once(spark):
     events = [stretch(0, 70, spot_lgth=300), stretch(50, 121, spot_lgth=300), tuning(spot_lgth=301)]
     events += [stretch(120, 122, spot_lgth=300, sbsc_guid_key=2), stretch(299, 400, spot_lgth=300, sbsc_guid_key=2)]
-    curve = rows(linear_viewing.second_retention(source(spark, "tuning_events", events)), "spot_second", "views", "tuned")
+    retention = linear_viewing.second_retention(source(spark, "tuning_events", events))
+    curve = rows(retention, "spot_second", "views", "tuned")
     assert curve == [(second, 2, tuned) for second, tuned in enumerate([1] * 120 + [2, 1] + [0] * 177 + [1])]
 
 
@@ -137,5 +142,7 @@ def test_a_beacon_belongs_to_the_latest_play_within_five_minutes(spark):
 def test_a_pause_counts_only_between_active_days_of_the_flight(spark):
     flights = [campaign(), campaign(cmpgn_key=41), campaign(cmpgn_key=42, cmpgn_end_ts=at(days=-6))]
     log = [beacon(ad_evnt_key=day, evnt_utc_dt=date(2024, 1, day)) for day in (1, 7, 10, 10, 12, 15, 30)]
-    report = streaming_viewing.flight_delivery(source(spark, "ott_campaigns", flights), source(spark, "ott_events", log))
+    report = streaming_viewing.flight_delivery(
+        source(spark, "ott_campaigns", flights), source(spark, "ott_events", log)
+    )
     assert rows(report) == [(40, 1, 4, 1, 4, 2), (41, 0, 0, 0, 0, 0)]

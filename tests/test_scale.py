@@ -62,6 +62,6 @@ def test_results_do_not_depend_on_the_join_strategy(spark, small_dir):
 
 
 def test_one_customer_with_ten_billion_possible_pairs_is_matched(spark):
-    numbers = spark.range(100_000).select(F.lit("one").alias("customer"), (F.col("id") * 7 + 4 * 10**8).cast("string").alias("number"))
+    numbers = spark.range(100_000).selectExpr("'one' AS customer", "string(400000000 + 7 * id) AS number")
     texts = numbers.select("customer", F.concat(F.lit("IO-"), "number", F.lit(" spring")).alias("text"))
     assert join_containing(texts, numbers, "customer", ["text"], "number").count() == 100_000

@@ -1,5 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -94,6 +94,21 @@ def test_only_unused_parts_of_the_same_run_are_ever_removed(table, records):
     assert rows(table.read()) == [(TUESDAY, 2, "b")]
 
 
+def test_a_writer_removes_its_replaced_parts_after_the_grace_period(table, records):
+    table.reader_grace = timedelta(0)
+    for note in "ab":
+        merging.upsert(table, records((MONDAY, 1, note)), ["key"])
+    assert table.superseded_parts() == []
+    assert rows(table.read()) == [(MONDAY, 1, "b")]
+
+
+def test_many_small_appends_are_compacted(table, records):
+    for key in range(3):
+        merging.append_new(table, records((MONDAY, key, "")), compact_at=2)
+    assert len(table.snapshot().parts) == 1
+    assert rows(table.read(), "key") == [(0,), (1,), (2,)]
+
+
 def test_a_draft_cannot_reach_outside_itself(folder):
     with pytest.raises(ValueError):
         Draft.inside(folder) / "../neighbour"
