@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.star_join import join_lookups
 from airtally.config import ALL_DATES, STANDARD_OPTIONS, DateRange, LoadOptions
 from airtally.functions.members import is_known, number_or_unknown
 from airtally.functions.shares import as_share, tuned_millionths, tuned_seconds
@@ -69,12 +70,14 @@ def linear_exposures(
     tuning_events: DataFrame, lookups: LinearLookups, options: LoadOptions = STANDARD_OPTIONS
 ) -> DataFrame:
     """The distinct exposures behind ``tuning_events``. An event that lacks any match gives none."""
+    client_views = join_lookups(
+        tuning_events.where(is_known("sbsc_guid_key")),
+        (lookups.client_spots, SPOT_KEY),
+        (lookups.contracts, ORDER_KEY),
+        (lookups.airing_offsets, AIRING_KEY),
+    )
     return (
-        tuning_events.where(is_known("sbsc_guid_key"))
-        .join(lookups.client_spots, SPOT_KEY)
-        .withColumn("millionths", tuned_millionths(options.fail_on_zero_length))
-        .join(lookups.contracts, ORDER_KEY)
-        .join(lookups.airing_offsets, AIRING_KEY)
+        client_views.withColumn("millionths", tuned_millionths(options.fail_on_zero_length))
         .join(lookups.households, "sbsc_guid_key")
         .join(lookups.stations, "stn_key")
         .join(lookups.markets, "dma_cd_key")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.star_join import join_lookups
 from airtally.config import STANDARD_OPTIONS, LoadOptions, MatchRule
 from airtally.functions.members import UNKNOWN_KEY, is_known, number_or_unknown
 from airtally.operators import dimensions
@@ -101,11 +102,11 @@ def ott_exposures(
     A streamed ad has no scheduled start; the partner expects second -1 of the epoch in its place.
     """
     spot_start = F.lit(None if options.null_streaming_spot_start else UNKNOWN_KEY)
+    client_plays = join_lookups(
+        valid_impressions(beacons), (lookups.client_campaigns, ["cmpgn_key"]), (lookups.creatives, ["crtv_key"])
+    )
     return (
-        valid_impressions(beacons)
-        .join(lookups.client_campaigns, "cmpgn_key")
-        .join(lookups.viewers, "sbsc_guid_key")
-        .join(lookups.creatives, "crtv_key")
+        client_plays.join(lookups.viewers, "sbsc_guid_key")
         .join(lookups.devices, "site_sctn_key")
         .join(lookups.apps, "site_key")
         .withColumns(

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from airtally.algorithms.containment import join_containing
 from airtally.algorithms.spreading import join_summary
+from airtally.algorithms.star_join import join_lookups
 from airtally.defaults import WEEKLY_RUN
 from airtally.operators.extract import Load
 from airtally.quality import queries as quality
 from airtally.sources.warehouse import Warehouse
+from tests.builders import bag
 
 # Thresholds scaled down, so that the sample behaves like tables too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -37,6 +39,10 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def event_scans(plan):
+    return [line for line in plan.splitlines() if "FileScan" in line and "_events.parquet" in line]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     with settings(spark, LIKE_A_CLUSTER):
@@ -46,19 +52,38 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
 @pytest.mark.parametrize(
     ("exposures", "day"), [(Load.linear_exposures, "ad_evnt_start_dt"), (Load.streaming_exposures, "evnt_utc_dt")]
 )
-def test_events_are_scanned_once_pruned_and_never_forced_into_a_broadcast(spark, small_dir, exposures, day):
+def test_events_are_pruned_and_give_the_same_exposures_without_broadcasts(spark, small_dir, exposures, day):
+    load = Load.weekly(Warehouse.from_folder(spark, small_dir), WEEKLY_RUN)
+    with_broadcasts = exposures(load)
+    assert len(event_scans(final_plan(with_broadcasts))) == 1
+
     with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(exposures(Load.weekly(Warehouse.from_folder(spark, small_dir), WEEKLY_RUN)))
-    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "_events.parquet" in line]
-    assert f"GreaterThanOrEqual({day},2024-01-08), LessThanOrEqual({day},2024-01-21)" in scan
-    assert "rcvd_ts" not in scan
+        shuffled = exposures(load)
+        plan = final_plan(shuffled)
+        assert bag(shuffled) == bag(with_broadcasts) != {}
     assert "Broadcast" not in plan
+    assert len(event_scans(plan)) == 2
+    for scan in event_scans(plan):
+        assert f"GreaterThanOrEqual({day},2024-01-08), LessThanOrEqual({day},2024-01-21)" in scan
+        assert "rcvd_ts" not in scan
 
 
-def test_results_do_not_depend_on_the_join_strategy(spark, small_dir):
-    broadcast = sorted(quality.linear_drop_reasons(spark, small_dir).collect(), key=str)
+def test_drop_reasons_do_not_depend_on_the_join_strategy(spark, small_dir):
+    with_broadcasts = bag(quality.linear_drop_reasons(spark, small_dir))
     with settings(spark, LIKE_A_CLUSTER):
-        assert sorted(quality.linear_drop_reasons(spark, small_dir).collect(), key=str) == broadcast
+        assert bag(quality.linear_drop_reasons(spark, small_dir)) == with_broadcasts
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1k", "8k", "10m"])
+def test_lookups_give_the_plain_join_whichever_of_them_are_small(spark, threshold):
+    facts = spark.range(300).selectExpr("id % 50 AS a", "nullif(id % 7, 0) AS b", "id % 3 AS c")
+    lookups = [
+        (spark.range(size).selectExpr(f"id div 2 AS {key}", f"id AS {key}_detail"), [key])
+        for key, size in (("a", 20), ("b", 200), ("c", 2000))
+    ]
+    plain = facts.join(*lookups[0]).join(*lookups[1]).join(*lookups[2])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert bag(join_lookups(facts, *lookups), *plain.columns) == bag(plain)
 
 
 def test_one_customer_with_ten_billion_possible_pairs_is_matched(spark):
