@@ -131,6 +131,8 @@ def _weekly(spark: SparkSession, args: Namespace) -> None:
 )
 def _on_demand(spark: SparkSession, args: Namespace) -> None:
     """Load a date range for a list of clients; with --outbox, deliver as well."""
+    if args.end < args.start:
+        raise SystemExit("--end is before --start")
     entries, dates = read_client_file(spark, args.clients), DateRange(args.start, args.end)
     _run(Load.on_demand(_warehouse(spark, args), entries, dates, _stamp(args), _options(args)), args)
 

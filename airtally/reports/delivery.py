@@ -20,20 +20,36 @@ def daypart_delivery(load: DataFrame) -> DataFrame:
 
 
 def market_rollup(extract: DataFrame) -> DataFrame:
-    """Totals of every load, by product, market and channel, with a subtotal at each depth."""
+    """Totals of every load, by product, market and channel, with a subtotal at each depth.
+
+    Two distinct counts at four depths would have Spark copy each row twelve times. So the rows are
+    first reduced to the clients and households of the finest groups, and only those are rolled up.
+    """
     levels = ["product", "geography", "channel"]
-    sets = [["ld_seq_nbr", *levels[:depth]] for depth in range(len(levels) + 1)]
+    member = ["ld_seq_nbr", "sort", "member"]
+    is_client = F.col("sort") == "client_id"
     return (
         extract.where(F.col("ld_seq_nbr").isNotNull())
-        .groupingSets(sets, "ld_seq_nbr", *levels)
+        .withColumn("bgid", household_or_null())
+        .unpivot(["ld_seq_nbr", *levels, "impression_contribution"], ["client_id", "bgid"], "sort", "member")
+        .groupBy(*member, *levels)
+        .agg(
+            F.count_if(is_client).alias("row_cnt"),
+            F.sum(F.when(is_client, F.col("impression_contribution"))).alias("impressions"),
+        )
+        .groupingSets([[*member, *levels[:depth]] for depth in range(len(levels) + 1)], *member, *levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("row_cnt"),
-            F.count_distinct("client_id").alias("client_cnt"),
-            F.count_distinct(household_or_null()).alias("households"),
-            total_share().alias("impressions"),
+            F.sum("row_cnt").alias("row_cnt"),
+            F.sum("impressions").alias("impressions"),
+        )
+        .groupBy("ld_seq_nbr", "depth", *levels)
+        .agg(
+            F.sum("row_cnt").alias("row_cnt"),
+            F.count(F.when(is_client, F.col("member"))).alias("client_cnt"),
+            F.count(F.when(~is_client, F.col("member"))).alias("households"),
+            total_share("impressions").alias("impressions"),
         )
-        .select("ld_seq_nbr", "depth", *levels, "row_cnt", "client_cnt", "households", "impressions")
     )
 
 

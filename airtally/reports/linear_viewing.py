@@ -7,7 +7,7 @@ collected, however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import first_label
@@ -17,6 +17,7 @@ from airtally.functions.shares import WHOLE_SPOT, as_share, tuned_millionths
 LONGEST_PLAUSIBLE_SPOT = 300
 
 _VIEW = ("ad_evnt_key", "sbsc_guid_key")
+_SPOT = ("spot_key", "spot_lgth")
 _BLOCK = 60
 
 
@@ -79,33 +80,45 @@ def watched_seconds(tuning_events: DataFrame) -> DataFrame:
 
 def second_retention(tuning_events: DataFrame) -> DataFrame:
     """For each second of each spot, the share of its views that were tuned in."""
-    spot = ("spot_key", "spot_lgth")
-    blocks = {f"from_{first}": first for first in range(0, LONGEST_PLAUSIBLE_SPOT, _BLOCK)}
-    plausible = F.col("spot_key").isNotNull() & F.col("spot_lgth").between(1, LONGEST_PLAUSIBLE_SPOT)
-    views = (
-        _stretches(tuning_events.where(plausible))
-        .groupBy(*spot, *_VIEW)
-        .agg(
-            *(
-                F.bit_or(_bits(F.col("start") - first, F.col("end") - first)).alias(name)
-                for name, first in blocks.items()
-            )
-        )
-    )
-    # Views that watched the same seconds are counted before they are spread out by second.
-    patterns = views.groupBy(*spot, *blocks).count()
-    second = F.col("spot_second")
-    was_tuned = F.coalesce(
-        *(
-            F.when(second < first + _BLOCK, F.getbit(name, second % _BLOCK))
-            for name, first in blocks.items()
+    by_second = Window.partitionBy(*_SPOT).orderBy("spot_second")
+    last_unchanged = F.coalesce(F.lead("spot_second").over(by_second), "spot_lgth") - 1
+    return (
+        _audience_changes(tuning_events)
+        .select(
+            *_SPOT,
+            F.sequence("spot_second", last_unchanged).alias("spot_second"),
+            F.sum("views").over(by_second).alias("views"),
+            F.sum("change").over(by_second).alias("tuned"),
         )
+        .withColumn("spot_second", F.explode("spot_second"))
+        .withColumn("retention", F.col("tuned") / F.col("views"))
     )
+
+
+def _audience_changes(tuning_events: DataFrame) -> DataFrame:
+    """The seconds of each spot at which views tune in or out, and second 0 with all its ``views``.
+
+    Only these leave the task that holds a view: about two rows, instead of one for every second.
+    """
+    blocks = {f"from_{first}": first for first in range(0, LONGEST_PLAUSIBLE_SPOT, _BLOCK)}
+    plausible = F.col("spot_key").isNotNull() & F.col("spot_lgth").between(1, LONGEST_PLAUSIBLE_SPOT)
+    start, end, second = F.col("start"), F.col("end"), F.col("spot_second")
+
+    def tuned_at(moment: Column) -> Column:
+        bit = F.when(moment < 0, 0)
+        for name, first in blocks.items():
+            bit = bit.when(moment < first + _BLOCK, F.getbit(name, moment - first))
+        return bit
+
     return (
-        patterns.withColumn("spot_second", F.explode(F.sequence(F.lit(0), F.col("spot_lgth") - 1)))
-        .groupBy(*spot, "spot_second")
-        .agg(F.sum("count").alias("views"), F.sum(was_tuned * F.col("count")).alias("tuned"))
-        .withColumn("retention", F.col("tuned") / F.col("views"))
+        _stretches(tuning_events.where(plausible))
+        .groupBy(*_SPOT, *_VIEW)
+        .agg(*(F.bit_or(_bits(start - first, end - first)).alias(name) for name, first in blocks.items()))
+        .withColumn("spot_second", F.explode(F.sequence(F.lit(0), F.col("spot_lgth") - 1)))
+        .withColumn("change", tuned_at(second) - tuned_at(second - 1))
+        .where((second == 0) | (F.col("change") != 0))
+        .groupBy(*_SPOT, "spot_second")
+        .agg(F.count_if(second == 0).alias("views"), F.sum("change").alias("change"))
     )
 
 

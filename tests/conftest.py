@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "airtally-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airtally.algorithms.containment import join_containing
@@ -10,7 +11,11 @@ from airtally.algorithms.spreading import join_summary
 from airtally.algorithms.star_join import join_lookups
 from airtally.defaults import WEEKLY_RUN
 from airtally.operators.extract import Load
+from airtally.operators.history import delivery_rows, one_load
+from airtally.plans.extract_table import ExtractTable, import_history
+from airtally.plans.unload import unload
 from airtally.quality import queries as quality
+from airtally.sources.delivery_files import read_delivery
 from airtally.sources.warehouse import Warehouse
 from tests.builders import bag
 
@@ -86,6 +91,20 @@ def test_lookups_give_the_plain_join_whichever_of_them_are_small(spark, threshol
         assert bag(join_lookups(facts, *lookups), *plain.columns) == bag(plain)
 
 
+def test_tasks_that_die_halfway_and_are_retried_leave_no_trace(spark, small_dir, folder):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    history = Warehouse.from_folder(spark, small_dir).history
+    flaky = history.mapInArrow(die_once, history.schema)
+    table = ExtractTable(folder / "extract")
+    import_history(table, flaky)
+    assert bag(table.read()) == bag(history)
+    assert bag(read_delivery(unload(flaky, folder / "outbox"))) == bag(delivery_rows(one_load(history)))
+
+
 def test_one_customer_with_ten_billion_possible_pairs_is_matched(spark):
     numbers = spark.range(100_000).selectExpr("'one' AS customer", "string(400000000 + 7 * id) AS number")
     texts = numbers.select("customer", F.concat(F.lit("IO-"), "number", F.lit(" spring")).alias("text"))
