@@ -28,13 +28,11 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def fit_logistic(
-    examples: DataFrame, label: str, features: Sequence[str], weight: str | None = None
-) -> LogisticModel:
+def fit_logistic(examples: DataFrame, label: str, features: Sequence[str], weight: str) -> LogisticModel:
     """Fit the boolean ``label``. Without examples of both outcomes the model is a constant."""
     rows = examples.select(
         F.col(label).cast("double").alias("label"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+        F.col(weight).cast("double").alias("weight"),
         array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
     )
     totals = dict(rows.groupBy("label").sum("weight").collect())

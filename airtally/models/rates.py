@@ -10,44 +10,57 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.models.logistic import fit_logistic
-from airtally.sources.workspace import materialize
+from airtally.sources.workspace import cached, materialize
 
 # A value needs this many examples before its own rate counts as much as the overall one.
 _PRIOR_EXAMPLES = 20
 
+# Examples whose effects all lie this close together are fitted as one weighted point, their mean.
+# The regression then iterates over a table whose size does not grow with the data.
+_CELL_WIDTH = 0.1
+
 
 def predict_from_rates(examples: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
     """Learn ``label`` from the rows marked ``training``; return the others with ``probability``.
 
-    A null is a value like any other, and a value unseen in training gets the overall rate.
+    The keys are integer columns. A null is a value like any other, and a value unseen in training
+    gets the overall rate.
     """
     examples = materialize(examples)
     training = examples.where("training")
     hits, trials = training.agg(F.count_if(label), F.count("*")).first()
-    overall = (hits + 1) / (trials + 2)
+    effect = _effect(label, overall=(hits + 1) / (trials + 2))
+    rates = materialize(
+        training.unpivot(label, list(keys), "key", "value")
+        .groupBy("key", "value")
+        .agg(F.count_if(label).alias("hits"), F.count("*").alias("trials"))
+    )
+
+    def with_effects(rows: DataFrame) -> DataFrame:
+        for key in keys:
+            rows = rows.join(rates.where(F.col("key") == key), F.col(key).eqNullSafe(F.col("value")), "left")
+            rows = rows.withColumn(f"{key}_effect", effect).drop(*rates.columns)
+        return rows
+
+    features = [f"{key}_effect" for key in keys]
+    cells = (
+        with_effects(training)
+        .groupBy(label, *(F.floor(F.col(name) / _CELL_WIDTH) for name in features))
+        .agg(F.count("*").alias("examples"), *(F.avg(name).alias(name) for name in features))
+    )
+    with cached(cells):
+        model = fit_logistic(cells, label, features, weight="examples")
+    return with_effects(examples.where("NOT training")).withColumn("probability", model.probability())
+
 
+def _effect(label: str, overall: float) -> Column:
+    """How far the log odds of a value with ``hits`` in ``trials`` lie from the overall log odds."""
     # A training row must not see its own outcome, or rare values would seem to predict perfectly.
-    own_trial = F.col("training").cast("int")
-    own_hit = (F.col("training") & F.col(label)).cast("int")
-    other_hits = F.coalesce("hits", F.lit(0)) - own_hit
-    other_misses = F.coalesce("trials", F.lit(0)) - own_trial - other_hits
-    odds = (other_hits + _PRIOR_EXAMPLES * overall) / (other_misses + _PRIOR_EXAMPLES * (1 - overall))
-    effect = F.log(odds) - math.log(overall / (1 - overall))
-
-    encoded = examples
-    for key in keys:
-        rates = training.groupBy(F.col(key).alias("value")).agg(
-            F.count_if(label).alias("hits"), F.count("*").alias("trials")
-        )
-        encoded = (
-            encoded.join(rates, F.col(key).eqNullSafe(F.col("value")), "left")
-            .withColumn(f"{key}_effect", effect)
-            .drop(*rates.columns)
-        )
-    encoded = materialize(encoded)
-    model = fit_logistic(encoded.where("training"), label, [f"{key}_effect" for key in keys])
-    return encoded.where(~F.col("training")).withColumn("probability", model.probability())
+    hits = F.zeroifnull("hits") - (F.col("training") & F.col(label)).cast("int")
+    misses = F.zeroifnull("trials") - F.col("training").cast("int") - hits
+    odds = (hits + _PRIOR_EXAMPLES * overall) / (misses + _PRIOR_EXAMPLES * (1 - overall))
+    return F.log(odds) - math.log(overall / (1 - overall))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.members import OPEN_END_DATE, is_known
 from airtally.sources.folders import Folder
-from airtally.sources.merging import merge
+from airtally.sources.merging import merge, split_by_keys
 from airtally.sources.table import Table
 
 _SUBSCRIBER = "sbsc_guid_key"
@@ -38,11 +38,8 @@ class AddressHistory:
 
 
 def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    movers = changes.select(_SUBSCRIBER).distinct()
-    earlier_changes = stored.join(movers, _SUBSCRIBER, "left_semi").select(
-        _SUBSCRIBER, F.explode("change_dts").alias("eff_start_dt"), "zip_key"
-    )
-    untouched = stored.join(movers, _SUBSCRIBER, "left_anti")
+    affected, untouched = split_by_keys(stored, changes.select(_SUBSCRIBER).distinct())
+    earlier_changes = affected.select(_SUBSCRIBER, F.explode("change_dts").alias("eff_start_dt"), "zip_key")
     return untouched.unionByName(_versions(earlier_changes.unionByName(changes)))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import utc_week
 from airtally.sources.folders import Folder
-from airtally.sources.merging import keep_rows, parts_touched_by
+from airtally.sources.merging import in_key_range, keep_rows, parts_touched_by, split_by_keys
 from airtally.sources.schemas import OTT_EVENTS
 from airtally.sources.table import Table
-from airtally.sources.workspace import new_workspace
+from airtally.sources.workspace import cached, new_workspace
 
 _KEY = "ad_evnt_key"
 _CURRENT = {**OTT_EVENTS, "first_rcvd_ts": "timestamp"}
@@ -49,16 +49,19 @@ class BeaconStore:
 
     def _merge_batch(self, batch: DataFrame) -> None:
         base = self.table.snapshot()
-        known = self.table.read(base.parts).join(batch.select(_KEY).distinct(), _KEY, "left_semi")
-        touched = parts_touched_by(self.table, base, known)
-        arrivals = batch.withColumn("first_rcvd_ts", F.col("rcvd_ts")).select(*_CURRENT)
-        merged = (
-            arrivals.unionByName(self.table.read(touched).select(*_CURRENT))
-            .groupBy(_KEY)
-            .agg(
-                F.max(F.struct(*_PRECEDENCE)).alias("winner"),
-                F.min("first_rcvd_ts").alias("first_rcvd_ts"),
-            )
-            .select(_KEY, "winner.*", "first_rcvd_ts", utc_week("first_rcvd_ts").alias("first_week"))
-        )
-        self.table.commit(base, add=self.table.stage(merged, regroup=False), drop=touched)
+        nearby = in_key_range(self.table.read(base.parts), batch, _KEY).select(_KEY, "first_week")
+        with cached(nearby.join(batch.select(_KEY).distinct(), _KEY, "left_semi")) as resent:
+            touched = parts_touched_by(self.table, base, resent)
+            affected, untouched = split_by_keys(self.table.read(touched), resent.select(_KEY))
+            parts = self.table.stage(untouched.unionByName(_merged(affected, batch)), regroup=False)
+        self.table.commit(base, add=parts, drop=touched)
+
+
+def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return (
+        batch.withColumn("first_rcvd_ts", F.col("rcvd_ts"))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(_KEY)
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.min("first_rcvd_ts").alias("first_rcvd_ts"))
+        .select(_KEY, "winner.*", "first_rcvd_ts", utc_week("first_rcvd_ts").alias("first_week"))
+    )

@@ -75,7 +75,7 @@ def purge_retired_households(table: ExtractTable, xref: DataFrame) -> list[str]:
     Only partitions that hold such rows are rewritten. Folders that the table no longer uses are
     removed from storage if this run wrote them. The library never removes what an earlier run
     wrote: the paths of those folders are returned, and the erasure is complete once the owner of
-    the storage has removed them.
+    the storage has removed them. They include what stopped loads left, so run no load meanwhile.
     """
     base = table.snapshot()
     current = xref.where(is_current_xref()).select("bgid").distinct()

@@ -1,17 +1,22 @@
 """Why events do not reach the extract. The loads use inner joins, which drop rows silently.
 
-Events are counted by the keys that still matter before each join, so the joins work on far fewer
-rows than the event tables have, and an event that has already failed stops taking part.
+Every check that an event passes sets one bit, and its reason is the first bit left unset. So the
+lookups can run in the cheapest order: the subscriber's come first, and the events are then counted
+by their remaining keys, which leaves far fewer rows for the other joins.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.algorithms.spreading import join_summary
+from airtally.functions.labels import first_label
 from airtally.functions.members import is_known
 from airtally.operators import dimensions
 from airtally.operators.campaigns import campaign_customers
@@ -45,7 +50,7 @@ def linear_drop_reasons(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
 
 def ott_drop_reasons(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     """Beacons per event date and the first reason that keeps them out, or ``kept``."""
-    ties = campaign_customers(warehouse)
+    ties = warehouse.derived(campaign_customers)
     return _count_by_first_failure(
         warehouse.beacons,
         "evnt_utc_dt",
@@ -69,38 +74,38 @@ def ott_drop_reasons(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
 def _count_by_first_failure(
     events: DataFrame, day: str, filters: Mapping[str, Column], lookups: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Count ``events`` by day and by the first filter they fail or lookup that lacks their key.
-
-    A lookup's columns are its key. Reasons are numbered and an event keeps the lowest number, so
-    the lookups can run in the cheapest order: the subscriber's first, as that key varies most.
-    """
-    reasons = [*filters, *lookups, "kept"]
-
-    def after(reason: str, passes: Column, failure: Column) -> Column:
-        return F.when(passes, failure).otherwise(F.least(failure, F.lit(reasons.index(reason))))
-
-    def look_up(rows: DataFrame, chosen: list[str]) -> DataFrame:
-        for reason in chosen:
-            found = lookups[reason].distinct().withColumn("found", F.lit(True))
-            rows = join_summary(rows, found, lookups[reason].columns, "left")
-            rows = rows.withColumn("failure", after(reason, F.col("found"), F.col("failure"))).drop("found")
-        return rows
-
-    failure = F.lit(reasons.index("kept"))
-    for reason, passes in filters.items():
-        failure = after(reason, passes, failure)
-    checked = events.withColumn("failure", failure)
-    was_filtered = F.col("failure") < len(filters)
-
-    by_subscriber = [reason for reason, keys in lookups.items() if keys.columns == [_SUBSCRIBER]]
-    others = [reason for reason in lookups if reason not in by_subscriber]
-    other_keys = dict.fromkeys([day, *(key for reason in others for key in lookups[reason].columns)])
-    counted = look_up(checked.where(~was_filtered), by_subscriber).groupBy(*other_keys, "failure").count()
+    """Count ``events`` by day and by the first filter they fail or lookup that lacks their key."""
+    bits = {reason: 1 << place for place, reason in enumerate([*filters, *lookups])}
+    found = _bits_by_key(lookups, bits)
+    by_subscriber = found.pop((_SUBSCRIBER,))
+
+    filter_bits = sum(F.when(passes, bits[reason]).otherwise(0) for reason, passes in filters.items())
+    checked = events.withColumn("passed", filter_bits)
+    passes_filters = F.col("passed") == sum(bits[reason] for reason in filters)
+
+    other_keys = dict.fromkeys([day, *chain(*found)])
+    counted = _look_up(checked.where(passes_filters), by_subscriber).groupBy(*other_keys, "passed").count()
+    failures = {reason: F.col("passed").bitwiseAND(bit) == 0 for reason, bit in bits.items()}
     return (
-        look_up(counted, others)
-        .select(day, "failure", "count")
-        .union(checked.where(was_filtered).select(day, "failure", F.lit(1)))
-        .groupBy(day, "failure")
+        reduce(_look_up, found.values(), counted)
+        .select(day, "passed", "count")
+        .union(checked.where(~passes_filters).select(day, "passed", F.lit(1)))
+        .groupBy(day, first_label(failures, "kept").alias("reason"))
         .agg(F.sum("count").alias("row_cnt"))
-        .select(day, F.get(F.lit(reasons), "failure").alias("reason"), "row_cnt")
     )
+
+
+def _bits_by_key(lookups: Mapping[str, DataFrame], bits: Mapping[str, int]) -> dict[tuple[str, ...], DataFrame]:
+    """Merge the lookups that have the same key columns; ``found`` tells which of them hold a key."""
+    marked = defaultdict(list)
+    for reason, keys in lookups.items():
+        marked[tuple(keys.columns)].append(keys.withColumn("found", F.lit(bits[reason])))
+    return {
+        key: reduce(DataFrame.union, frames).groupBy(*key).agg(F.bit_or("found").alias("found"))
+        for key, frames in marked.items()
+    }
+
+
+def _look_up(rows: DataFrame, found: DataFrame) -> DataFrame:
+    joined = join_summary(rows, found, found.drop("found").columns, "left")
+    return joined.withColumn("passed", F.col("passed") + F.zeroifnull("found")).drop("found")

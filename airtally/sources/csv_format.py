@@ -23,7 +23,10 @@ def write_options() -> dict[str, str]:
 
 
 def read_options() -> dict[str, str]:
-    """Options with which Spark's CSV reader returns exactly what was written."""
+    """Options with which Spark's CSV reader returns what was written.
+
+    The one exception is U+FEFF as the very first character of a file, which the reader skips.
+    """
     return {
         **_DIALECT,
         "multiLine": "true",

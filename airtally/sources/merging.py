@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.star_join import fits_broadcast
 from airtally.sources.table import Part, Snapshot, Table
 from airtally.sources.workspace import cached
 
@@ -24,6 +25,15 @@ def parts_touched_by(table: Table, base: Snapshot, rows: DataFrame) -> list[Part
     return base.where(lambda part: tuple(part.values.values()) in touched)
 
 
+def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows within the batch's range of ``key``.
+
+    Where keys rise with time, the scan skips the older files by their statistics.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))
+
+
 def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among ``others``; nulls count as equal."""
     other_keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
@@ -31,6 +41,11 @@ def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(other_keys, same_key, "left_anti")
 
 
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that have one of ``keys``, and the others, which a merge only has to copy."""
+    return stored.join(keys, keys.columns, "left_semi"), stored.join(keys, keys.columns, "left_anti")
+
+
 def append_new(table: Table, rows: DataFrame, compact_at: int = 64) -> None:
     """Add those of the distinct ``rows`` that the table lacks. Doing it twice adds nothing.
 
@@ -40,13 +55,21 @@ def append_new(table: Table, rows: DataFrame, compact_at: int = 64) -> None:
     with cached(rows):
         touched = parts_touched_by(table, base, rows)
         stored = table.read(touched)
-        new = without(rows, stored, list(table.layout))
+        new = without(rows, _possible_repeats(stored, rows), list(table.layout))
         if len(touched) < compact_at:
             table.commit(base, add=table.stage(new))
         else:
             table.commit(base, add=table.stage(new.unionByName(stored)), drop=touched)
 
 
+def _possible_repeats(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Where the batch is small, its hashes weed out the stored rows before they are shuffled."""
+    hashes = rows.select(F.xxhash64(*stored.columns).alias("batch_hash"))
+    if fits_broadcast(stored) or not fits_broadcast(hashes):
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*stored.columns) == F.col("batch_hash"), "left_semi")
+
+
 def merge(
     table: Table,
     updates: DataFrame,

@@ -69,12 +69,13 @@ class TuningAiringJoin(StreamJob):
 
         tuned_at, aired_at = F.col("tuning_rcvd_ts"), F.col("airing_rcvd_ts")
         # Spark works out how long to keep state from the interval condition. It follows daylight
-        # saving, hence the spare hour and the exact condition beside it.
+        # saving, hence the spare hour. The exact condition is an equality so that Spark leaves it be.
         keep = F.lit(self.wait + HOUR)
+        apart = F.abs(F.unix_micros(aired_at) - F.unix_micros(tuned_at))
         conditions = [
             *(tuned[name] == aired[name] for name in (*AIRING_KEY, "lane")),
             aired_at.between(tuned_at - keep, tuned_at + keep),
-            F.abs(F.unix_micros(aired_at) - F.unix_micros(tuned_at)) <= micros(self.wait),
+            F.least(apart, F.lit(micros(self.wait))) == apart,
         ]
         pairs = tuned.join(aired, conditions, "left").drop(aired["ad_evnt_key"]).select(*_PAIR)
         return pairs.writeStream.format("parquet").option("path", (self.folder / "pairs").path)

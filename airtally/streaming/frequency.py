@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.members import has_household
 from airtally.operators.subscribers import linear_households
 from airtally.sources.folders import Folder
-from airtally.sources.merging import merge
+from airtally.sources.merging import in_key_range, merge, split_by_keys
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import cached
@@ -53,9 +53,7 @@ class HouseholdFrequency(MergingJob):
     def _first_views(self, views: DataFrame, batch_id: int) -> DataFrame:
         snapshot = self.seen.snapshot()
         if snapshot.progress.get("batch_id") != batch_id:
-            # Where airing keys rise with time, this range lets the scan skip the older files.
-            lowest, highest = views.agg(F.min("ad_evnt_key"), F.max("ad_evnt_key")).first()
-            known = self.seen.read(snapshot.parts).where(F.col("ad_evnt_key").between(lowest, highest))
+            known = in_key_range(self.seen.read(snapshot.parts), views, "ad_evnt_key")
             firsts = views.join(known, list(_VIEW), "left_anti").withColumn("batch_id", F.lit(batch_id))
             parts = self.seen.stage(firsts, regroup=False)
             snapshot = self.seen.commit(snapshot, add=parts, progress={"batch_id": batch_id})
@@ -63,8 +61,8 @@ class HouseholdFrequency(MergingJob):
 
 
 def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    unchanged = stored.join(changes, list(_HOUSEHOLD), "left_anti")
-    return unchanged.unionByName(_totalled(stored.join(changes, list(_HOUSEHOLD), "left_semi"), changes))
+    affected, untouched = split_by_keys(stored, changes.select(*_HOUSEHOLD))
+    return untouched.unionByName(_totalled(affected, changes))
 
 
 def _totalled(rows: DataFrame, more_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -52,6 +53,18 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows(result, *columns))
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change settings that the session otherwise leaves unset."""
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(name)
+
+
 def tuning(**changes) -> dict:
     keys = dict(ad_evnt_key=70, sbsc_guid_key=9, cust_key=1, ord_nbr=20, regn_nm="NORTH", stn_key=4)
     spot = dict(spot_key=30, dma_cd_key=5, spot_lgth=30, ad_evnt_start_dt=EVENT_DAY, ad_evnt_start_ts=NOON)

@@ -63,6 +63,16 @@ def test_any_text_survives_delivery_for_spark_and_for_another_parser(extract, fo
     assert Counter((record[0], record[3], record[4]) for record in parsed) == expected
 
 
+def test_a_byte_order_mark_at_the_start_of_a_file_is_delivered(extract, folder):
+    assert delivered_text(unload.unload(extract([exposure(campaign="\ufeffC1")]), folder)).startswith("\ufeffC1,")
+
+
+@pytest.mark.xfail(strict=True, reason="Spark's CSV parser always skips U+FEFF as the first character of a file")
+def test_a_byte_order_mark_at_the_start_of_a_file_is_read_back(extract, folder):
+    delivery = unload.unload(extract([exposure(campaign="\ufeffC1")]), folder)
+    assert values(read_delivery(delivery), "campaign") == ["\ufeffC1"]
+
+
 def test_no_file_exceeds_the_size_limit(extract, folder):
     draw = random.Random(9)
     load = extract([exposure(spot_name=draw.randbytes(100).hex()) for _ in range(200)]).coalesce(1)

@@ -1,14 +1,12 @@
 """Properties of the plans that decide whether the jobs hold up on a cluster."""
 
-from contextlib import contextmanager
-
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airtally.algorithms.containment import join_containing
 from airtally.algorithms.spreading import join_summary
-from airtally.algorithms.star_join import join_lookups
+from airtally.algorithms.star_join import fits_broadcast, join_lookups
 from airtally.defaults import WEEKLY_RUN
 from airtally.operators.extract import Load
 from airtally.operators.history import delivery_rows, one_load
@@ -17,7 +15,7 @@ from airtally.plans.unload import unload
 from airtally.quality import queries as quality
 from airtally.sources.delivery_files import read_delivery
 from airtally.sources.warehouse import Warehouse
-from tests.builders import bag
+from tests.builders import bag, settings
 
 # Thresholds scaled down, so that the sample behaves like tables too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -28,17 +26,6 @@ LIKE_A_CLUSTER = {
 }
 
 
-@contextmanager
-def settings(spark, changes):
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in changes:
-            spark.conf.unset(name)
-
-
 def final_plan(result):
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -91,6 +78,12 @@ def test_lookups_give_the_plain_join_whichever_of_them_are_small(spark, threshol
         assert bag(join_lookups(facts, *lookups), *plain.columns) == bag(plain)
 
 
+def test_a_lookup_of_unknown_size_is_not_broadcast(spark):
+    large = spark.range(10**15)
+    assert fits_broadcast(spark.range(10))
+    assert not fits_broadcast(large.join(large, "id"))
+
+
 def test_tasks_that_die_halfway_and_are_retried_leave_no_trace(spark, small_dir, folder):
     def die_once(batches):
         yield from batches

@@ -11,7 +11,7 @@ from airtally.sources.folders import Draft, Folder
 from airtally.sources.schemas import AD_ORDERS, ddl
 from airtally.sources.table import CommitConflict, Table
 from airtally.sources.warehouse import Warehouse
-from tests.builders import frame, rows
+from tests.builders import frame, rows, settings
 
 LAYOUT = {"day": "date", "key": "bigint", "note": "string"}
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -120,6 +120,13 @@ def test_append_new_treats_nulls_as_equal(table, records):
     assert rows(table.read()) == [(None, None, ""), (None, 0, ""), (MONDAY, 1, None), (MONDAY, 1, "")]
 
 
+def test_a_small_batch_is_checked_against_a_table_too_large_to_broadcast(spark, table, records):
+    merging.append_new(table, records(*((MONDAY, key, None) for key in range(20_000))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merging.append_new(table, records((MONDAY, 7, None), (MONDAY, 7, ""), (MONDAY, -1, None)))
+    assert table.read().count() == 20_002
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(table, records):
     merging.upsert(table, records((MONDAY, 1, "a"), (TUESDAY, 2, "b"), (TUESDAY, 3, "c")), ["day", "key"])
     monday = table.snapshot().where(lambda part: part["day"] == MONDAY)
