@@ -29,3 +29,18 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Spark sizes tasks by the bytes they read, so it would hand such an input to too few of them.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def except_all(rows: DataFrame, others: DataFrame, copies_per_chunk: int = 10_000) -> DataFrame:
+    """Like ``DataFrame.exceptAll``, which would write out all copies of one row in a single task."""
+    columns = rows.columns
+    signed = rows.withColumn("_sign", F.lit(1)).union(others.select(*columns, F.lit(-1)))
+    chunks = (
+        signed.groupBy(*columns)
+        .agg(F.sum("_sign").alias("_copies"))
+        .where(F.col("_copies") > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_chunk))))
+    )
+    last = F.least(F.col("_first") + copies_per_chunk - 1, "_copies")
+    copies = spread(chunks, *columns, "_first").withColumn("_copy", F.explode(F.sequence("_first", last)))
+    return copies.select(*columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ NAME_TOKEN = r"[^ _-]+&"
 # Trying a token only where a piece begins finds the same text, in time linear in its length.
 _AT_PIECE_START = r"(?<![^ _-])"
 
+# The two letters outside ASCII whose upper case is an ASCII letter: dotless i and long s.
+_OTHER_LOWER_CASES = {"I": "ı", "S": "ſ"}
+
 
 def last_piece(text: str) -> Column:
     """The last piece between spaces, underscores and hyphens: ``(Acme_123)`` gives ``123``."""
@@ -30,6 +35,12 @@ def _token(text: str, marks: str, token: str) -> Column:
     return F.regexp_substr(F.regexp_replace(text, marks, ""), F.lit(_AT_PIECE_START + token))
 
 
+def contains_in_upper_case(text: str, tag: str) -> Column:
+    """Whether the text holds an upper-case ASCII ``tag`` in any case, without copying the text."""
+    spellings = (letter + letter.lower() + _OTHER_LOWER_CASES.get(letter, "") for letter in tag)
+    return F.col(text).rlike("".join(f"[{re.escape(spelling)}]" for spelling in spellings))
+
+
 def plain_letters(text: str) -> Column:
     """The ASCII letters of a name, in lower case."""
     return F.lower(F.regexp_replace(text, "[^A-Za-z]+", ""))

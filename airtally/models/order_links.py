@@ -61,7 +61,8 @@ def propose_orders(warehouse: Warehouse, proposals: int = 3, odds_per_edit: floa
         .agg(F.min("distance").alias("distance"))
         .withColumn("weight", F.col("prior") * boost)
     )
-    return _best(_normalised(candidates, unmatched, contracts), "cmpgn_key", F.col("weight"), proposals).select(
+    scored = _normalised(candidates, unmatched, contracts)
+    return _best(scored, "cmpgn_key", F.col("weight"), proposals).select(
         "cmpgn_key", "proposal", "cust_key", "regn_nm", "ord_nbr", "ctrc_nbr", "distance", "probability"
     )
 

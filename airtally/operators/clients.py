@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import is_open
+from airtally.functions.text import contains_in_upper_case
 from airtally.sources.warehouse import Warehouse
 
 # The CRM's attribution tag and its two spellings of an open end date, the region names that the
@@ -32,7 +33,7 @@ def account_ties(warehouse: Warehouse) -> DataFrame:
 def attributed_accounts(warehouse: Warehouse) -> DataFrame:
     """The open CRM accounts with a live tagged opportunity, once per customer number and name."""
     tagged = warehouse.opportunities.where(
-        (F.col("src_del_flg") == 0) & F.upper("opp_desc").contains(ATTRIBUTION_TAG)
+        (F.col("src_del_flg") == 0) & contains_in_upper_case("opp_desc", ATTRIBUTION_TAG)
     )
     in_use = F.col("eff_end_dt").isin(*CRM_OPEN_END_DATES) & (F.col("use_flg") == 1)
     names = warehouse.accounts.where(in_use).select("acct_id", "acct_nm").distinct()

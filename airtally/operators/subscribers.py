@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import is_current_xref, is_known, is_open, text_or_unknown
 from airtally.operators import dimensions
 from airtally.operators.products import LINEAR, STREAMING_TV
@@ -33,9 +34,9 @@ def subscriber_households(warehouse: Warehouse) -> DataFrame:
 
 def subscriber_places(warehouse: Warehouse) -> DataFrame:
     """Every combination of market and UTC offset that a subscriber's current ZIP lies in."""
+    addresses = warehouse.addresses.where(is_open() & F.col("sbsc_guid_key").isNotNull())
     return (
-        warehouse.addresses.where(is_open() & F.col("sbsc_guid_key").isNotNull())
-        .join(dimensions.zip_places(warehouse), "zip_key")
+        join_summary(addresses, dimensions.zip_places(warehouse), ["zip_key"])
         .select("sbsc_guid_key", "geography", "utc_offset")
         .distinct()
     )

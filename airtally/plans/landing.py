@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import except_all
 from airtally.functions.labels import first_label
 from airtally.functions.members import is_known
 from airtally.sources.folders import Folder
@@ -38,7 +39,7 @@ class TuningLanding:
         )
 
         resent = self.accepted.read(accepted).where(F.col("arrivals") > 1).select(*TUNING_EVENTS)
-        repeats = sound.join(resent, _CONTENT, "left_semi").exceptAll(resent)
+        repeats = except_all(sound.join(resent, _CONTENT, "left_semi"), resent)
         defective = checked.where(F.col("status").isNotNull())
         rejected = self.quarantine.stage(defective.unionByName(repeats.withColumn("status", F.lit("repeat"))))
 

@@ -54,6 +54,7 @@ class ExposureLedger:
         base = self.table.snapshot()
         touched = base.where(lambda part: part["view_week"] in weeks)
         arrivals = load.select(*EXPOSURE_KEY, "view_week", "ld_seq_nbr", F.col(_SHARE).alias("new_share"))
+        # A group has at most one ledger entry; this is null unless it also has rows of the load.
         in_load = F.max("ld_seq_nbr")
         merged = (
             self.table.read(touched)

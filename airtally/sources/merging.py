@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.algorithms.spreading import except_all
 from airtally.algorithms.star_join import fits_broadcast
 from airtally.sources.table import Part, Snapshot, Table
 from airtally.sources.workspace import cached
@@ -91,4 +92,4 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
 def keep_rows(table: Table, rows: DataFrame) -> None:
     """Make sure the table holds each of ``rows`` as often as they do. Doing it twice adds nothing."""
-    merge(table, rows, lambda stored, new: stored.union(new.select(*table.layout).exceptAll(stored)))
+    merge(table, rows, lambda stored, new: stored.unionByName(except_all(new, stored)))

@@ -71,6 +71,12 @@ def test_tokens_equal_a_piece_by_piece_search(spark):
     assert evaluate(spark, "string", texts, text.ampersand_piece("x")) == list(map(ampersand_piece, texts))
 
 
+def test_a_tag_is_found_exactly_where_upper_casing_would_find_it(spark):
+    texts = ["a #site b", "#SiTe", "\n#ſıte", "#sİte", "# site", "site", "#ßite", ""]
+    found = evaluate(spark, "string", texts, text.contains_in_upper_case("x", "#SITE"))
+    assert found == ["#SITE" in typed.upper() for typed in texts]
+
+
 def test_only_plain_digits_become_a_number(spark):
     good, bad = ["007", "9" * 38], ["9" * 39, "12a", " 12", "-1", "1.0", "1e3", "12\n", "١٢", "", None]
     numbers = evaluate(spark, "string", good + bad, text.digits_as_number("x"))

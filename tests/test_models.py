@@ -150,6 +150,22 @@ def test_order_proposals_recover_withheld_and_mistyped_contract_numbers(spark):
     assert list(totals.values()) == pytest.approx([1] * 120)
 
 
+def test_order_proposals_find_the_true_contract_of_sample_campaigns_given_a_typo(spark, sample_dir):
+    sample = Warehouse.from_folder(spark, sample_dir)
+    held_out = F.col("cmpgn_key") % 3 == 0
+    # The typo is made up for the test: the third digit of the number is left out.
+    typos = {
+        text: F.when(held_out, F.regexp_replace(text, "([0-9]{2})[0-9]([0-9]{4,})", "$1$2")).otherwise(F.col(text))
+        for text in ("cmpgn_nbr", "cmpgn_nm")
+    }
+    sample.campaigns = sample.campaigns.withColumns(typos)
+    proposed = order_links.propose_orders(sample, proposals=1)
+
+    truth = fetch("-- uses: repaired_ties\nSELECT * FROM repaired_ties WHERE cmpgn_key % 3 = 0", sample_dir)
+    right = set(rows(proposed, "cmpgn_key", "cust_key", "ctrc_nbr")) & set(truth)
+    assert len(right) / len({campaign for campaign, _, _ in truth}) > 0.9
+
+
 def test_lookalikes_equal_scoring_every_household(spark):
     draw, top = random.Random(15), 12
     traits = {f"H{n}": (draw.choice("123"), draw.choice("aaabc"), draw.choice([0, 6])) for n in range(400)}

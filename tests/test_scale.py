@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airtally.algorithms.containment import join_containing
-from airtally.algorithms.spreading import join_summary
+from airtally.algorithms.spreading import except_all, join_summary
 from airtally.algorithms.star_join import fits_broadcast, join_lookups
 from airtally.defaults import WEEKLY_RUN
 from airtally.operators.extract import Load
@@ -15,7 +15,7 @@ from airtally.plans.unload import unload
 from airtally.quality import queries as quality
 from airtally.sources.delivery_files import read_delivery
 from airtally.sources.warehouse import Warehouse
-from tests.builders import bag, settings
+from tests.builders import bag, frame, settings
 
 # Thresholds scaled down, so that the sample behaves like tables too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -78,6 +78,13 @@ def test_lookups_give_the_plain_join_whichever_of_them_are_small(spark, threshol
         assert bag(join_lookups(facts, *lookups), *plain.columns) == bag(plain)
 
 
+def test_the_copies_of_one_row_are_subtracted_exactly_and_made_in_several_tasks(spark):
+    rows = frame(spark, "x int", [(None,)] * 1001 + [(1,)] * 2 + [(2,)])
+    left = except_all(rows, frame(spark, "x int", [(None,), (1,), (2,), (2,), (3,)]), copies_per_chunk=30)
+    assert bag(left) == {(None,): 1000, (1,): 1}
+    assert max(bag(left.select(F.spark_partition_id())).values()) < 400
+
+
 def test_a_lookup_of_unknown_size_is_not_broadcast(spark):
     large = spark.range(10**15)
     assert fits_broadcast(spark.range(10))
