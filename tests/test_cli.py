@@ -7,6 +7,7 @@ import pytest
 from airtally.cli import main
 from airtally.definitions import definition
 from airtally.plans.extract_table import ExtractTable
+from airtally.plans.unload import faulty_rows_table
 from airtally.sources.delivery_files import read_delivery
 from airtally.sources.folders import Folder
 from airtally.streaming.feeds import Feed
@@ -62,6 +63,17 @@ def test_maintenance_commands(run, folder):
     assert all(Path(left).is_dir() for left in run("purge --sources {sources} --extract {extract}", status=1))
 
 
+def test_backfill_into_an_empty_table_and_a_validated_unload(spark, run, folder):
+    run("init --extract {tmp}/fresh")
+    run("backfill --sources {sources} --extract {tmp}/fresh --runs 2=2024-01-24 1=2024-01-17")
+    fresh = ExtractTable(folder / "fresh")
+    assert set(values(fresh.read(), "ld_seq_nbr")) == {1, 2}
+
+    (delivery,) = run("unload --extract {tmp}/fresh --outbox {tmp}/outbox --quarantine {tmp}/faulty")
+    delivered, held_back = read_delivery(Folder(spark, delivery)), faulty_rows_table(folder / "faulty").read()
+    assert delivered.count() + held_back.count() == fresh.read_load(2).count()
+
+
 def test_a_mistyped_table_path_delivers_nothing(run, folder):
     with pytest.raises(SystemExit, match="no extract table"):
         run("unload --extract {tmp}/extrcat --outbox {tmp}/outbox")

@@ -156,6 +156,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    registered = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=registered.append)
+    shared = workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert registered == [shared.path]
+    assert Path(shared.path).parent == tmp_path
+
+
+def test_an_inner_cache_block_leaves_the_outer_cache_in_place(spark):
+    with workspace.cached(spark.range(5)) as numbers:
+        with workspace.cached(numbers):
+            numbers.count()
+        assert numbers.storageLevel.useMemory
+    assert not numbers.storageLevel.useMemory
+
+
 def test_catalog_tables_are_cast_to_their_declared_layout(spark):
     narrow = frame(spark, "extra int, ctrc_nbr int, cust_id int, regn_nm string, ord_nbr int", [(0, 5, 1, "N", 2)])
     narrow.createOrReplaceGlobalTempView("ad_orders")
