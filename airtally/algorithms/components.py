@@ -28,19 +28,27 @@ def with_linked_group(records: DataFrame, link_columns: Sequence[str]) -> DataFr
     with new_workspace(records.sparkSession) as workspace:
         # Writing the numbers down makes them final, whatever tasks are retried later.
         nodes = materialize(records.withColumn("node", F.monotonically_increasing_id()), workspace)
-        edges, edge_count = _stored(_edges(nodes, link_columns), workspace)
-        merges = []
-        while edge_count:
-            nearest = materialize(_first_neighbours(edges, seed=len(merges)), workspace)
-            # Going on to where that neighbour merges shortens a chain about twice as fast.
-            merges.append(_renamed(nearest, "b", nearest))
-            edges, edge_count = _stored(_contracted(edges, merges[-1]), workspace)
-
-        if merges:
-            # Later passes are smaller, so they are composed first and the records are joined once.
-            final = reduce(lambda later, merge: _renamed(merge, "b", later), reversed(merges))
-            nodes = _renamed(nodes, "node", final)
-        return materialize(nodes.withColumnRenamed("node", "group_id"))
+        merged = with_component(nodes, "node", _edges(nodes, link_columns), workspace)
+        return materialize(merged.withColumnRenamed("node", "group_id"))
+
+
+def with_component(rows: DataFrame, column: str, edges: DataFrame, workspace: Draft) -> DataFrame:
+    """Replace each node in ``column`` by one node of its component, given ``edges`` between ``a`` and ``b``.
+
+    The result reads from ``workspace``.
+    """
+    edges, edge_count = _stored(edges.select("a", "b"), workspace)
+    merges = []
+    while edge_count:
+        # Each order is used twice: the first pass makes a star's first node its centre, the second ends it.
+        nearest = materialize(_first_neighbours(edges, seed=len(merges) // 2), workspace)
+        # Going on to where that neighbour merges shortens a chain about twice as fast.
+        merges.append(_renamed(nearest, "b", nearest))
+        edges, edge_count = _stored(_contracted(edges, merges[-1]), workspace)
+    if not merges:
+        return rows
+    # Later passes are smaller, so they are composed first and the rows are joined once.
+    return _renamed(rows, column, reduce(lambda later, merge: _renamed(merge, "b", later), reversed(merges)))
 
 
 def _stored(edges: DataFrame, workspace: Draft) -> tuple[DataFrame, int]:

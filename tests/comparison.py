@@ -10,17 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.definitions import self_contained
-from airtally.sources.schemas import SOURCE_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB connection with each source table as a view."""
+    """An in-memory DuckDB connection with each table of the folder as a view."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SOURCE_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
