@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import recipe
+from airtally.llm.jaccard_join import near_duplicate_classes
+from airtally.llm.pii.detection import fit_span_classifier, with_personal_data
 from airtally.llm.recipe import read_table
+from airtally.llm.repeats.removal import remove_repeats
 from airtally.llm.token_files import read_documents, write_token_files
 from airtally.llm.tokens import Vocabulary
 from airtally.llm.top_k import quantized, top_inner_products
+from airtally.llm.toxicity.scoring import fit_toxicity_model, with_toxicity
 from airtally.sources.workspace import new_workspace
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first occurs."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: five-word shingles, linked at a Jaccard similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), width=5, percent=80)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product, in steps of 1/256."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -32,6 +53,35 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.packed(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, flagged from 0.7. The labels of a third of the ids are held out for judging it."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    flagged = (F.col("score") >= 0.7).cast("int")
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", flagged.alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and the list of all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+    return with_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measurements, and whether the filter keeps it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

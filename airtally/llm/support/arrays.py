@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -53,11 +54,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def lookup(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The place of each key in the sorted ``table``, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    places = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[places] == keys, places, -1)
+    """The place of each key in ``table``, or -1."""
+    return pc.index_in(pa.array(keys), pa.array(table)).fill_null(-1).to_numpy()
 
 
 def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -36,7 +36,7 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part["text"]) for part in portions([pa.record_batch({"text": texts})])])
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, result_type)
 
 
 def word_spans(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
