@@ -1,6 +1,6 @@
 """A sparse noisy-OR classifier over words and word beginnings.
 
-Each cue that a text contains makes it toxic with a probability of its own. Unlike an average over
+Each distinct word that has a cue makes its text toxic with that cue's probability. Unlike an average over
 words, this lets one insult count in full in a text of any length.
 """
 
@@ -20,7 +20,7 @@ from airtally.llm.support.texts import first_bytes, hash_spans, octets, portions
 
 _STEM_BYTES = range(3, 9)
 # What a cue must add to the log likelihood, and what each toxic example that has it counts besides.
-_CUE_PRICE = 9.0
+_CUE_PRICE = 7.0
 _SUPPORT_BONUS = 0.5
 _CLEAN_PSEUDO_COUNT = 0.25
 _REFINEMENTS = 60
@@ -103,32 +103,33 @@ def _toxic_chance(texts: np.ndarray, strengths: np.ndarray, leak: float, n_texts
     return 1 - (1 - leak) * np.exp(np.bincount(texts, np.log1p(-strengths), n_texts))
 
 
-def _features(restored: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts and keys of all words, then of their beginnings of each length, whose key is their bytes."""
+def _features(restored: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, hash and key of all words, then of their beginnings of each length, whose key is their bytes."""
     content, bounds = flat_values(restored)
     starts, ends, counts = word_spans(content != ord(" "), bounds)
-    texts, lengths, heads = owners_of(counts), ends - starts, octets(content)[starts]
-    yield texts, hash_spans(content, starts, ends) | np.uint64(0xFF << 56)
+    texts, words = owners_of(counts), hash_spans(content, starts, ends) | np.uint64(0xFF << 56)
+    yield texts, words, words
+    heads = octets(content)[starts]
     for stem in _STEM_BYTES:
-        long_enough = np.flatnonzero(lengths >= stem)
-        texts, lengths, heads = texts[long_enough], lengths[long_enough], heads[long_enough]
-        yield texts, first_bytes(heads, stem)
+        longer = np.flatnonzero(ends - starts > stem)
+        yield texts[longer], words[longer], first_bytes(heads[longer], stem)
 
 
 def _occurrences(restored: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place in ``keys`` of a feature that it has, by text."""
-    pairs = []
-    for texts, features in _features(restored):
+    """A text and a place in ``keys``, once for each distinct word of the text that has that feature."""
+    hits = []
+    for texts, words, features in _features(restored):
         places = lookup(keys, features)
-        pairs.append(texts[places >= 0] << 32 | places[places >= 0])
-    distinct = np.unique(np.concatenate(pairs))
-    return distinct >> 32, distinct & 0xFFFFFFFF
+        hit = np.flatnonzero(places >= 0)
+        hits.append(np.stack([texts[hit], places[hit], words[hit].view(np.int64)]))
+    texts, places, _ = np.unique(np.hstack(hits), axis=1)
+    return texts, places
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for texts, features in _features(batch["text"]):
+        for texts, _, features in _features(batch["text"]):
             numbered = pa.array(features.view(np.int64)).dictionary_encode()
             pairs = np.sort(texts << 32 | numbered.indices.to_numpy())
             pairs = pairs[run_starts(pairs)]

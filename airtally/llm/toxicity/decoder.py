@@ -26,7 +26,9 @@ LOOKALIKES = {
 # What the channel charges for each edit, as negative log probabilities.
 _LOOKALIKE_COST = 1.5
 _SPLIT_AT_LOOKALIKE_COST = 3.0
-_PADDING_COST = 1.0
+_PADDING_COST = 0.3
+_LOOKALIKE_AS_PADDING_COST = 6.0
+_SPLIT_OF_SPACED_WORD_COST = 2.0
 _DOUBLED_COST = 7.0
 _STRETCHED_COST = 0.2
 
@@ -34,7 +36,7 @@ _LONE_CHARACTER = r"^\pP*[\pL\pN@$!+€]\pP*$"
 _SPACED_FROM = 3
 # A longer token is decoded in lattices of this many characters, and their results are joined.
 _LATTICE_CHARACTERS = 48
-_LATTICES_AT_ONCE = 8192
+_LATTICES_AT_ONCE = 4096
 _NOTHING = 0
 
 
@@ -78,8 +80,7 @@ def _decode(tokens: pa.Array, model: CharacterModel) -> pa.Array:
     for first in range(0, len(open_to_doubt), _LATTICES_AT_ONCE):
         chosen = open_to_doubt[first : first + _LATTICES_AT_ONCE]
         at, places = ragged_range(bounds_of(lengths)[chosen], lengths[chosen]), ragged_range(0, lengths[chosen])
-        before_letter = np.append(letters[at][1:] & (places[1:] > 0), False)
-        symbols, costs = _arcs(characters[at], letters[at], repeats[at], before_letter)
+        symbols, costs = _arcs(characters[at], letters[at], repeats[at], places)
         starts = np.flatnonzero(places % _LATTICE_CHARACTERS == 0)
         restored[at] = viterbi(symbols, costs, np.append(starts, len(at)), model)
 
@@ -88,18 +89,21 @@ def _decode(tokens: pa.Array, model: CharacterModel) -> pa.Array:
 
 
 def _arcs(
-    characters: np.ndarray, letters: np.ndarray, repeats: np.ndarray, before_letter: np.ndarray
+    characters: np.ndarray, letters: np.ndarray, repeats: np.ndarray, places: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """What each character may stand for, and at what cost. An arc that does not exist costs infinity."""
     symbols, costs = np.full((len(characters), 4), _NOTHING, np.uint64), np.full((len(characters), 4), np.inf)
-    symbols[:, 0], costs[:, 0] = np.where(letters, characters, BOUNDARY), 0
+    symbols[:, 0] = np.where(letters, characters, BOUNDARY)
+    before_letter = np.roll(letters & (places > 0), -1)
+    amid_spacing = ~letters & (places > 2) & (characters == np.roll(characters, 2)) & (repeats == 0)
+    costs[:, 0] = _SPLIT_OF_SPACED_WORD_COST * amid_spacing
+    costs[:, 3] = np.select([~letters, repeats == 2], [_PADDING_COST, _DOUBLED_COST], np.inf)
     for written, meant in LOOKALIKES.items():
         found = np.flatnonzero(characters == ord(written))
-        costs[found, 0] = _SPLIT_AT_LOOKALIKE_COST * before_letter[found]
+        costs[found, 0], costs[found, 3] = _SPLIT_AT_LOOKALIKE_COST * before_letter[found], _LOOKALIKE_AS_PADDING_COST
         for arc, letter in enumerate(meant, 1):
             symbols[found, arc], costs[found, arc] = ord(letter), _LOOKALIKE_COST
-    omissions = [_STRETCHED_COST, _PADDING_COST, _DOUBLED_COST]
-    costs[:, 3] = np.select([repeats > 2, ~letters, repeats == 2], omissions, np.inf)
+    costs[repeats > 2, 3] = _STRETCHED_COST
     return symbols, costs
 
 

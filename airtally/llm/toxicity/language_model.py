@@ -1,4 +1,4 @@
-"""A character 4-gram model of lower-case words, with hashed counts and interpolated smoothing."""
+"""A character 5-gram model of lower-case words, with hashed counts and interpolated smoothing."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ from airtally.llm.support.arrays import bounds_of, combine, flat_values, owners_
 from airtally.llm.support.counting import corpus_counts
 
 BOUNDARY = ord(" ")
-# A state is the last three characters of the current word, 21 bits each, the latest lowest.
-_BITS = 21
-_HISTORIES = [np.uint64((1 << _BITS * characters) - 1) for characters in range(4)]
-WORD_START = np.uint64(BOUNDARY << 2 * _BITS | BOUNDARY << _BITS | BOUNDARY)
+# A state is the last four characters of the current word, 16 bits of each, the latest lowest.
+_BITS = 16
+_HISTORIES = [np.uint64((1 << _BITS * characters) - 1) for characters in range(5)]
+WORD_START = np.uint64(sum(BOUNDARY << _BITS * back for back in range(4)))
 _UNSEEN_CHARACTER = 1e-3
 _PRIOR_STRENGTH = 5.0
 
@@ -49,17 +49,18 @@ def count_ngrams(texts: pa.Array, slots: int) -> np.ndarray:
     letters, lengths = code_points(words)
     characters = np.insert(letters, bounds_of(lengths)[1:], BOUNDARY).astype(np.uint64)
     owners, places = owners_of(lengths + 1), ragged_range(0, lengths + 1)
-    before = [np.where(places >= back, np.roll(characters, back), np.uint64(BOUNDARY)) for back in (1, 2, 3)]
+    before = [np.where(places >= back, np.roll(characters, back), np.uint64(BOUNDARY)) for back in (1, 2, 3, 4)]
     weights = weights.to_numpy().astype(float)
     weights[owners[(characters == before[0]) & (characters == before[1])]] = 0
-    states = before[2] << 2 * _BITS | before[1] << _BITS | before[0]
+    states = sum((earlier & _HISTORIES[1]) << _BITS * back for back, earlier in enumerate(before))
     all_slots = (slot for history in _HISTORIES for slot in _slots(states & history, characters, slots))
-    return sum(np.bincount(slot, weights[owners], slots) for slot in all_slots)
+    weights = weights[owners]
+    return sum(np.bincount(slot, weights, slots) for slot in all_slots)
 
 
 def advance(states: np.ndarray, characters: np.ndarray) -> np.ndarray:
     """The states after one more character."""
-    return np.where(characters == BOUNDARY, WORD_START, (states << _BITS | characters) & _HISTORIES[-1])
+    return np.where(characters == BOUNDARY, WORD_START, states << _BITS | characters & _HISTORIES[1])
 
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
