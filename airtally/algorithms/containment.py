@@ -2,9 +2,10 @@
 
 Each pattern has an *anchor*, its longest stretch with no ``%`` and at most one ``_``, and the anchor
 has a *shape*: its length and the place of that ``_``. A group has few shapes however many patterns
-it has. Every text is cut into its windows of each shape in its group, and an equi-join of windows
-with anchors finds the matches. The work grows with texts plus patterns rather than with their
-product, and a large group spreads over the cluster because the anchor is part of the join key.
+it has. Every text is cut into its distinct windows of each shape in its group, and an equi-join of
+windows with anchors finds the matches. Windows travel without their text, so the work grows with the
+length of the texts plus the patterns, and a large group spreads over the cluster because the anchor is
+part of the join key.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ def join_containing(
 ) -> DataFrame:
     """The distinct pairs of rows with equal ``group`` where one of the texts contains the pattern.
 
+    The other columns of ``texts`` must identify its rows; the result has those and not the texts.
     With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for any one.
     Case matters, the empty pattern is in every text, and null matches nothing.
     """
     pattern = F.col(pattern_column)
+    identity = [name for name in texts.columns if name not in text_columns]
     anchored = (
         patterns.where(pattern.isNotNull())
         .withColumn("_anchor", _anchor(pattern) if wildcards else pattern)
@@ -43,14 +46,12 @@ def join_containing(
     shapes = anchored.groupBy(group, *_SHAPE).agg(
         F.min("_anchor").alias("_lowest"), F.max("_anchor").alias("_highest")
     )
-    windows = _windows(spread(texts.join(shapes, group), *texts.columns), text_columns)
-    like_pattern = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    return (
-        windows.join(anchored, [group, *_SHAPE, "_anchor"])
-        .where((F.col("_width") == F.length(pattern)) | F.like("_text", like_pattern))
-        .select(*dict.fromkeys([*texts.columns, *patterns.columns]))
-        .distinct()
-    )
+    shaped = spread(texts.join(shapes, group), *identity)
+    windows = shaped.select(*identity, *_SHAPE, F.explode(_windows(text_columns)).alias("_anchor"))
+    matches = windows.join(anchored, [group, *_SHAPE, "_anchor"])
+    if wildcards:
+        matches = _confirmed(matches, texts, identity, text_columns, pattern)
+    return matches.select(*dict.fromkeys([*identity, *patterns.columns])).distinct()
 
 
 def _anchor(pattern: Column) -> Column:
@@ -63,15 +64,24 @@ def _anchor(pattern: Column) -> Column:
     return F.when(has_wildcard, F.array_max(stretches)["stretch"]).otherwise(pattern)
 
 
-def _windows(shaped_texts: DataFrame, text_columns: Sequence[str]) -> DataFrame:
-    """One row per window, as ``_anchor``. Those outside the range of the shape's anchors cannot
-    match, and are dropped before they are shuffled."""
-    last_start = F.length("_text") - F.col("_width") + 1
-    window = F.substr("_text", "_start", "_width")
-    blanked = F.when(F.col("_blank") > 0, F.overlay(window, F.lit("_"), "_blank")).otherwise(window)
-    return (
-        shaped_texts.withColumn("_text", F.explode(F.array(*text_columns)))
-        .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumn("_anchor", blanked)
-        .where(F.col("_anchor").between(F.col("_lowest"), F.col("_highest")))
-    )
+def _windows(text_columns: Sequence[str]) -> Column:
+    """A row's distinct windows that lie within the range of its shape's anchors; others cannot match.
+
+    One pass of a regular expression finds them, where ``substr`` would count from the start each time.
+    """
+    ahead = F.when(F.col("_width") == 0, r"\A()").otherwise(F.format_string("(?s)(?=(.{%d})).", "_width"))
+    found = F.flatten(F.array_compact(F.array(*(F.regexp_extract_all(name, ahead) for name in text_columns))))
+    blanked = F.transform(found, lambda window: F.overlay(window, F.lit("_"), "_blank"))
+    shaped = F.when(F.col("_blank") > 0, blanked).otherwise(found)
+    return F.array_distinct(F.filter(shaped, lambda window: window.between(F.col("_lowest"), F.col("_highest"))))
+
+
+def _confirmed(
+    matches: DataFrame, texts: DataFrame, identity: Sequence[str], text_columns: Sequence[str], pattern: Column
+) -> DataFrame:
+    """Fetch the texts only where the anchor is less than its pattern, and try the whole pattern on them."""
+    in_doubt = F.col("_anchor") != F.btrim(pattern, F.lit("%"))
+    like_pattern = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    whole = texts.select(F.struct(*identity).alias("_identity"), F.array(*text_columns).alias("_texts"))
+    fetched = matches.join(whole, (F.struct(*identity) == F.col("_identity")) & in_doubt, "left")
+    return fetched.where(~in_doubt | F.exists("_texts", lambda text: F.like(text, like_pattern)))

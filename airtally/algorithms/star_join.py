@@ -16,6 +16,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def narrowed(rows: DataFrame, lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, the rows that have none of ``keys`` and so cannot match ``lookup``.
+
+    This is done where the keys can be broadcast and the lookup itself cannot.
+    """
+    if fits_broadcast(lookup) or not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """The inner join of ``rows`` with each lookup on its key.
 

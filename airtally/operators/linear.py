@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.algorithms.star_join import join_lookups
+from airtally.algorithms.star_join import join_lookups, narrowed
 from airtally.config import ALL_DATES, STANDARD_OPTIONS, DateRange, LoadOptions
 from airtally.functions.members import is_known, number_or_unknown
 from airtally.functions.shares import as_share, tuned_millionths, tuned_seconds
@@ -23,6 +23,7 @@ from airtally.sources.workspace import side_by_side
 class LinearLookups(NamedTuple):
     """Everything that a tuning event must match to become an exposure."""
 
+    client_keys: DataFrame
     client_spots: DataFrame
     contracts: DataFrame
     airing_offsets: DataFrame
@@ -42,6 +43,7 @@ def linear_lookups(
         lambda: warehouse.derived(linear_households),
     )
     return LinearLookups(
+        client_keys=clients.select("cust_key"),
         client_spots=spots,
         contracts=dimensions.order_contracts(warehouse),
         airing_offsets=airings,
@@ -71,7 +73,7 @@ def linear_exposures(
 ) -> DataFrame:
     """The distinct exposures behind ``tuning_events``. An event that lacks any match gives none."""
     client_views = join_lookups(
-        tuning_events.where(is_known("sbsc_guid_key")),
+        narrowed(tuning_events.where(is_known("sbsc_guid_key")), lookups.client_spots, lookups.client_keys),
         (lookups.client_spots, SPOT_KEY),
         (lookups.contracts, ORDER_KEY),
         (lookups.airing_offsets, AIRING_KEY),

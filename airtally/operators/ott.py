@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.algorithms.star_join import join_lookups
+from airtally.algorithms.star_join import join_lookups, narrowed
 from airtally.config import STANDARD_OPTIONS, LoadOptions, MatchRule
 from airtally.functions.members import UNKNOWN_KEY, is_known, number_or_unknown
 from airtally.operators import dimensions
@@ -102,8 +102,11 @@ def ott_exposures(
     A streamed ad has no scheduled start; the partner expects second -1 of the epoch in its place.
     """
     spot_start = F.lit(None if options.null_streaming_spot_start else UNKNOWN_KEY)
+    campaigns = lookups.client_campaigns
     client_plays = join_lookups(
-        valid_impressions(beacons), (lookups.client_campaigns, ["cmpgn_key"]), (lookups.creatives, ["crtv_key"])
+        narrowed(valid_impressions(beacons), campaigns, campaigns.select("cmpgn_key")),
+        (campaigns, ["cmpgn_key"]),
+        (lookups.creatives, ["crtv_key"]),
     )
     return (
         client_plays.join(lookups.viewers, "sbsc_guid_key")

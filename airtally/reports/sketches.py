@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.algorithms.spreading import spread
+from airtally.algorithms.star_join import fits_broadcast
 from airtally.functions.members import is_known
 from airtally.functions.shares import as_share, share_millionths, tuned_seconds
 from airtally.functions.times import utc_date
 from airtally.operators.history import VIEW_TIME, attributable_rows, distinct_exposures
 from airtally.operators.ott import valid_impressions
+from airtally.sources.workspace import materialize
 
 # Sketch sizes as powers of two. Each gives a standard error below 1%.
 _REACH_SKETCH_BITS = 14
@@ -108,23 +110,22 @@ def heavy_subscribers(beacons: DataFrame, share: float = 0.0015) -> DataFrame:
 def station_overlap(tuning_events: DataFrame) -> DataFrame:
     """The estimated union and intersection of the audiences of every two stations.
 
-    The events are read once, into a sketch of fixed size per station. The table of pairs is filled
-    from the sketches, so its cost depends on the station line-up and not on the viewers.
+    The events are read once, into a stored sketch of fixed size per station. The result is all pairs
+    of those, so its cost depends on the station line-up and not on the viewers. The sketches are
+    broadcast if their stored size allows it; otherwise Spark pairs them partition by partition.
     """
-    stations = (
+    stations = materialize(
         tuning_events.where(F.col("stn_key").isNotNull() & is_known("sbsc_guid_key"))
         .groupBy("stn_key")
         .agg(F.hll_sketch_agg("sbsc_guid_key", _AUDIENCE_SKETCH_BITS).alias("sketch"))
         .withColumn("size", F.hll_sketch_estimate("sketch"))
-        .withColumn("place", F.row_number().over(Window.orderBy("stn_key")))
     )
-    lower = stations.toDF("stn_key_a", "sketch_a", "size_a", "place_a")
-    higher = spread(stations, "place").toDF("stn_key_b", "sketch_b", "size_b", "place_b")
+    lower = stations.toDF("stn_key_a", "sketch_a", "size_a")
+    higher = spread(stations, "stn_key").toDF("stn_key_b", "sketch_b", "size_b")
+    strategy = "broadcast" if fits_broadcast(lower) else "shuffle_replicate_nl"
     overlap = F.col("size_a") + F.col("size_b") - F.col("combined")
     return (
-        higher.where(F.col("place_b") > 1)
-        .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
-        .join(lower.hint("shuffle_hash"), "place_a")
+        higher.join(lower.hint(strategy), F.col("stn_key_a") < F.col("stn_key_b"))
         .withColumn("combined", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
         .withColumn("shared", F.greatest(F.least(overlap, "combined"), F.lit(0)))
         .select("stn_key_a", "stn_key_b", "combined", "shared")

@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on a cluster."""
 
+import re
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -10,9 +12,11 @@ from airtally.algorithms.star_join import fits_broadcast, join_lookups
 from airtally.defaults import WEEKLY_RUN
 from airtally.operators.extract import Load
 from airtally.operators.history import delivery_rows, one_load
+from airtally.operators.ott import ott_lookups
 from airtally.plans.extract_table import ExtractTable, import_history
 from airtally.plans.unload import unload
 from airtally.quality import queries as quality
+from airtally.reports.sketches import station_overlap
 from airtally.sources.delivery_files import read_delivery
 from airtally.sources.warehouse import Warehouse
 from tests.builders import bag, frame, settings
@@ -60,6 +64,38 @@ def test_events_are_pruned_and_give_the_same_exposures_without_broadcasts(spark,
         assert "rcvd_ts" not in scan
 
 
+@pytest.mark.parametrize(
+    ("exposures", "keys"),
+    [
+        (Load.linear_exposures, lambda load: load.clients.select("cust_key")),
+        (Load.streaming_exposures, lambda load: ott_lookups(load.warehouse, load.clients)[0].select("cmpgn_key")),
+    ],
+)
+def test_events_of_other_customers_are_dropped_before_any_shuffle(spark, sample_dir, exposures, keys):
+    load = Load.weekly(Warehouse.from_folder(spark, sample_dir), WEEKLY_RUN)
+    expected = bag(exposures(load))
+    just_the_keys = keys(load)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(just_the_keys)}):
+        narrowed = exposures(load)
+        lines = narrowed._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert bag(narrowed) == expected
+    scans = [number for number, line in enumerate(lines) if event_scans(line)]
+    assert scans
+    for number in scans:
+        above = next(line for line in reversed(lines[:number]) if "Exchange" in line or "Join" in line)
+        assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
+def test_station_sketches_pass_through_no_single_task(spark, small_dir):
+    events = Warehouse.from_folder(spark, small_dir).tuning_events
+    broadcast = station_overlap(events)
+    with settings(spark, LIKE_A_CLUSTER):
+        in_blocks = station_overlap(events)
+        assert not re.search("Broadcast|SinglePartition", final_plan(in_blocks))
+    assert "SinglePartition" not in final_plan(broadcast)
+    assert bag(in_blocks) == bag(broadcast)
+
+
 def test_drop_reasons_do_not_depend_on_the_join_strategy(spark, small_dir):
     with_broadcasts = bag(quality.linear_drop_reasons(spark, small_dir))
     with settings(spark, LIKE_A_CLUSTER):
@@ -109,3 +145,14 @@ def test_one_customer_with_ten_billion_possible_pairs_is_matched(spark):
     numbers = spark.range(100_000).selectExpr("'one' AS customer", "string(400000000 + 7 * id) AS number")
     texts = numbers.select("customer", F.concat(F.lit("IO-"), "number", F.lit(" spring")).alias("text"))
     assert join_containing(texts, numbers, "customer", ["text"], "number").count() == 100_000
+
+
+def test_long_texts_are_matched_without_travelling_with_their_windows(spark):
+    name = F.expr("concat(array_join(sequence(id, id + 5000), 'é'), ' #', id, '.')")
+    texts = spark.range(200).select(F.lit(1).alias("customer"), "id", name.alias("name"))
+    numbers = frame(spark, "customer int, number string", [(1, ""), (1, "%"), (1, "#7."), (1, "é5198%#"), (1, "#1_.")])
+    with settings(spark, LIKE_A_CLUSTER):
+        matches = join_containing(texts, numbers, "customer", ["name"], "number")
+        (carried,) = re.findall(r"Generate explode.*, \[(.*?)\], false", final_plan(matches))
+        assert bag(matches, "number") == {("",): 200, ("%",): 200, ("#7.",): 1, ("é5198%#",): 2, ("#1_.",): 10}
+    assert "name" not in carried
