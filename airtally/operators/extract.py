@@ -31,6 +31,8 @@ class Load:
     dates: DateRange | None
     stamp: RunStamp
     options: LoadOptions = STANDARD_OPTIONS
+    # The distinct customer numbers that were asked for; a weekly load has none.
+    requested: DataFrame | None = None
 
     @classmethod
     def weekly(
@@ -54,8 +56,8 @@ class Load:
         options: LoadOptions = STANDARD_OPTIONS,
     ) -> Load:
         """The clients whose ``cust_nbr`` is among ``entries``, over the given dates."""
-        clients = warehouse.derived(distinct_clients, requested_numbers(entries))
-        return cls(warehouse, clients, dates, stamp, options)
+        numbers = requested_numbers(entries)
+        return cls(warehouse, warehouse.derived(distinct_clients, numbers), dates, stamp, options, numbers)
 
     def linear_exposures(self) -> DataFrame:
         """The load's distinct linear exposures."""

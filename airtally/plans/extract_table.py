@@ -6,7 +6,9 @@ drop whole partitions, and an unload reads only the load that it delivers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +16,21 @@ from airtally.algorithms.spreading import join_summary
 from airtally.functions.members import has_household, is_current_xref
 from airtally.operators.history import expiring_dates
 from airtally.sources.folders import Folder
-from airtally.sources.merging import parts_touched_by
 from airtally.sources.schemas import EXTRACT
-from airtally.sources.table import Snapshot, Table
-from airtally.sources.workspace import cached
+from airtally.sources.table import Part, Snapshot, Table
+
+
+class UnknownLoad(LookupError):
+    """A load was asked for by a sequence that the extract table does not hold."""
+
+
+class Leftovers(NamedTuple):
+    """The folders outside the table that still hold rows of retired households."""
+
+    # Replaced by later versions of the table. Removing them completes the erasure.
+    superseded: list[str]
+    # Staged by a load that has stopped or is still running. If it goes on to publish, purge again.
+    unpublished: list[str]
 
 
 class ExtractTable(Table):
@@ -26,12 +39,17 @@ class ExtractTable(Table):
     def __init__(self, folder: Folder):
         super().__init__(folder, EXTRACT, partition_by=("process_dt", "ld_seq_nbr"))
 
+    def newest_sequence(self) -> int | None:
+        """The highest load sequence, found from partition names alone."""
+        return max({part["ld_seq_nbr"] for part in self.snapshot().parts} - {None}, default=None)
+
     def read_load(self, sequence: int | None = None) -> DataFrame:
-        """The rows of one load, by default the highest, found from partition names alone."""
-        numbered = self.snapshot().where(lambda part: part["ld_seq_nbr"] is not None)
-        if sequence is None:
-            sequence = max((part["ld_seq_nbr"] for part in numbered), default=None)
-        return self.read(part for part in numbered if part["ld_seq_nbr"] == sequence)
+        """The rows of the load with this sequence, which must exist, or else of the highest, if any."""
+        wanted = self.newest_sequence() if sequence is None else sequence
+        parts = self.snapshot().where(lambda part: wanted is not None and part["ld_seq_nbr"] == wanted)
+        if sequence is not None and not parts:
+            raise UnknownLoad(f"{self.folder} holds no load {sequence}")
+        return self.read(parts)
 
 
 def load_record_name(sequence: int) -> str:
@@ -69,22 +87,27 @@ def roll_back(table: ExtractTable, sequence: int) -> None:
         table.commit(base, drop=withdrawn, progress=progress)
 
 
-def purge_retired_households(table: ExtractTable, xref: DataFrame) -> list[str]:
+def purge_retired_households(table: ExtractTable, xref: DataFrame) -> Leftovers:
     """Delete the rows of household ids that ``xref`` no longer lists as current.
 
     Only partitions that hold such rows are rewritten. Folders that the table no longer uses are
-    removed from storage if this run wrote them. The library never removes what an earlier run
-    wrote: the paths of those folders are returned, and the erasure is complete once the owner of
-    the storage has removed them. They include what stopped loads left, so run no load meanwhile.
+    removed from storage if this run wrote them. The library never removes what an earlier run wrote:
+    of those folders, exactly the ones that hold such rows are returned for their owner to remove.
     """
-    base = table.snapshot()
     current = xref.where(is_current_xref()).select("bgid").distinct()
-    present = table.read(base.parts).where(has_household()).select("bgid", *table.partition_by)
-    with cached(present.distinct().join(current, "bgid", "left_anti")) as retired:
-        affected = parts_touched_by(table, base, retired)
-        if affected:
-            ids = retired.select("bgid").distinct()
-            kept = join_summary(table.read(affected), ids, ["bgid"], "left_anti")
-            table.commit(base, add=table.stage(kept, regroup=False), drop=affected)
+
+    def retired(rows: DataFrame) -> DataFrame:
+        return join_summary(rows.where(has_household()), current, ["bgid"], "left_anti")
+
+    def holding_retired(parts: Sequence[Part]) -> list[Part]:
+        other_columns = set(table.layout) - {"bgid", *table.partition_by}
+        return table.parts_with(parts, lambda rows: retired(rows.drop(*other_columns).distinct()))
+
+    base = table.snapshot()
+    if affected := holding_retired(base.parts):
+        rows = table.read(affected)
+        kept = join_summary(rows, retired(rows.select("bgid").distinct()), ["bgid"], "left_anti")
+        table.commit(base, add=table.stage(kept, regroup=False), drop=affected)
     table.discard(table.superseded_parts())
-    return [table.path_of(part) for part in (*table.superseded_parts(), *table.uncommitted_parts())]
+    outside = (table.superseded_parts(), table.uncommitted_parts())
+    return Leftovers(*([table.path_of(part) for part in holding_retired(parts)] for parts in outside))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airtally.config import STANDARD_OPTIONS, DateRange, LoadOptions, RunStamp
+from airtally.functions.digests import bag_digest
 from airtally.operators.clients import client_row_count
 from airtally.operators.extract import Load
 from airtally.plans.extract_table import ExtractTable, dates_to_expire, load_record_name
@@ -39,9 +40,8 @@ class LoadReport:
     expired_dates: tuple[date, ...] = ()
 
     def as_record(self) -> dict:
-        """The report in a form that JSON can hold."""
+        """The report's findings in a form that JSON can hold."""
         return {
-            **_identity(self.stamp, self.dates),
             "client_rows": self.client_rows,
             "linear_rows": self.linear_rows,
             "streaming_rows": self.streaming_rows,
@@ -57,6 +57,7 @@ class StagedLoad:
     base: Snapshot
     parts: list[Part]
     history_limit: int
+    identity: dict
     report: LoadReport
 
 
@@ -67,7 +68,8 @@ def run_weekly_load(
     options: LoadOptions = STANDARD_OPTIONS,
 ) -> LoadReport | None:
     """Load the last two whole weeks for the clients that are tagged in the CRM."""
-    return run_load(Load.weekly(warehouse, stamp, options), table)
+    with warehouse.for_one_job() as sources:
+        return run_load(Load.weekly(sources, stamp, options), table)
 
 
 def run_on_demand_load(
@@ -80,18 +82,20 @@ def run_on_demand_load(
 ) -> LoadReport | None:
     """Load the given dates for the customer numbers in ``client_file``."""
     entries = read_client_file(warehouse.spark, client_file)
-    return run_load(Load.on_demand(warehouse, entries, dates, stamp, options), table)
+    with warehouse.for_one_job() as sources:
+        return run_load(Load.on_demand(sources, entries, dates, stamp, options), table)
 
 
 def run_load(load: Load, table: ExtractTable) -> LoadReport | None:
     """Stage and publish ``load``; ``None`` if the table already holds this very run.
 
-    A restart repeats the stamp, so a run that stopped just after its commit is not applied twice.
-    A deliberate reload has a later load time and replaces the rows of its sequence.
+    A restart repeats the stamp, dates, options and requested numbers, so a run that stopped just after
+    its commit is not applied twice. A run that differs in any of them replaces the rows of its sequence.
     """
-    if _already_published(table.snapshot(), load.stamp, load.dates):
+    identity = _identity(load)
+    if _already_published(table.snapshot(), load.stamp, identity):
         return None
-    return publish_load(stage_load(load, table))
+    return publish_load(_stage(load, table, identity))
 
 
 def backfill_weekly_loads(
@@ -110,27 +114,14 @@ def backfill_weekly_loads(
 
     in_order = sorted(stamps, key=lambda stamp: (stamp.run_date, stamp.sequence))
     pending = [stamp for stamp in in_order if not is_finished(stamp)][:max_loads]
-    reports = [run_weekly_load(warehouse, table, stamp, options) for stamp in pending]
+    with warehouse.for_one_job() as sources:
+        reports = [run_weekly_load(sources, table, stamp, options) for stamp in pending]
     return [report for report in reports if report]
 
 
 def stage_load(load: Load, table: ExtractTable) -> StagedLoad:
-    """Compute the load's rows and write them next to the table's. Readers see no change."""
-    base = table.snapshot()
-
-    def stage(product_rows: Callable[[], DataFrame]) -> tuple[list[Part], int]:
-        size = Observation()
-        counted = product_rows().observe(size, F.count("*").alias("rows"))
-        return table.stage(counted, regroup=False), size.get["rows"]
-
-    (linear, linear_rows), (streaming, streaming_rows), client_rows = side_by_side(
-        load.warehouse.spark,
-        lambda: stage(load.linear_rows),
-        lambda: stage(load.streaming_rows),
-        lambda: client_row_count(load.clients).first().client_rows,
-    )
-    report = LoadReport(load.stamp, load.dates, client_rows, linear_rows, streaming_rows)
-    return StagedLoad(table, base, [*linear, *streaming], load.options.history_limit, report)
+    """Log what the load covers and would expire, then write its rows where no reader looks."""
+    return _stage(load, table, _identity(load))
 
 
 def publish_load(staged: StagedLoad) -> LoadReport | None:
@@ -140,7 +131,7 @@ def publish_load(staged: StagedLoad) -> LoadReport | None:
     that it left. The outcome is that of running the two one after the other.
     """
     base = staged.base
-    while not _already_published(base, staged.report.stamp, staged.report.dates):
+    while not _already_published(base, staged.report.stamp, staged.identity):
         try:
             return _publish_on(base, staged)
         except CommitConflict:
@@ -149,6 +140,32 @@ def publish_load(staged: StagedLoad) -> LoadReport | None:
     return None
 
 
+def _stage(load: Load, table: ExtractTable, identity: dict) -> StagedLoad:
+    base, history_limit = table.snapshot(), load.options.history_limit
+    client_rows = client_row_count(load.clients).first().client_rows
+    log.log(
+        logging.INFO if client_rows else logging.WARNING,
+        "starting load %d: %d client rows, event dates %s, expiring dates %s",
+        load.stamp.sequence,
+        client_rows,
+        identity["dates"],
+        [day.isoformat() for day in dates_to_expire(base, history_limit)],
+    )
+
+    def stage(product_rows: Callable[[], DataFrame]) -> tuple[list[Part], int]:
+        size = Observation()
+        counted = product_rows().observe(size, F.count("*").alias("rows"))
+        return table.stage(counted, regroup=False), size.get["rows"]
+
+    with load.warehouse.for_one_job() as sources:
+        job = replace(load, warehouse=sources)
+        (linear, linear_rows), (streaming, streaming_rows) = side_by_side(
+            sources.spark, lambda: stage(job.linear_rows), lambda: stage(job.streaming_rows)
+        )
+    report = LoadReport(load.stamp, load.dates, client_rows, linear_rows, streaming_rows)
+    return StagedLoad(table, base, [*linear, *streaming], history_limit, identity, report)
+
+
 def _publish_on(base: Snapshot, staged: StagedLoad) -> LoadReport:
     sequence = staged.report.stamp.sequence
     # Dates are ranked before anything is deleted, so a load that is replaced still holds a rank.
@@ -158,23 +175,26 @@ def _publish_on(base: Snapshot, staged: StagedLoad) -> LoadReport:
         base,
         add=staged.parts,
         drop=base.where(lambda part: part["ld_seq_nbr"] == sequence or part["process_dt"] in expired),
-        progress={**base.progress, load_record_name(sequence): report.as_record()},
+        progress={**base.progress, load_record_name(sequence): staged.identity | report.as_record()},
     )
     log.info("published load %d: %s", sequence, report.as_record())
     return report
 
 
-def _already_published(snapshot: Snapshot, stamp: RunStamp, dates: DateRange | None) -> bool:
+def _already_published(snapshot: Snapshot, stamp: RunStamp, identity: dict) -> bool:
     record = snapshot.progress.get(load_record_name(stamp.sequence), {})
-    is_same_run = all(record.get(name) == value for name, value in _identity(stamp, dates).items())
+    is_same_run = all(record.get(name) == value for name, value in identity.items())
     if is_same_run:
         log.warning("load %d of %s is already published", stamp.sequence, stamp.load_time)
     return is_same_run
 
 
-def _identity(stamp: RunStamp, dates: DateRange | None) -> dict:
+def _identity(load: Load) -> dict:
+    """All that the caller chose for a run. The order and repeats of a client list are no part of it."""
     return {
-        "run_date": stamp.run_date.isoformat(),
-        "load_time": stamp.load_time.isoformat(),
-        "dates": dates and [dates.start.isoformat(), dates.end.isoformat()],
+        "run_date": load.stamp.run_date.isoformat(),
+        "load_time": load.stamp.load_time.isoformat(),
+        "dates": load.dates and [load.dates.start.isoformat(), load.dates.end.isoformat()],
+        "options": asdict(load.options),
+        "requested": None if load.requested is None else load.requested.agg(bag_digest("cust_nbr")).first()[0],
     }

@@ -21,7 +21,9 @@ from airtally.plans.extract_table import ExtractTable
 from airtally.plans.landing import TuningLanding
 from airtally.plans.ledger import ExposureLedger
 from airtally.sources.client_file import export_requests, read_client_file
+from airtally.sources.csv_format import record_text
 from airtally.sources.delivery_files import read_delivery
+from airtally.sources.schemas import DELIVERY
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import new_workspace, side_by_side
 
@@ -44,29 +46,32 @@ def ondemand_exposure_load(
 ) -> DataFrame:
     """The extract table after an on-demand load, by default of the clients requested in the CRM."""
     warehouse, table = _rehearsal(spark, data_dir)
-    client_file = client_file or export_requests(warehouse)
-    load.run_on_demand_load(warehouse, table, client_file, dates, stamp)
+    with warehouse.for_one_job() as sources:
+        load.run_on_demand_load(sources, table, client_file or export_requests(sources), dates, stamp)
     return table.read()
 
 
 def weekly_load_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's files after a whole weekly run."""
     warehouse, table = _rehearsal(spark, data_dir)
-    weekly = Load.weekly(warehouse, defaults.WEEKLY_RUN)
-    return read_delivery(unload.load_and_deliver(weekly, table, new_workspace(spark)))
+    with warehouse.for_one_job() as sources:
+        weekly = Load.weekly(sources, defaults.WEEKLY_RUN)
+        return read_delivery(unload.load_and_deliver(weekly, table, new_workspace(spark)))
 
 
 def ondemand_load_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's files after a whole on-demand run."""
     warehouse, table = _rehearsal(spark, data_dir)
-    requested = _requested_load(warehouse, defaults.ON_DEMAND_DELIVERY_DATES)
-    return read_delivery(unload.load_and_deliver(requested, table, new_workspace(spark)))
+    with warehouse.for_one_job() as sources:
+        requested = _requested_load(sources, defaults.ON_DEMAND_DELIVERY_DATES)
+        return read_delivery(unload.load_and_deliver(requested, table, new_workspace(spark)))
 
 
 def weekly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract table after a weekly load that stopped before its commit and was started again."""
     warehouse, table = _rehearsal(spark, data_dir)
-    stopped = load.stage_load(Load.weekly(warehouse, defaults.WEEKLY_RUN), table)
+    with warehouse.for_one_job() as sources:
+        stopped = load.stage_load(Load.weekly(sources, defaults.WEEKLY_RUN), table)
     reopened = ExtractTable(table.folder)
     if reopened.snapshot() != stopped.base:
         raise RuntimeError("a load that did not finish has changed the extract table")
@@ -98,12 +103,13 @@ def concurrent_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     def stage(job: Load) -> load.StagedLoad:
         return load.stage_load(job, ExtractTable(table.folder))
 
-    for staged in side_by_side(
-        spark,
-        lambda: stage(Load.weekly(warehouse, defaults.WEEKLY_RUN)),
-        lambda: stage(_requested_load(warehouse, defaults.ON_DEMAND_DATES)),
-    ):
-        load.publish_load(staged)
+    with warehouse.for_one_job() as sources:
+        for staged in side_by_side(
+            spark,
+            lambda: stage(Load.weekly(sources, defaults.WEEKLY_RUN)),
+            lambda: stage(_requested_load(sources, defaults.ON_DEMAND_DATES)),
+        ):
+            load.publish_load(staged)
     return table.read()
 
 
@@ -138,6 +144,13 @@ def latest_load_unload(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivery(unload.unload(history, new_workspace(spark)))
 
 
+def enclosed_text_unload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the partner's files for the newest load, with every text field enclosed."""
+    history = Warehouse.from_folder(spark, data_dir).history
+    delivery = unload.unload(history, new_workspace(spark), enclose_text=True)
+    return read_delivery(delivery).select(record_text(DELIVERY, enclose_text=True).alias("record"))
+
+
 def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest load after a validated unload: delivered rows, and held-back rows with faults."""
     workspace = new_workspace(spark)

@@ -10,8 +10,8 @@ from airtally.functions.members import has_household, household_or_null
 from airtally.functions.shares import SHARE_TYPE, total_share
 from airtally.functions.times import utc_date
 from airtally.operators.extract import Load
-from airtally.operators.history import VIEW_TIME, delivery_rows, one_load
-from airtally.plans.extract_table import ExtractTable
+from airtally.operators.history import VIEW_TIME, delivery_rows, newest_sequences, one_load
+from airtally.plans.extract_table import ExtractTable, UnknownLoad
 from airtally.plans.load import run_load
 from airtally.sources.csv_format import read_options, write_options
 from airtally.sources.delivery_files import (
@@ -44,31 +44,39 @@ def unload(
     outbox: Folder,
     sequence: int | None = None,
     max_file_bytes: int = MAX_FILE_BYTES,
+    enclose_text: bool = False,
 ) -> Folder:
-    """Deliver one load, by default the newest, and return the delivery's folder."""
-    return _deliver(delivery_rows(one_load(extract, sequence)), outbox, max_file_bytes)
+    """Deliver one load, by default the newest, and return the delivery's folder.
+
+    A rerun adds no files and returns the same folder. A ``sequence`` without rows is refused.
+    """
+    sequence = _existing_sequence(extract, sequence)
+    return _deliver(delivery_rows(one_load(extract, sequence)), sequence, outbox, max_file_bytes, enclose_text)
 
 
-def load_and_deliver(load: Load, table: ExtractTable, outbox: Folder) -> Folder:
+def load_and_deliver(load: Load, table: ExtractTable, outbox: Folder, enclose_text: bool = False) -> Folder:
     """Run a load and, only if it succeeds, deliver the highest sequence that the table then has."""
     run_load(load, table)
-    return _deliver(delivery_rows(table.read_load()), outbox, MAX_FILE_BYTES)
+    newest = table.newest_sequence()
+    return _deliver(delivery_rows(table.read_load(newest)), newest, outbox, MAX_FILE_BYTES, enclose_text)
 
 
 def faulty_rows_table(folder: Folder) -> Table:
-    """The quarantine of ``unload_validated``: the rows held back from the delivery in force."""
+    """The quarantine of ``unload_validated``: the rows held back from its last delivery."""
     return Table(folder, {**DELIVERY, "faults": "string"})
 
 
 def unload_validated(
-    extract: DataFrame, outbox: Folder, quarantine: Table, sequence: int | None = None
+    extract: DataFrame, outbox: Folder, quarantine: Table, sequence: int | None = None, enclose_text: bool = False
 ) -> Folder:
     """Like ``unload``, but rows that the partner could not use go to ``quarantine`` instead."""
+    sequence = _existing_sequence(extract, sequence)
     checked = delivery_rows(one_load(extract, sequence).withColumn("faults", _faults()), "faults")
     base = quarantine.snapshot()
     faulty = quarantine.stage(checked.where(F.col("faults").isNotNull()))
+    delivery = _deliver(checked.where(F.col("faults").isNull()), sequence, outbox, MAX_FILE_BYTES, enclose_text)
     quarantine.commit(base, add=faulty, drop=base.parts)
-    return _deliver(checked.where(F.col("faults").isNull()), outbox, MAX_FILE_BYTES)
+    return delivery
 
 
 def redeliver_by_day(extract: DataFrame, sequence: int, outbox: Folder) -> Folder:
@@ -79,7 +87,7 @@ def redeliver_by_day(extract: DataFrame, sequence: int, outbox: Folder) -> Folde
     folders = {"for_product": F.col("product"), "view_dt": utc_date(VIEW_TIME)}
     rows = delivery_rows(one_load(extract, sequence).withColumns(folders), *folders)
     with Draft.inside(outbox) as draft:
-        write_data_files(rows.hint("rebalance", *folders), draft / DATA_FOLDER, list(folders))
+        digest = write_data_files(rows.hint("rebalance", *folders), draft / DATA_FOLDER, list(folders))
         write_header(draft)
         manifest = (
             read_data_files(draft / DATA_FOLDER, _DAY_FOLDERS)
@@ -93,7 +101,7 @@ def redeliver_by_day(extract: DataFrame, sequence: int, outbox: Folder) -> Folde
         # One line per folder makes a single small file.
         writer = manifest.repartition(1).sortWithinPartitions("product", "view_dt").write
         writer.options(**write_options()).csv((draft / MANIFEST_FOLDER).path, header=True)
-        return publish_delivery(draft, outbox)
+        return publish_delivery(draft, outbox, f"load {sequence} by day", digest)
 
 
 def read_manifest(delivery: Folder) -> DataFrame:
@@ -102,11 +110,19 @@ def read_manifest(delivery: Folder) -> DataFrame:
     return reader.csv((delivery / MANIFEST_FOLDER).path, header=True)
 
 
-def _deliver(rows: DataFrame, outbox: Folder, max_file_bytes: int) -> Folder:
+def _existing_sequence(extract: DataFrame, sequence: int | None) -> int | None:
+    if sequence is None:
+        return newest_sequences(extract, 1)[0]
+    if one_load(extract, sequence).isEmpty():
+        raise UnknownLoad(f"the extract table holds no load {sequence}")
+    return sequence
+
+
+def _deliver(rows: DataFrame, sequence: int | None, outbox: Folder, max_file_bytes: int, enclose_text: bool) -> Folder:
     with Draft.inside(outbox) as draft:
-        write_data_files(rows, draft / DATA_FOLDER, max_file_bytes=max_file_bytes)
+        digest = write_data_files(rows, draft / DATA_FOLDER, max_file_bytes=max_file_bytes, enclose_text=enclose_text)
         write_header(draft)
-        return publish_delivery(draft, outbox)
+        return publish_delivery(draft, outbox, f"load {sequence}", digest)
 
 
 def _faults() -> Column:

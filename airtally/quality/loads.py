@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.config import DateRange
 from airtally.functions.labels import first_label
 from airtally.functions.members import UNKNOWN_TEXT
 from airtally.functions.text import digits_as_number, fitted
 from airtally.functions.times import utc_date
 from airtally.operators.calendar import reporting_windows
-from airtally.operators.clients import client_row_count, weekly_clients
+from airtally.operators.clients import client_row_count, distinct_clients, requested_numbers, weekly_clients
 from airtally.operators.extract import TEXT_WIDTHS, Load
 from airtally.operators.history import EXPOSURE_KEY, VIEW_TIME, history_cutoff, newest_sequences
 from airtally.sources.warehouse import Warehouse
@@ -36,18 +37,25 @@ def audit_weekly_load(
     warehouse: Warehouse, extract: DataFrame, run_date: date, history_limit: int
 ) -> DataFrame:
     """What a weekly load would cover and expire, as rows of ``item`` and ``value``."""
+    windows = reporting_windows(warehouse.calendar).where(F.col("run_dt") == F.lit(run_date))
+    return _audit(weekly_clients(warehouse), extract, history_limit).union(_items(windows.drop("run_dt")).distinct())
 
-    def items(facts: DataFrame) -> DataFrame:
-        as_text = facts.select(*(F.col(name).cast("string") for name in facts.columns))
-        return as_text.unpivot([], facts.columns, "item", "value")
 
-    windows = reporting_windows(warehouse.calendar).where(F.col("run_dt") == F.lit(run_date))
-    expiring = history_cutoff(extract, history_limit).select(F.col("process_dt").alias("expiring_date"))
-    return (
-        items(client_row_count(weekly_clients(warehouse)))
-        .union(items(windows.drop("run_dt")).distinct())
-        .union(items(expiring))
+def audit_on_demand_load(
+    warehouse: Warehouse, extract: DataFrame, entries: DataFrame, dates: DateRange, sequence: int, history_limit: int
+) -> DataFrame:
+    """What an on-demand load would cover, and how many stored rows it would replace, expire and keep."""
+    expiring = history_cutoff(extract, history_limit)
+    replaced, expires = F.col("ld_seq_nbr").eqNullSafe(sequence), F.col("date_rank").isNotNull()
+    fates = {"replaced_rows": replaced, "expired_rows": ~replaced & expires, "kept_rows": ~replaced & ~expires}
+    facts = (
+        extract.groupBy("process_dt", "ld_seq_nbr")
+        .count()
+        .join(expiring, "process_dt", "left")
+        .agg(*(F.zeroifnull(F.sum(F.when(fits, F.col("count")))).alias(name) for name, fits in fates.items()))
+        .withColumns({"window_start": F.lit(dates.start), "window_end": F.lit(dates.end)})
     )
+    return _audit(distinct_clients(warehouse, requested_numbers(entries)), extract, history_limit).union(_items(facts))
 
 
 def conversion_losses(load: Load) -> DataFrame:
@@ -131,3 +139,13 @@ def _two_newest_loads(extract: DataFrame) -> DataFrame:
     new, old = newest_sequences(extract, 2)
     sequence = F.col("ld_seq_nbr")
     return extract.where(sequence.isin(new, old)).withColumn("is_new", sequence == F.lit(new))
+
+
+def _audit(clients: DataFrame, extract: DataFrame, history_limit: int) -> DataFrame:
+    expiring = history_cutoff(extract, history_limit).select(F.col("process_dt").alias("expiring_date"))
+    return _items(client_row_count(clients)).union(_items(expiring))
+
+
+def _items(facts: DataFrame) -> DataFrame:
+    as_text = facts.select(*(F.col(name).cast("string") for name in facts.columns))
+    return as_text.unpivot([], facts.columns, "item", "value")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import defaults
+from airtally.config import DateRange
 from airtally.operators.clients import tagged_numbers, weekly_clients
 from airtally.operators.extract import Load
 from airtally.operators.subscribers import subscriber_households
 from airtally.quality import arrivals, client_lists, dimensions, drop_reasons, identity, loads, matching
+from airtally.sources.client_file import export_requests, read_client_file
 from airtally.sources.warehouse import Warehouse
 
 
@@ -26,6 +28,20 @@ def load_audit(
     return loads.audit_weekly_load(warehouse, warehouse.history, run_date, history_limit)
 
 
+def ondemand_load_preflight(
+    spark: SparkSession,
+    data_dir: str,
+    client_file: str | None = None,
+    dates: DateRange = defaults.ON_DEMAND_DATES,
+    sequence: int = defaults.ON_DEMAND_RELOAD.sequence,
+    history_limit: int = defaults.HISTORY_LIMIT,
+) -> DataFrame:
+    """The client count and dates of an on-demand load, and the rows it would delete, before it runs."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    entries = read_client_file(spark, client_file or export_requests(warehouse))
+    return loads.audit_on_demand_load(warehouse, warehouse.history, entries, dates, sequence, history_limit)
+
+
 def client_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each tagged or requested customer number becomes a client, and if not, why."""
     warehouse = Warehouse.from_folder(spark, data_dir)

@@ -35,11 +35,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
+    _apply_defaults(spark)
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def _apply_defaults(spark: SparkSession) -> None:
     """Fill in the SQL settings that the session's owner has left unset."""
     defaults = dict(_SQL_DEFAULTS)
     if runs_on_one_machine(spark):

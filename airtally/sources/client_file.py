@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.sources.csv_format import read_options, write_options
+from airtally.sources.folders import Draft
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import new_workspace
 
@@ -22,6 +23,6 @@ def read_client_file(spark: SparkSession, path: str) -> DataFrame:
 
 def export_requests(warehouse: Warehouse) -> str:
     """Write the numbers requested in the CRM as list files in the shared folder; return the path."""
-    path = new_workspace(warehouse.spark).path
+    path = Draft.inside(warehouse.workspace or new_workspace(warehouse.spark), "clients-").path
     warehouse.requests.dropna().write.options(**write_options()).csv(path)
     return path

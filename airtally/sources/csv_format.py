@@ -8,7 +8,31 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airtally.sources.schemas import Layout
+
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Parsers take U+FEFF at the start of a file for a byte order mark, unless a quote comes first.
+_NEEDS_QUOTES = r'[",\n\r\x{FEFF}]'
+
+
+def record_text(layout: Layout, enclose_text: bool = False) -> Column:
+    """A row as one record. Text is enclosed where it has to be, or with ``enclose_text`` always.
+
+    Spark's CSV writer can do neither: it leaves U+FEFF bare, and it encloses nulls along with the rest.
+    """
+
+    def field(name: str, kind: str) -> str:
+        if kind != "string":
+            return f"CAST(`{name}` AS string)"
+        enclosed = f"""concat('"', replace(`{name}`, '"', '""'), '"')"""
+        needed = f"`{name}` = '' OR `{name}` RLIKE r'{_NEEDS_QUOTES}'"
+        return enclosed if enclose_text else f"if({needed}, {enclosed}, `{name}`)"
+
+    fields = ", ".join(f"coalesce({field(name, kind)}, '')" for name, kind in layout.items())
+    return F.expr(f"concat_ws(',', {fields})")
 
 
 def write_options() -> dict[str, str]:
@@ -23,10 +47,7 @@ def write_options() -> dict[str, str]:
 
 
 def read_options() -> dict[str, str]:
-    """Options with which Spark's CSV reader returns what was written.
-
-    The one exception is U+FEFF as the very first character of a file, which the reader skips.
-    """
+    """Options with which Spark's CSV reader returns what was written."""
     return {
         **_DIALECT,
         "multiLine": "true",

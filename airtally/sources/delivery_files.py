@@ -4,19 +4,22 @@ A delivery is one self-contained folder::
 
     <outbox>/delivery-000001/header.csv
     <outbox>/delivery-000001/data/part-*.csv.gz
+    <outbox>/delivery-000001/_contents.json
 
-It appears complete or not at all. A rerun makes the next number, so its folder never holds a file
-of an earlier attempt; the highest number is the delivery in force.
+It appears complete or not at all, and notes which load it holds. An outbox takes each load once, so
+whoever collects all its files gets no row twice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from airtally.sources.csv_format import read_options, write_options
+from airtally.functions.digests import bag_digest
+from airtally.sources.csv_format import read_options, record_text
 from airtally.sources.folders import Draft, Folder
 from airtally.sources.schemas import DELIVERY, Layout, ddl
 
@@ -27,6 +30,8 @@ HEADER = ",".join(name.upper() for name in DELIVERY)
 HEADER_FILE = "header.csv"
 DATA_FOLDER = "data"
 BAD_RECORD = "bad_record"
+_CONTENTS_FILE = "_contents.json"
+_DELIVERIES = "delivery-" + "[0-9]" * 6
 
 # On text that does not compress, gzip adds a fixed frame and well under 1% of the length.
 _GZIP_FRAME_BYTES = 64
@@ -37,34 +42,41 @@ class HeaderMismatch(ValueError):
     """A delivery's header file is missing or does not name the agreed fields."""
 
 
+class AlreadyDelivered(RuntimeError):
+    """The outbox holds this load with other content, and the partner would get both."""
+
+
 def write_data_files(
     rows: DataFrame,
     folder: Draft,
     split_by: Sequence[str] = (),
     max_file_bytes: int = MAX_FILE_BYTES,
-) -> None:
-    """Write the delivery fields of ``rows``, in one sub-folder per value of ``split_by``.
+    enclose_text: bool = False,
+) -> str:
+    """Write the delivery fields of ``rows``, in one sub-folder per value of ``split_by``; return their digest.
 
     Each task writes its own files, which as a rule are far below the limit. Spark can only cap a
-    file's rows, so if one does come out too large, the write is repeated with as many rows to a
-    file as would fit if all were as wide as the widest.
+    file's rows, so one that does come out too large is split afterwards.
     """
-
-    def write(rows_per_file: int) -> None:
-        writer = rows.select(*DELIVERY, *split_by).write.partitionBy(*split_by)
-        writer = writer.options(**write_options(), maxRecordsPerFile=rows_per_file)
-        writer.csv(folder.path, compression="gzip")
-
-    write(rows_per_file=0)
-    if folder.largest_file_bytes("*/" * len(split_by) + "*.csv.gz") > max_file_bytes:
-        folder.discard()
-        write(_rows_that_fit(rows, max_file_bytes))
-
-
-def _rows_that_fit(rows: DataFrame, max_file_bytes: int) -> int:
-    content = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in DELIVERY)))
-    # At worst every character is a doubled quote, and each field has two quotes and a separator.
-    widest = 2 * (rows.agg(F.max(content)).first()[0] or 0) + 3 * len(DELIVERY)
+    record, written = record_text(DELIVERY, enclose_text).alias("record"), Observation()
+    records = rows.select(record, *split_by).observe(written, bag_digest("record").alias("digest"))
+    records.write.partitionBy(*split_by).text(folder.path, compression="gzip")
+    for name, size in folder.sizes("*/" * len(split_by) + "*.txt.gz").items():
+        stem = name.removesuffix(".txt.gz")
+        if size <= max_file_bytes:
+            (folder / name).publish_as(folder / f"{stem}.csv.gz")
+            continue
+        with folder / name as whole, Draft.inside(folder) as split:
+            oversize = read_data_files(whole).select(record)
+            writer = oversize.write.option("maxRecordsPerFile", _records_that_fit(oversize, max_file_bytes))
+            writer.text(split.path, compression="gzip")
+            for number, piece in enumerate(split.glob("*.txt.gz")):
+                (split / piece).publish_as(folder / f"{stem}-{number}.csv.gz")
+    return written.get["digest"]
+
+
+def _records_that_fit(records: DataFrame, max_file_bytes: int) -> int:
+    widest = (records.agg(F.max(F.octet_length("record"))).first()[0] or 0) + 1
     count = int((max_file_bytes - _GZIP_FRAME_BYTES) / (widest * _GZIP_WORST_RATIO))
     if count < 1:
         raise ValueError(f"a single row may not fit in {max_file_bytes} bytes")
@@ -85,10 +97,21 @@ def check_header(delivery: Folder) -> None:
         raise HeaderMismatch(f"{delivery} has the header {found!r}, not {HEADER!r}")
 
 
-def publish_delivery(draft: Draft, outbox: Folder) -> Folder:
-    """Make a finished draft the delivery in force and return its folder."""
+def publish_delivery(draft: Draft, outbox: Folder, load: str, digest: str) -> Folder:
+    """Give a finished draft the next number, and return its folder.
+
+    If the outbox holds ``load`` already, that delivery is returned instead, provided that its records
+    are the same. Earlier deliveries are never removed, so other content needs another outbox.
+    """
+    draft.write_text(_CONTENTS_FILE, json.dumps({"load": load, "digest": digest}))
     while True:
         newest = current_delivery(outbox)
+        for name in outbox.glob(f"{_DELIVERIES}/{_CONTENTS_FILE}"):
+            earlier, contents = outbox / name.partition("/")[0], json.loads(outbox.read_text(name))
+            if contents["load"] == load:
+                if contents["digest"] != digest:
+                    raise AlreadyDelivered(f"{earlier} holds {load} with other rows; remove it or use an empty outbox")
+                return earlier
         number = int(newest.name.removeprefix("delivery-")) + 1 if newest else 1
         target = outbox / f"delivery-{number:06d}"
         if draft.publish_as(target):
@@ -97,7 +120,7 @@ def publish_delivery(draft: Draft, outbox: Folder) -> Folder:
 
 def current_delivery(outbox: Folder) -> Folder | None:
     """The newest delivery in ``outbox``, if there is one."""
-    names = outbox.glob("delivery-" + "[0-9]" * 6)
+    names = outbox.glob(_DELIVERIES)
     return outbox / names[-1] if names else None
 
 

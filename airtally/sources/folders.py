@@ -41,13 +41,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder and sorted."""
-        depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted(self.sizes(pattern))
 
-    def largest_file_bytes(self, pattern: str) -> int:
-        """The size of the largest file that matches ``pattern``; 0 if none does."""
-        return max((status.getLen() for status in self._matches(pattern)), default=0)
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each match of ``pattern``, by its path relative to this folder."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus((self / pattern)._location) or []
+        return {"/".join(match.getPath().toString().split("/")[-depth:]): match.getLen() for match in matches}
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
@@ -65,9 +65,6 @@ class Folder:
         finally:
             stream.close()
 
-    def _matches(self, pattern: str) -> list:
-        return list(self._fs.globStatus((self / pattern)._location) or [])
-
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -6,6 +6,7 @@ partition.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -17,6 +18,9 @@ from airtally.algorithms.star_join import fits_broadcast
 from airtally.sources.table import Part, Snapshot, Table
 from airtally.sources.workspace import cached
 
+# A partition is compacted once so many writes have added to it.
+COMPACT_AT = 16
+
 
 def parts_touched_by(table: Table, base: Snapshot, rows: DataFrame) -> list[Part]:
     """The parts of ``base`` in the partitions that ``rows`` fall in."""
@@ -93,3 +97,11 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 def keep_rows(table: Table, rows: DataFrame) -> None:
     """Make sure the table holds each of ``rows`` as often as they do. Doing it twice adds nothing."""
     merge(table, rows, lambda stored, new: stored.unionByName(except_all(new, stored)))
+
+
+def compact(table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Rewrite each partition that has gathered ``COMPACT_AT`` parts as one part, of its reduced rows."""
+    base = table.snapshot()
+    sizes = Counter(tuple(part.values.values()) for part in base.parts)
+    if crowded := base.where(lambda part: sizes[tuple(part.values.values())] >= COMPACT_AT):
+        table.commit(base, add=table.stage(reduce(table.read(crowded))), drop=crowded)

@@ -202,6 +202,17 @@ DELIVERY = {
     "impression_contribution": "decimal(38,6)",
 }
 
+CONVERSIONS = {
+    "conv_key": "bigint",
+    "client_id": "string",
+    "bgid": "string",
+    "conv_ts": "timestamp",
+    "value_cents": "bigint",
+    "rcvd_ts": "timestamp",
+}
+
+AUDIENCE_REQUESTS = {"request_key": "bigint", "client_id": "string"}
+
 SOURCE_TABLES = {
     "tuning_events": TUNING_EVENTS,
     "ad_airings": AD_AIRINGS,
@@ -215,4 +226,6 @@ SOURCE_TABLES = {
     "ad_catalog": AD_CATALOG,
     "subscriber_records": SUBSCRIBER_RECORDS,
     "ref_dims": REF_DIMS,
+    "conversions": CONVERSIONS,
+    "audience_requests": AUDIENCE_REQUESTS,
 }

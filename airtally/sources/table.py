@@ -83,13 +83,13 @@ class Table:
 
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The rows of ``parts``, or of the whole newest version."""
-        spark, data = self.folder.spark, self.folder / "data"
-        chosen = self.snapshot().parts if parts is None else parts
-        paths = [(data / part.folder).path for part in chosen]
-        if not paths:
-            return no_rows(spark, self.layout)
-        reader = spark.read.schema(ddl({**self.layout, "write": "string"}))
-        return reader.option("basePath", data.path).parquet(*paths).select(*self.layout)
+        return self._scan(self.snapshot().parts if parts is None else parts).select(*self.layout)
+
+    def parts_with(self, parts: Sequence[Part], wanted: Callable[[DataFrame], DataFrame]) -> list[Part]:
+        """Those of ``parts`` that hold a row which ``wanted`` keeps."""
+        places = wanted(self._scan(parts)).select("write", *self.partition_by).distinct().collect()
+        found = {(f"write={write}", *values) for write, *values in places}
+        return [part for part in parts if (part.folder.partition("/")[0], *part.values.values()) in found]
 
     def stage(self, rows: DataFrame, regroup: bool = True) -> list[Part]:
         """Write ``rows`` without making them visible.
@@ -151,6 +151,13 @@ class Table:
         """The full path of a part's folder."""
         return (self.folder / "data" / part.folder).path
 
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        spark, layout = self.folder.spark, {**self.layout, "write": "string"}
+        paths = [self.path_of(part) for part in parts]
+        if not paths:
+            return no_rows(spark, layout)
+        return spark.read.schema(ddl(layout)).option("basePath", (self.folder / "data").path).parquet(*paths)
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a binary search spares listing a stream's many commits."""
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
+from copy import copy
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.session import apply_defaults
+from airtally.sources.folders import Draft
 from airtally.sources.schemas import SOURCE_TABLES, conformed, ddl
-from airtally.sources.workspace import materialize
+from airtally.sources.workspace import materialize, new_workspace
 
 
 def _whole(table: str) -> cached_property[DataFrame]:
@@ -30,10 +32,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame]):
-        apply_defaults(spark)
         self.spark = spark
         self.table = cache(read_table)
         self._derived: dict[tuple, DataFrame] = {}
+        self.workspace: Draft | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -62,9 +64,23 @@ class Warehouse:
         """
         key = (build, *arguments)
         if key not in self._derived:
-            self._derived[key] = materialize(build(self, *arguments))
+            self._derived[key] = materialize(build(self, *arguments), self.workspace)
         return self._derived[key]
 
+    @contextmanager
+    def for_one_job(self) -> Iterator[Warehouse]:
+        """The same sources for a job that stores its result. What it derives is removed when it ends.
+
+        Within a job, the steps share that job's lookups.
+        """
+        if self.workspace:
+            yield self
+            return
+        borrowed = copy(self)
+        borrowed._derived = dict(self._derived)
+        with new_workspace(self.spark) as borrowed.workspace:
+            yield borrowed
+
     tuning_events = _whole("tuning_events")
     airings = _whole("ad_airings")
     beacons = _whole("ott_events")
@@ -73,6 +89,8 @@ class Warehouse:
     customer_master = _whole("customer_master")
     orders = _whole("ad_orders")
     campaigns = _whole("ott_campaigns")
+    conversions = _whole("conversions")
+    audience_requests = _whole("audience_requests")
 
     accounts = _kind("crm_records", "account", "acct_id", "acct_nm", "eff_end_dt", "use_flg")
     traffic_ids = _kind("crm_records", "traffic", "acct_id", "trfc_id", "trfc_typ", "current_flg")

@@ -13,7 +13,7 @@ from airtally.sources.schemas import SOURCE_TABLES
 
 NEVER_NULL = {"kind", "rcvd_ts", "clndr_dt", "clndr_week_start_dt", "clndr_week_end_dt"}
 NEVER_NULL_IN_HISTORY = {"bgid", "channel", "geography", "load_ts", "product", "spot_length", "spot_name", "station"}
-UNIQUE_KEYS = {"ad_customers": "cust_key", "ott_campaigns": "cmpgn_key"}
+UNIQUE_KEYS = {"ad_customers": "cust_key", "ott_campaigns": "cmpgn_key", "audience_requests": "request_key"}
 
 # A third of each of these tables' rows get the most common value of the columns.
 HOT_COLUMNS = {
@@ -21,6 +21,7 @@ HOT_COLUMNS = {
     "ott_events": ["sbsc_guid_key", "cmpgn_key", "crtv_key"],
     "exposure_history": ["client_id", "bgid"],
     "ad_orders": ["cust_id", "regn_nm"],
+    "conversions": ["client_id", "bgid"],
 }
 
 

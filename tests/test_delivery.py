@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from airtally.operators.history import delivery_rows
 from airtally.plans import unload
+from airtally.plans.extract_table import UnknownLoad
 from airtally.plans.reconcile import bad_records_table, reconcile
-from airtally.sources.delivery_files import HeaderMismatch, current_delivery, read_delivery
+from airtally.sources.delivery_files import AlreadyDelivered, HeaderMismatch, current_delivery, read_delivery
 from tests.builders import at, bag, exposure, rows, seen, source, values
 
 
@@ -43,7 +44,16 @@ def test_files_have_the_agreed_form(extract, folder):
     )
 
 
-def test_any_text_survives_delivery_for_spark_and_for_another_parser(extract, folder):
+def test_enclosed_text_keeps_null_apart_from_empty(extract, folder):
+    texts = dict(campaign="\ufeffC", client_name=None, client_id="", station=' a"\n')
+    row = seen(None, **texts, spot_id=None, impression_contribution=Decimal("-0.1"))
+    assert delivered_text(unload.unload(extract([row]), folder, enclose_text=True)) == (
+        '"\ufeffC","LINEAR","CLASSIC",,"","501","H1"," a""\n",,"Sale",30,"2024-01-10 12:00:00",-6,,-0.100000\n'
+    )
+
+
+@pytest.mark.parametrize("enclose_text", [False, True])
+def test_any_text_survives_delivery_for_spark_and_for_another_parser(extract, folder, enclose_text):
     draw = random.Random(8)
 
     def nasty():
@@ -54,7 +64,7 @@ def test_any_text_survives_delivery_for_spark_and_for_another_parser(extract, fo
     texts = [(nasty(), nasty(), nasty()) for _ in range(3000)] + [("null", "NULL", "\\N"), ("x" * 200_000, "", "")]
     numbers = dict(spot_id=Decimal("9" * 38), impression_contribution=Decimal("-0.000001"))
     load = extract([exposure(campaign=a, client_name=b, client_id=c, **numbers) for a, b, c in texts])
-    delivery = unload.unload(load, folder)
+    delivery = unload.unload(load, folder, enclose_text=enclose_text)
     assert bag(read_delivery(delivery)) == bag(delivery_rows(load))
 
     csv.field_size_limit(1_000_000)
@@ -63,11 +73,10 @@ def test_any_text_survives_delivery_for_spark_and_for_another_parser(extract, fo
     assert Counter((record[0], record[3], record[4]) for record in parsed) == expected
 
 
-def test_a_byte_order_mark_at_the_start_of_a_file_is_delivered(extract, folder):
-    assert delivered_text(unload.unload(extract([exposure(campaign="\ufeffC1")]), folder)).startswith("\ufeffC1,")
+def test_a_byte_order_mark_at_the_start_of_a_file_is_delivered_in_quotes(extract, folder):
+    assert delivered_text(unload.unload(extract([exposure(campaign="\ufeffC1")]), folder)).startswith('"\ufeffC1",')
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's CSV parser always skips U+FEFF as the first character of a file")
 def test_a_byte_order_mark_at_the_start_of_a_file_is_read_back(extract, folder):
     delivery = unload.unload(extract([exposure(campaign="\ufeffC1")]), folder)
     assert values(read_delivery(delivery), "campaign") == ["\ufeffC1"]
@@ -83,13 +92,25 @@ def test_no_file_exceeds_the_size_limit(extract, folder):
         unload.unload(load, folder, max_file_bytes=100)
 
 
-def test_a_rerun_delivers_a_folder_without_files_of_the_earlier_attempt(extract, folder):
-    unload.unload(extract([exposure(campaign="first")] * 5), folder)
-    second = unload.unload(extract([exposure(campaign="second")]), folder)
+def test_an_outbox_holds_each_row_once_however_often_a_load_is_unloaded(extract, folder):
+    load = [exposure(campaign=name) for name in "aab"]
+    first = unload.unload(extract(load), folder)
+    assert unload.unload(extract(load[::-1]).repartition(3), folder).path == first.path
+    with pytest.raises(AlreadyDelivered, match="empty outbox"):
+        unload.unload(extract(load[1:]), folder)
+    assert sorted(line[0] for line in delivered_text(folder).splitlines()) == ["a", "a", "b"]
+
+    second = unload.unload(extract([exposure(campaign="second", ld_seq_nbr=2)]), folder)
     assert current_delivery(folder).path == second.path
     assert values(read_delivery(second), "campaign") == ["second"]
 
 
+def test_an_unknown_sequence_is_refused(extract, folder):
+    with pytest.raises(UnknownLoad):
+        unload.unload(extract([exposure()]), folder, sequence=404)
+    assert folder.glob("*") == []
+
+
 def test_a_failed_unload_leaves_the_outbox_empty(extract, folder):
     failing = extract([exposure()]).repartition(2).withColumn("station", F.raise_error("made up").cast("string"))
     with pytest.raises(Exception, match="made up"):

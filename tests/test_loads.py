@@ -1,5 +1,7 @@
 """The life of the extract table: loads, reloads, stops, overlaps, retention and erasure."""
 
+import logging
+import shutil
 from collections import Counter
 from datetime import date, time
 from pathlib import Path
@@ -15,6 +17,7 @@ from airtally.operators.history import expiring_dates, history_cutoff
 from airtally.plans import extract_table, load, unload
 from airtally.plans.extract_table import ExtractTable
 from airtally.sources.delivery_files import current_delivery, read_delivery
+from airtally.sources.workspace import shared_folder
 from tests import builders as make
 from tests.builders import bag, exposure, frame, rows, source, values, warehouse
 
@@ -36,6 +39,11 @@ def loads_in(table):
     return bag(table.read(), "ld_seq_nbr", "process_dt")
 
 
+def stored_households(table):
+    files = Path(table.folder.path).rglob("*.parquet")
+    return {bgid for file in files for bgid in pq.ParquetFile(file).read()["bgid"].to_pylist()}
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     return warehouse(spark)
@@ -74,6 +82,38 @@ def test_a_reload_replaces_its_rows_but_a_restart_changes_nothing(sources, table
     assert values(table.read_load(), "load_ts") == [WEEKLY_RERUN.load_time] * 2
 
 
+def test_the_same_stamp_with_another_list_or_other_options_reloads(sources, table, tmp_path):
+    def run(numbers, options=LoadOptions()):
+        (tmp_path / "clients.txt").write_text("\n".join(numbers))
+        path = str(tmp_path / "clients.txt")
+        return load.run_on_demand_load(sources, table, path, ON_DEMAND_DATES, WEEKLY_RUN, options)
+
+    assert run(["1010"]).linear_rows == 0
+    assert run(["1001", "7"]).linear_rows == 1
+    assert run(["7", "1001", "7"]) is None
+    assert run(["7", "1001"], LoadOptions(null_streaming_spot_start=True)).linear_rows == 1
+    assert values(table.read_load(100), "spot_start_ts_utc") == [None, make.NOON]
+
+
+def test_a_load_reports_before_it_reads_events(sources, table, caplog, monkeypatch):
+    for product in ("linear_rows", "streaming_rows"):
+        monkeypatch.setattr(Load, product, lambda _: 1 / 0)
+    with caplog.at_level(logging.INFO, "airtally"), pytest.raises(ZeroDivisionError):
+        load.run_weekly_load(sources, table, WEEKLY_RUN, KEEP_THREE)
+    assert all(fact in caplog.text for fact in ("1 client rows", "2024-01-08", "2024-01-21", "2023-12-02"))
+
+
+def test_a_finished_load_leaves_no_lookups_and_no_changed_settings(spark, table):
+    before = shared_folder(spark).glob("*"), spark.conf.getAll
+    load.run_weekly_load(warehouse(spark), table, WEEKLY_RUN)
+    assert (shared_folder(spark).glob("*"), spark.conf.getAll) == before
+
+    foreign = spark.newSession()
+    untouched = foreign.conf.getAll
+    warehouse(foreign)
+    assert foreign.conf.getAll == untouched
+
+
 def test_a_load_that_fails_halfway_changes_nothing_and_delivers_nothing(sources, table, folder, monkeypatch):
     def lose_the_cluster(_):
         raise ConnectionError("made up for the test")
@@ -172,19 +212,28 @@ def test_purge_erases_retired_households_from_table_and_storage(spark, folder):
     clean_load = table.snapshot().where(lambda part: part["ld_seq_nbr"] == 2)
     xref = source(spark, "subscriber_records", [make.xref(), make.xref(), make.xref(bgid="former", curr_flg="N")])
 
-    assert extract_table.purge_retired_households(table, xref) == []
+    assert extract_table.purge_retired_households(table, xref) == ([], [])
     assert rows(table.read(), "ld_seq_nbr", "bgid") == [(1, "-1"), (1, "H9"), (1, "H9"), (2, "H9")]
     assert set(clean_load) < set(table.snapshot().parts)
-    files = Path(table.folder.path).rglob("*.parquet")
-    assert {bgid for file in files for bgid in pq.ParquetFile(file).read()["bgid"].to_pylist()} == {"H9", "-1"}
+    assert stored_households(table) == {"H9", "-1"}
 
     purged = table.snapshot()
     extract_table.purge_retired_households(table, xref)
     assert table.snapshot() == purged
 
 
-def test_purge_reports_the_folders_of_earlier_runs_instead_of_removing_them(sources, table):
-    written_earlier = sorted(map(table.path_of, table.snapshot().parts))
-    assert extract_table.purge_retired_households(ExtractTable(table.folder), sources.xref) == written_earlier
-    assert rows(table.read()) == []
-    assert all(Path(path).exists() for path in written_earlier)
+def test_purge_hands_over_exactly_the_earlier_folders_that_hold_erased_rows(spark, sources, folder):
+    history = [(1, "H9"), (1, "former"), (2, "H9"), (3, "former"), (None, "former")]
+    table = table_of(folder, [exposure(ld_seq_nbr=sequence, bgid=bgid) for sequence, bgid in history])
+    tainted = [table.path_of(part) for part in table.snapshot().parts if part["ld_seq_nbr"] != 2]
+    for sequence in (2, 3):
+        extract_table.roll_back(table, sequence)
+    _, (staged,) = (table.stage(source(spark, "exposure_history", [exposure(bgid=bgid)])) for bgid in ("H9", "former"))
+
+    left = extract_table.purge_retired_households(ExtractTable(table.folder), sources.xref)
+    assert left == (tainted, [table.path_of(staged)])
+    assert values(table.read(), "bgid") == ["H9"]
+    for path in (*left.superseded, *left.unpublished):
+        shutil.rmtree(path)
+    assert stored_households(table) == {"H9"}
+    assert extract_table.purge_retired_households(ExtractTable(table.folder), sources.xref) == ([], [])
