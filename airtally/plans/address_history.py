@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.members import OPEN_END_DATE, is_known
 from airtally.sources.folders import Folder
-from airtally.sources.merging import merge, split_by_keys
-from airtally.sources.table import Table
+from airtally.sources.keyed_table import KeyedTable
 
 _SUBSCRIBER = "sbsc_guid_key"
 _VERSION = {_SUBSCRIBER: "bigint", "eff_start_dt": "date", "eff_end_dt": "date", "zip_key": "bigint"}
@@ -22,7 +21,7 @@ class AddressHistory:
     """
 
     def __init__(self, folder: Folder):
-        self.table = Table(folder, {**_VERSION, "change_dts": "array<date>"})
+        self.table = KeyedTable(folder, {**_VERSION, "change_dts": "array<date>"}, [_SUBSCRIBER])
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes, each saying that from ``eff_start_dt`` a subscriber lives in ``zip_key``.
@@ -30,7 +29,7 @@ class AddressHistory:
         Incomplete changes are skipped; of several on one date the highest ZIP counts.
         """
         complete = changes.select(_SUBSCRIBER, "eff_start_dt", "zip_key").dropna()
-        merge(self.table, complete.where(is_known(_SUBSCRIBER)), _with_changes)
+        self.table.update(complete.where(is_known(_SUBSCRIBER)), _with_changes)
 
     def read(self) -> DataFrame:
         """One row per version."""
@@ -38,9 +37,8 @@ class AddressHistory:
 
 
 def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    affected, untouched = split_by_keys(stored, changes.select(_SUBSCRIBER).distinct())
-    earlier_changes = affected.select(_SUBSCRIBER, F.explode("change_dts").alias("eff_start_dt"), "zip_key")
-    return untouched.unionByName(_versions(earlier_changes.unionByName(changes)))
+    earlier_changes = stored.select(_SUBSCRIBER, F.explode("change_dts").alias("eff_start_dt"), "zip_key")
+    return _versions(earlier_changes.unionByName(changes))
 
 
 def _versions(changes: DataFrame) -> DataFrame:

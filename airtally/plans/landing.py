@@ -10,7 +10,7 @@ from airtally.functions.labels import first_label
 from airtally.functions.members import is_known
 from airtally.sources.folders import Folder
 from airtally.sources.schemas import TUNING_EVENTS
-from airtally.sources.table import Table
+from airtally.sources.table import Part, Table
 
 EVENT_DATE = "ad_evnt_start_dt"
 
@@ -20,42 +20,50 @@ _CONTENT = [name for name in TUNING_EVENTS if name != "rcvd_ts"]
 
 
 class TuningLanding:
-    """The table of accepted tuning events and its quarantine, in one folder."""
+    """Accepted tuning events and their quarantine: the two halves of one table, so both change at once."""
 
     def __init__(self, folder: Folder):
-        self.accepted = Table(folder / "accepted", {**TUNING_EVENTS, "arrivals": "bigint"}, [EVENT_DATE])
-        self.quarantine = Table(folder / "quarantine", {**TUNING_EVENTS, "status": "string"}, [EVENT_DATE])
+        layout = {**TUNING_EVENTS, "status": "string", "arrivals": "bigint", "quarantined": "int"}
+        self.table = Table(folder, layout, ["quarantined", EVENT_DATE])
 
     def land(self, raw_events: DataFrame) -> None:
-        """Land all raw events of some event dates, in place of what those dates held before.
+        """Add raw events, late ones included, to what their event dates already hold.
 
-        Of an event that was sent several times, the first arrival is accepted. Copies are counted,
-        not ranked, so a flood of them is reduced before it is shuffled.
+        A row that is stored already, arrival time and all, is not added again, so landing the same
+        input twice changes nothing. Only the dates of the input are read and rewritten.
         """
-        checked = raw_events.withColumn("status", _defect())
-        sound = checked.where(F.col("status").isNull()).select(*TUNING_EVENTS)
-        accepted = self.accepted.stage(
-            sound.groupBy(*_CONTENT).agg(F.min("rcvd_ts").alias("rcvd_ts"), F.count("*").alias("arrivals"))
-        )
-
-        resent = self.accepted.read(accepted).where(F.col("arrivals") > 1).select(*TUNING_EVENTS)
-        repeats = except_all(sound.join(resent, _CONTENT, "left_semi"), resent)
-        defective = checked.where(F.col("status").isNotNull())
-        rejected = self.quarantine.stage(defective.unionByName(repeats.withColumn("status", F.lit("repeat"))))
-
-        dates = {part[EVENT_DATE] for part in (*accepted, *rejected)}
-        for table, parts in ((self.quarantine, rejected), (self.accepted, accepted)):
-            base = table.snapshot()
-            table.commit(base, add=parts, drop=base.where(lambda part: part[EVENT_DATE] in dates))
+        base = self.table.snapshot()
+        events = raw_events.select(*TUNING_EVENTS)
+        dates = {row[0] for row in events.select(EVENT_DATE).distinct().collect()} if base.parts else ()
+        if touched := base.where(lambda part: part[EVENT_DATE] in dates):
+            stored = self.table.read(touched).select(*TUNING_EVENTS)
+            events = stored.union(except_all(events, stored))
+        self.table.commit(base, add=self._sorted_out(events), drop=touched)
+
+    def accepted(self) -> DataFrame:
+        """The usable events, each with its number of ``arrivals``."""
+        return self.table.read().where("quarantined = 0").select(*TUNING_EVENTS, "arrivals")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected rows, whole, each with its ``status``."""
+        return self.table.read().where("quarantined = 1").select(*TUNING_EVENTS, "status")
 
     def summary(self) -> DataFrame:
         """The stored rows per event date and status, with their latest arrival."""
-        accepted = self.accepted.read().drop("arrivals").withColumn("status", F.lit("accepted"))
-        return (
-            accepted.unionByName(self.quarantine.read())
-            .groupBy(EVENT_DATE, "status")
-            .agg(F.count("*").alias("row_cnt"), F.max("rcvd_ts").alias("last_rcvd_ts"))
-        )
+        groups = self.table.read().groupBy(EVENT_DATE, "status")
+        return groups.agg(F.count("*").alias("row_cnt"), F.max("rcvd_ts").alias("last_rcvd_ts"))
+
+    def _sorted_out(self, events: DataFrame) -> list[Part]:
+        """Accept each sound event's first arrival. Copies are counted, not ranked, so a flood is cheap."""
+        checked = events.withColumn("status", _defect())
+        sound = checked.where(F.col("status").isNull()).select(*TUNING_EVENTS)
+        firsts = sound.groupBy(*_CONTENT).agg(F.min("rcvd_ts").alias("rcvd_ts"), F.count("*").alias("arrivals"))
+        accepted = self.table.stage(firsts.withColumns({"status": F.lit("accepted"), "quarantined": F.lit(0)}))
+
+        resent = self.table.read(accepted).where(F.col("arrivals") > 1).select(*TUNING_EVENTS)
+        repeats = except_all(sound.join(resent, _CONTENT, "left_semi"), resent).withColumn("status", F.lit("repeat"))
+        rejected = checked.where(F.col("status").isNotNull()).unionByName(repeats)
+        return [*accepted, *self.table.stage(rejected.withColumns({"arrivals": F.lit(None), "quarantined": F.lit(1)}))]
 
 
 def _defect() -> Column:

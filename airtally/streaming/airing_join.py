@@ -2,87 +2,104 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.times import HOUR, micros
+from airtally.functions.times import DAY, HOUR, micros, shifted, utc_date
 from airtally.operators.dimensions import AIRING_KEY
 from airtally.sources.folders import Folder
-from airtally.sources.schemas import SOURCE_TABLES, ddl
-from airtally.streaming.job import StreamJob
-
-# A row that claims to have arrived at this time says that its feed has ended.
-END_OF_FEED = datetime(9999, 1, 1, tzinfo=timezone.utc)
-
-_PAIR = {
+from airtally.sources.merging import compact, in_key_range
+from airtally.sources.table import Part, Snapshot, Table
+from airtally.streaming.job import MergingJob
+
+_TUNED = (*AIRING_KEY, "sbsc_guid_key", "tuning_rcvd_ts")
+_AIRED = (*AIRING_KEY, "syscode", "airing_rcvd_ts")
+_PAIR = ("ad_evnt_key", "sbsc_guid_key", "tuning_rcvd_ts", "syscode", "airing_rcvd_ts")
+_STORED = {
     "ad_evnt_key": "bigint",
+    "stn_key": "bigint",
+    "ad_evnt_start_dt": "date",
     "sbsc_guid_key": "bigint",
     "tuning_rcvd_ts": "timestamp",
     "syscode": "bigint",
     "airing_rcvd_ts": "timestamp",
+    "role": "int",
+    "rcvd_dt": "date",
 }
+# The roles of stored rows: what the two feeds brought, and the two kinds of output.
+_TUNING, _AIRING, _PAIRED, _UNPAIRED = range(4)
 
 
-class TuningAiringJoin(StreamJob):
-    """Pairs each tuning event with the as-run rows of its airing that arrive within ``wait``.
-
-    An event without a partner is written once its wait is over. Each feed must come in order of
-    arrival, give or take ``disorder``; Spark then keeps only the last ``wait`` of both in its state.
+class TuningAiringJoin(MergingJob):
+    """Pairs each tuning event with the as-run rows of its airing that arrive within ``wait`` of it.
 
-    Spark cannot split a hot key of a streaming join by itself, so an airing's events are spread
-    over ``lanes`` keys and its few as-run rows are sent down each. Keep ``lanes`` the same for the
-    life of the job's folder.
+    There is no watermark, so no row is ever too late and a feed never has to be closed. An event
+    without a partner is written at once, and withdrawn if one turns up. Both feeds are kept by day of
+    arrival, and a batch meets only the days within ``wait`` of its own. Its joins are ordinary ones, in
+    which Spark splits a hot airing over as many tasks as it needs. One commit publishes the batch.
     """
 
     feeds = ("tuning_events", "ad_airings")
 
-    def __init__(
-        self, folder: Folder, wait: timedelta = 72 * HOUR, disorder: timedelta = HOUR, lanes: int = 8
-    ):
+    def __init__(self, folder: Folder, wait: timedelta = 72 * HOUR):
         super().__init__(folder)
         self.wait = wait
-        self.disorder = disorder
-        self.lanes = lanes
-
-    def closing_rows(self, feed: str) -> DataFrame:
-        """One row that moves the watermark past all real ones, so that no event is left waiting.
-
-        It has no nulls, or the join's filters would discard it before it reached the watermark.
-        """
-        filler = {"timestamp": END_OF_FEED, "date": date.max}
-        columns = SOURCE_TABLES[feed].items()
-        return self.folder.spark.range(0, 1, 1, 1).select(
-            *(F.lit(filler.get(kind, 0)).cast(kind).alias(name) for name, kind in columns)
+        self.table = Table(folder / "rows", _STORED, ["role", "rcvd_dt"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        base = self.table.snapshot()
+        if base.progress.get("batch_id") == batch_id:
+            return
+        arrived = self._staged(batch)
+        tuned, aired = self._rows(arrived, _TUNING).select(*_TUNED), self._rows(arrived, _AIRING).select(*_AIRED)
+        near_tuned, near_aired = (self._near(base, arrived, role) for role in (_TUNING, _AIRING))
+        tuned_before = in_key_range(self._rows(near_aired, _TUNING), aired, "ad_evnt_key").select(*_TUNED)
+        all_aired = self._rows(near_tuned, _AIRING).select(*_AIRED).union(aired)
+
+        answered = self._joined(self._rows(near_aired, _UNPAIRED).select(*_TUNED, "rcvd_dt"), aired, "left_semi")
+        days = {row.rcvd_dt for row in answered.select("rcvd_dt").distinct().collect()}
+        outdated = base.where(lambda part: part["role"] == _UNPAIRED and part["rcvd_dt"] in days)
+        output = (
+            self._joined(tuned, all_aired, "left")
+            .union(self._joined(tuned_before, aired, "inner"))
+            .unionByName(self._joined(self.table.read(outdated).select(*_TUNED), aired, "left_anti"), True)
+            .withColumn("role", F.when(F.col("airing_rcvd_ts").isNull(), _UNPAIRED).otherwise(_PAIRED))
         )
+        self.table.commit(base, add=[*arrived, *self._staged(output)], drop=outdated, progress={"batch_id": batch_id})
+        compact(self.table)
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(ddl(_PAIR)).parquet((self.folder / "pairs").path)
+        return self._rows(self.table.snapshot().parts, _PAIRED, _UNPAIRED).select(*_PAIR)
+
+    def read_settled(self) -> DataFrame:
+        """The output without the unpaired events whose wait the as-run feed has not yet outlasted."""
+        newest = self._rows(self.table.snapshot().parts, _AIRING).agg(F.max("airing_rcvd_ts")).scalar()
+        return self.read().where(F.col("airing_rcvd_ts").isNotNull() | (shifted("tuning_rcvd_ts", self.wait) < newest))
 
     def _writer(self, tuning_events: DataFrame, airings: DataFrame) -> DataStreamWriter:
-        own_lane = F.pmod(F.hash("sbsc_guid_key", "ad_tuning_evnt_start_ts"), F.lit(self.lanes))
-        every_lane = F.explode(F.lit(list(range(self.lanes))))
-        tuned = self._timed(tuning_events.withColumn("lane", own_lane), "sbsc_guid_key", "tuning_rcvd_ts")
-        aired = self._timed(airings.withColumn("lane", every_lane), "syscode", "airing_rcvd_ts")
-
-        tuned_at, aired_at = F.col("tuning_rcvd_ts"), F.col("airing_rcvd_ts")
-        # Spark works out how long to keep state from the interval condition. It follows daylight
-        # saving, hence the spare hour. The exact condition is an equality so that Spark leaves it be.
-        keep = F.lit(self.wait + HOUR)
-        apart = F.abs(F.unix_micros(aired_at) - F.unix_micros(tuned_at))
-        conditions = [
-            *(tuned[name] == aired[name] for name in (*AIRING_KEY, "lane")),
-            aired_at.between(tuned_at - keep, tuned_at + keep),
-            F.least(apart, F.lit(micros(self.wait))) == apart,
-        ]
-        pairs = tuned.join(aired, conditions, "left").drop(aired["ad_evnt_key"]).select(*_PAIR)
-        return pairs.writeStream.format("parquet").option("path", (self.folder / "pairs").path)
-
-    def _timed(self, feed: DataFrame, payload: str, time: str) -> DataFrame:
-        return (
-            feed.select(*AIRING_KEY, "lane", payload, F.col("rcvd_ts").alias(time))
-            .withWatermark(time, f"{int(self.disorder.total_seconds())} seconds")
-            .where(F.col(time) < F.lit(END_OF_FEED))
-        )
+        tuned = tuning_events.withColumnRenamed("rcvd_ts", "tuning_rcvd_ts").withColumn("role", F.lit(_TUNING))
+        aired = airings.withColumnRenamed("rcvd_ts", "airing_rcvd_ts").withColumn("role", F.lit(_AIRING))
+        return super()._writer(tuned.select(*_TUNED, "role").unionByName(aired.select(*_AIRED, "role"), True))
+
+    def _joined(self, tuned: DataFrame, aired: DataFrame, how: str) -> DataFrame:
+        aired_key = {name: f"aired_{name}" for name in AIRING_KEY}
+        apart = F.abs(F.unix_micros("airing_rcvd_ts") - F.unix_micros("tuning_rcvd_ts"))
+        conditions = [apart <= micros(self.wait), *(F.col(name) == F.col(other) for name, other in aired_key.items())]
+        return tuned.join(aired.withColumnsRenamed(aired_key), conditions, how).drop(*aired_key.values())
+
+    def _staged(self, rows: DataFrame) -> list[Part]:
+        dated = rows.withColumn("rcvd_dt", utc_date(F.coalesce("tuning_rcvd_ts", "airing_rcvd_ts")))
+        return self.table.stage(dated)
+
+    def _rows(self, parts: list[Part], *roles: int) -> DataFrame:
+        return self.table.read(part for part in parts if part["role"] in roles)
+
+    def _near(self, base: Snapshot, arrived: list[Part], role: int) -> list[Part]:
+        """The stored parts of the days that can hold a partner for the arrived rows of ``role``."""
+        reach = -(-self.wait // DAY)
+        own = {part["rcvd_dt"] for part in arrived if part["role"] == role} - {None}
+        days = {day.toordinal() + step for day in own for step in range(-reach, reach + 1)}
+        return base.where(lambda part: part["rcvd_dt"] is not None and part["rcvd_dt"].toordinal() in days)

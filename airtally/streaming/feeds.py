@@ -50,8 +50,6 @@ def replay(job: StreamJob, warehouse: Warehouse, batches: int = 3) -> None:
                 waiting = workspace / table / f"batch={number}"
                 if waiting.exists():
                     waiting.publish_as(feed.folder / f"arrival-{number}")
-                if number == batches - 1 and (closing := job.closing_rows(table)) is not None:
-                    feed.send(closing)
             job.catch_up(*streams)
 
 

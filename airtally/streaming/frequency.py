@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airtally.functions.members import has_household
 from airtally.operators.subscribers import linear_households
 from airtally.sources.folders import Folder
-from airtally.sources.merging import in_key_range, merge, split_by_keys
+from airtally.sources.keyed_table import KeyedTable
+from airtally.sources.merging import compact, in_key_range, parts_touched_by
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.sources.workspace import cached
@@ -17,6 +18,9 @@ from airtally.streaming.job import MergingJob
 _HOUSEHOLD = {"cust_key": "bigint", "bgid": "string"}
 _VIEW = {**_HOUSEHOLD, "ad_evnt_key": "bigint"}
 _TOTALS = {**_HOUSEHOLD, "airings": "bigint", "first_ts": "timestamp", "last_ts": "timestamp"}
+# Views are shelved by runs of airing keys. Keys rise with time, so a batch meets few shelves, and a
+# late view adds one more.
+_AIRINGS_PER_RUN, _SHELVES = 1 << 16, 256
 
 
 class HouseholdFrequency(MergingJob):
@@ -29,40 +33,38 @@ class HouseholdFrequency(MergingJob):
 
     def __init__(self, folder: Folder, warehouse: Warehouse):
         super().__init__(folder)
-        self.seen = Table(folder / "seen", {**_VIEW, "batch_id": "bigint"}, ["batch_id"])
-        self.totals = Table(folder / "totals", _TOTALS)
+        self.seen = Table(folder / "seen", {**_VIEW, "batch_id": "bigint", "shelf": "int"}, ["shelf"])
+        self.totals = KeyedTable(folder / "totals", _TOTALS, _HOUSEHOLD)
         self._households = warehouse.derived(linear_households).where(has_household())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.snapshot().progress.get("batch_id") == batch_id:
+        if self.totals.storage.snapshot().progress.get("batch_id") == batch_id:
             return
         views = (
             batch.dropna(subset=["cust_key", "ad_evnt_key", "ad_evnt_start_ts"])
             .join(self._households, "sbsc_guid_key")
             .groupBy(*_VIEW)
             .agg(F.min("ad_evnt_start_ts").alias("first_ts"), F.max("ad_evnt_start_ts").alias("last_ts"))
+            .withColumn("shelf", F.expr(f"pmod(ad_evnt_key DIV {_AIRINGS_PER_RUN}, {_SHELVES})"))
         )
         with cached(views):
             firsts = self._first_views(views, batch_id).select(*_HOUSEHOLD, F.lit(1).alias("airings"))
             changes = _totalled(views.withColumn("airings", F.lit(0)), firsts)
-            merge(self.totals, changes, _with_changes, progress={"batch_id": batch_id})
+            self.totals.update(changes, _totalled, progress={"batch_id": batch_id})
+        compact(self.seen)
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
     def _first_views(self, views: DataFrame, batch_id: int) -> DataFrame:
-        snapshot = self.seen.snapshot()
-        if snapshot.progress.get("batch_id") != batch_id:
-            known = in_key_range(self.seen.read(snapshot.parts), views, "ad_evnt_key")
-            firsts = views.join(known, list(_VIEW), "left_anti").withColumn("batch_id", F.lit(batch_id))
-            parts = self.seen.stage(firsts, regroup=False)
-            snapshot = self.seen.commit(snapshot, add=parts, progress={"batch_id": batch_id})
-        return self.seen.read(snapshot.where(lambda part: part["batch_id"] == batch_id))
-
-
-def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    affected, untouched = split_by_keys(stored, changes.select(*_HOUSEHOLD))
-    return untouched.unionByName(_totalled(affected, changes))
+        base = self.seen.snapshot()
+        shelved = parts_touched_by(self.seen, base, views)
+        if base.progress.get("batch_id") == batch_id:
+            return self.seen.read(shelved).where(F.col("batch_id") == batch_id)
+        known = in_key_range(self.seen.read(shelved), views, "ad_evnt_key")
+        firsts = self.seen.stage(views.join(known, list(_VIEW), "left_anti").withColumn("batch_id", F.lit(batch_id)))
+        self.seen.commit(base, add=firsts, progress={"batch_id": batch_id})
+        return self.seen.read(firsts)
 
 
 def _totalled(rows: DataFrame, more_rows: DataFrame) -> DataFrame:

@@ -30,10 +30,6 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
 
-    def closing_rows(self, feed: str) -> DataFrame | None:
-        """The rows that tell the job that a feed has ended, if it needs to be told."""
-        return None
-
     @abstractmethod
     def read(self) -> DataFrame:
         """The output so far."""
@@ -43,7 +39,7 @@ class StreamJob(ABC):
 
 
 class MergingJob(StreamJob):
-    """A job that merges each batch of one feed into stored output."""
+    """A job that merges each batch into stored output."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

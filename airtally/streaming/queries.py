@@ -27,14 +27,14 @@ def stream_ott_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_linear_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct linear exposures of the tuning feed."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    return _replayed(exposures.linear_exposures_job(new_workspace(spark), warehouse), warehouse)
+    with Warehouse.from_folder(spark, data_dir).for_one_job() as warehouse:
+        return _replayed(exposures.linear_exposures_job(new_workspace(spark), warehouse), warehouse)
 
 
 def stream_ott_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct streaming-TV exposures of the beacon feed."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    return _replayed(exposures.ott_exposures_job(new_workspace(spark), warehouse), warehouse)
+    with Warehouse.from_folder(spark, data_dir).for_one_job() as warehouse:
+        return _replayed(exposures.ott_exposures_job(new_workspace(spark), warehouse), warehouse)
 
 
 def stream_tuning_airing_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def stream_hourly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_household_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of a customer's airings that each household has seen."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    return _replayed(HouseholdFrequency(new_workspace(spark), warehouse), warehouse)
+    with Warehouse.from_folder(spark, data_dir).for_one_job() as warehouse:
+        return _replayed(HouseholdFrequency(new_workspace(spark), warehouse), warehouse)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.plans.address_history import AddressHistory
 from airtally.plans.beacon_store import BeaconStore
 from airtally.plans.landing import TuningLanding
 from airtally.plans.ledger import ExposureLedger
-from tests.builders import EVENT_DAY, OPEN, address, at, beacon, rows, seen, source, stretch, tuning
+from airtally.sources import merging
+from airtally.sources.warehouse import Warehouse
+from tests.builders import EVENT_DAY, OPEN, address, at, bag, beacon, rows, seen, source, stretch, tuning, values
 
 
 def test_landing_sorts_events_by_their_first_defect_and_doubles_nothing(spark, folder):
@@ -32,12 +35,40 @@ def test_landing_sorts_events_by_their_first_defect_and_doubles_nothing(spark, f
     }
 
 
-def test_landing_a_date_again_replaces_that_date_only(spark, folder):
-    other_day = date(2024, 1, 11)
+def test_landing_in_slices_with_one_repeated_equals_landing_once(spark, folder, small_dir):
+    events = Warehouse.from_folder(spark, small_dir).tuning_events
+    at_once, in_slices = TuningLanding(folder / "once"), TuningLanding(folder / "slices")
+    at_once.land(events)
+    is_early = F.col("rcvd_ts") < F.lit(at(days=11))
+    for part in (~is_early, is_early, ~is_early):
+        in_slices.land(events.where(part))
+    assert bag(in_slices.accepted()) == bag(at_once.accepted())
+    assert bag(in_slices.quarantine()) == bag(at_once.quarantine())
+
+
+def test_landing_rewrites_only_the_dates_of_its_input(spark, folder):
     landing = TuningLanding(folder)
-    landing.land(source(spark, "tuning_events", [tuning(spot_lgth=0), tuning(ad_evnt_start_dt=other_day)]))
+    landing.land(source(spark, "tuning_events", [tuning(spot_lgth=0), tuning(ad_evnt_start_dt=date(2024, 1, 11))]))
+    other_day = landing.table.snapshot().where(lambda part: part["ad_evnt_start_dt"] != EVENT_DAY)
     landing.land(source(spark, "tuning_events", [tuning()]))
-    assert rows(landing.summary(), "ad_evnt_start_dt", "status") == [(EVENT_DAY, "accepted"), (other_day, "accepted")]
+    assert values(landing.summary(), "status") == ["accepted", "accepted", "bad_length"]
+    assert set(other_day) < set(landing.table.snapshot().parts)
+
+
+def test_one_address_change_writes_one_subscriber_and_buckets_get_compacted(spark, folder, monkeypatch):
+    monkeypatch.setattr(merging, "COMPACT_AT", 3)
+    history = AddressHistory(folder)
+    history.merge(source(spark, "subscriber_records", [address(sbsc_guid_key=key) for key in range(200)]))
+    storage = history.table.storage
+    initial = set(storage.snapshot().parts)
+
+    history.merge(source(spark, "subscriber_records", [address(eff_start_dt=EVENT_DAY, zip_key=4)]))
+    assert initial < set(storage.snapshot().parts)
+    assert values(storage.read(set(storage.snapshot().parts) - initial), "sbsc_guid_key") == [9, 9]
+
+    history.merge(source(spark, "subscriber_records", [address(eff_start_dt=EVENT_DAY, zip_key=5)]))
+    assert len(initial ^ set(storage.snapshot().parts)) == 2
+    assert bag(history.read(), "zip_key") == bag(storage.read(), "zip_key") == {(3,): 200, (5,): 1}
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])

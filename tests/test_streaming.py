@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airtally.sources import merging
 from airtally.sources.delivery_files import check_header
 from airtally.streaming import exposures
 from airtally.streaming.airing_join import TuningAiringJoin
@@ -91,11 +92,26 @@ def test_household_frequency_survives_a_stop_between_its_commits(spark, folder,
     schedule = Scheduled(folder, lambda home: HouseholdFrequency(home, sources))
     schedule.run([tuning(), tuning(cust_key=2), tuning(sbsc_guid_key=404)])
     with schedule.dying_job() as job:
-        die_after(getattr(job, last_commit), "commit")
+        die_after(job.seen if last_commit == "seen" else job.totals.storage, "commit")
         schedule.run([tuning(sbsc_guid_key=10, ad_evnt_start_ts=at(days=-90)), tuning(ad_evnt_key=71)], job=job)
     assert rows(schedule.run()) == [(1, "H9", 2, at(days=-90), at()), (2, "H9", 1, at(), at())]
 
 
+def test_a_small_batch_leaves_other_totals_alone_and_seen_views_get_compacted(spark, folder, monkeypatch):
+    monkeypatch.setattr(merging, "COMPACT_AT", 3)
+    job = HouseholdFrequency(folder, warehouse(spark))
+    job.apply(source(spark, "tuning_events", [tuning(cust_key=key) for key in range(100)]), 0)
+    totals = job.totals.storage
+    initial = set(totals.snapshot().parts)
+    job.apply(source(spark, "tuning_events", [tuning(ad_evnt_key=71)]), 1)
+    assert initial < set(totals.snapshot().parts)
+    assert rows(totals.read(set(totals.snapshot().parts) - initial), "cust_key", "airings") == [(1, 2)]
+
+    job.apply(source(spark, "tuning_events", [tuning(ad_evnt_key=key) for key in (70, 72)]), 2)
+    assert len(job.seen.snapshot().parts) == 1
+    assert bag(job.read(), "airings") == {(1,): 99, (3,): 1}
+
+
 def test_a_late_ad_joins_two_sessions_across_the_end_of_a_week(folder):
     def around_monday(minutes):
         return at(days=4.5, minutes=minutes)
@@ -129,12 +145,27 @@ def test_feeds_pair_within_three_days_and_unpaired_events_come_out_at_the_end(fo
     schedule = Scheduled(folder, TuningAiringJoin)
     schedule.run([tuned(1, 0), tuned(2, 0), tuned(None, 0)], [aired(3, 0), aired(None, 0), aired(5, 0)])
     schedule.run([tuned(3, 72), tuned(3, 72), tuned(4, 99)], [aired(1, 72), aired(1, 72), aired(2, 72.001)])
-    for table, feed in schedule.feeds.items():
-        feed.send(schedule.new_job().closing_rows(table))
     paired, unpaired = [(1, 600), (3, 600)] * 2, [(None, None), (2, None), (4, None)]
     assert bag(schedule.run(), "ad_evnt_key", "syscode") == Counter(paired + unpaired)
 
 
+def test_rows_out_of_order_are_joined_and_a_late_partner_withdraws_an_unpaired_event(folder):
+    def tuned(key, hours):
+        return tuning(ad_evnt_key=key, rcvd_ts=at(hours=hours))
+
+    def aired(key, hours):
+        return airing(ad_evnt_key=key, rcvd_ts=at(hours=hours))
+
+    schedule = Scheduled(folder, TuningAiringJoin)
+    schedule.run([tuned(1, 0), tuned(2, 0), tuned(3, 900)], [aired(9, 900)])
+    assert values(schedule.new_job().read_settled(), "ad_evnt_key") == [1, 2]
+    with schedule.dying_job() as job:
+        die_after(job.table, "commit")
+        schedule.run([tuned(4, 898), tuned(5, 898)], [aired(4, 898), aired(1, 5)], job=job)
+    stored = schedule.run([tuned(9, 901)])
+    assert rows(stored, "ad_evnt_key", "syscode") == [(1, 600), (2, None), (3, None), (4, 600), (5, None), (9, 600)]
+
+
 def test_continuous_delivery_keeps_repeats_and_adds_none(folder):
     schedule = Scheduled(folder, ContinuousDelivery)
     with schedule.dying_job() as job:
