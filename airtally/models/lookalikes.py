@@ -3,8 +3,8 @@
 A household's *viewer type* is the market, station and local daypart in which it sees most ads. A
 client's score for a type is a naive Bayes lift: how much more common each of the three traits is
 among the client's households than among all. Clients are scored against types, whose number the
-line-up limits, and households are fetched only from the best types until the list is full. The
-result is the exact top of each client without pairing clients with households.
+line-up limits. Households are then fetched from those types: all of them for the clients that ask,
+or, for a short list of every client, only from the best types until the list is full.
 """
 
 from __future__ import annotations
@@ -26,22 +26,39 @@ PRIOR_HOUSEHOLDS = 10
 _PAGE = 32
 
 
-def lookalike_households(extract: DataFrame, top: int = 50) -> DataFrame:
-    """Each client's ``top`` unreached households, from the markets in which it advertises.
+def score_unreached(extract: DataFrame, clients: DataFrame, all_markets: bool = True) -> DataFrame:
+    """For each ``client_id`` in ``clients``, the score of every household that it has not reached.
 
     ``score`` is a logarithm, above 0 for a household that is more like the client's than like the
-    average. Within a viewer type, those who see more ads come first.
+    average. Without ``all_markets``, only markets that the client reaches count. Ids are compared
+    exactly, repeats count once, and a client that has reached nobody gets no scores.
     """
-    households = materialize(viewer_types(extract))
-    audiences = attributable_rows(extract).select("client_id", "bgid").distinct()
-    reached = materialize(audiences.join(households.select("bgid", *TRAITS), "bgid"))
+    households, reached = _audiences(extract, extract.join(clients, "client_id", "left_semi"))
+    return (
+        _open_types(households, reached, all_markets)
+        .join(spread(households, "bgid"), TRAITS)
+        .join(reached, ["client_id", "bgid"], "left_anti")
+        .select("client_id", "bgid", "score", *TRAITS, "views")
+    )
+
+
+def lookalike_households(extract: DataFrame, top: int = 50, all_markets: bool = False) -> DataFrame:
+    """The ``top`` rows that ``score_unreached`` would give each client, found without scoring the others.
+
+    Within a viewer type, those who see more ads come first.
+    """
+    households, reached = _audiences(extract, extract)
     in_order = with_place(households, TRAITS, -F.col("views"), "bgid")
 
     unreached = F.col("size") - F.col("reached")
     still_needed = top - (F.sum(unreached).over(_best_first()) - unreached)
     last_place = F.least(F.col("needed") + F.col("reached"), F.col("size")) - 1
     pages = (
-        _best_types(households, reached, top)
+        _open_types(households, reached, all_markets)
+        .withColumn("type_rank", F.row_number().over(_best_first()))
+        .where(F.col("type_rank") <= top)
+        .join(_reached_by_type(reached), ["client_id", *TRAITS], "left")
+        .fillna(0, ["reached"])
         .withColumn("needed", still_needed)
         .where(F.col("needed") > 0)
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_place / _PAGE))))
@@ -75,28 +92,37 @@ def viewer_types(extract: DataFrame) -> DataFrame:
     )
 
 
-def _best_types(households: DataFrame, reached: DataFrame, top: int) -> DataFrame:
-    """Each client's ``top`` types with a household left, with ``score``, ``size`` and ``reached``."""
+def _audiences(extract: DataFrame, client_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All households with their types, and those that each client of ``client_rows`` has reached."""
+    households = materialize(viewer_types(extract))
+    audiences = attributable_rows(client_rows).select("client_id", "bgid").distinct()
+    return households, materialize(audiences.join(households.select("bgid", *TRAITS), "bgid"))
+
+
+def _reached_by_type(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("client_id", *TRAITS).agg(F.count("*").alias("reached"))
+
+
+def _open_types(households: DataFrame, reached: DataFrame, all_markets: bool) -> DataFrame:
+    """Each client's ``score`` for the types in which it has a household left to reach, and their ``size``."""
     types = households.groupBy(*TRAITS).agg(F.count("*").alias("size"))
-    client_types = reached.groupBy("client_id", *TRAITS).agg(F.count("*").alias("reached"))
+    client_types = _reached_by_type(reached)
     used_up = F.when(F.col("reached") == F.col("size"), F.struct(*TRAITS))
+    in_scope = types.agg(F.collect_set("geography")).scalar() if all_markets else F.map_keys("for_geography")
+    exhausted = client_types.join(types, TRAITS).groupBy("client_id", "geography")
     markets = (
-        client_types.join(types, TRAITS)
-        .groupBy("client_id", "geography")
-        .agg(F.collect_list(used_up).alias("used_up"))
-        .join(_client_profiles(types, client_types, households.count()), "client_id")
+        _client_profiles(types, client_types, households.count())
+        .withColumn("geography", in_scope)
+        .withColumn("geography", F.explode("geography"))
+        .join(exhausted.agg(F.collect_list(used_up).alias("used_up")), ["client_id", "geography"], "left")
     )
     against = F.log1p(F.col("audience") / PRIOR_HOUSEHOLDS)
     score = sum(F.zeroifnull(F.try_element_at(f"for_{trait}", trait)) - against for trait in TRAITS)
     return (
         spread(markets, "client_id")
         .join(types, "geography")
-        .where(~F.array_contains("used_up", F.struct(*TRAITS)))
+        .where(~F.array_contains("used_up", F.struct(*TRAITS)).eqNullSafe(True))
         .select("client_id", *TRAITS, "size", score.alias("score"))
-        .withColumn("type_rank", F.row_number().over(_best_first()))
-        .where(F.col("type_rank") <= top)
-        .join(client_types, ["client_id", *TRAITS], "left")
-        .fillna(0, ["reached"])
     )
 
 

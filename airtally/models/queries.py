@@ -63,6 +63,12 @@ def campaign_order_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_links.propose_orders(Warehouse.from_folder(spark, data_dir))
 
 
-def household_lookalike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each client, the 50 unreached households that view most like those it has reached."""
-    return lookalikes.lookalike_households(Warehouse.from_folder(spark, data_dir).history)
+def household_lookalike_scores(spark: SparkSession, data_dir: str, all_markets: bool = True) -> DataFrame:
+    """For each client that has requested an audience, how much every unreached household resembles its own."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return lookalikes.score_unreached(warehouse.history, warehouse.audience_requests, all_markets)
+
+
+def top_lookalike_prospects(spark: SparkSession, data_dir: str, top: int = 50, all_markets: bool = True) -> DataFrame:
+    """For every client, the ``top`` unreached households that view most like those it has reached."""
+    return lookalikes.lookalike_households(Warehouse.from_folder(spark, data_dir).history, top, all_markets)

@@ -19,16 +19,12 @@ from airtally.sources.workspace import cached, materialize
 # A value needs this many examples before its own rate counts as much as the overall one.
 _PRIOR_EXAMPLES = 20
 
-# Examples whose effects all lie this close together are fitted as one weighted point, their mean.
-# The regression then iterates over a table whose size does not grow with the data.
-_CELL_WIDTH = 0.1
-
 
 def predict_from_rates(examples: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
     """Learn ``label`` from the rows marked ``training``; return the others with ``probability``.
 
     The keys are integer columns. A null is a value like any other, and a value unseen in training
-    gets the overall rate.
+    gets the overall rate. Every training row counts; identical ones are fitted as one weighted row.
     """
     examples = materialize(examples)
     training = examples.where("training")
@@ -47,13 +43,8 @@ def predict_from_rates(examples: DataFrame, label: str, keys: Sequence[str]) ->
         return rows
 
     features = [f"{key}_effect" for key in keys]
-    cells = (
-        with_effects(training)
-        .groupBy(label, *(F.floor(F.col(name) / _CELL_WIDTH) for name in features))
-        .agg(F.count("*").alias("examples"), *(F.avg(name).alias(name) for name in features))
-    )
-    with cached(cells):
-        model = fit_logistic(cells, label, features, weight="examples")
+    with cached(with_effects(training).groupBy(label, *features).count()) as weighted:
+        model = fit_logistic(weighted, label, features, weight="count")
     return with_effects(examples.where("NOT training")).withColumn("probability", model.probability())
 
 

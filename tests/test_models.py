@@ -166,7 +166,8 @@ def test_order_proposals_find_the_true_contract_of_sample_campaigns_given_a_typo
     assert len(right) / len({campaign for campaign, _, _ in truth}) > 0.9
 
 
-def test_lookalikes_equal_scoring_every_household(spark):
+@pytest.mark.parametrize("all_markets", [False, True])
+def test_lookalikes_equal_scoring_every_household(spark, all_markets):
     draw, top = random.Random(15), 12
     traits = {f"H{n}": (draw.choice("123"), draw.choice("aaabc"), draw.choice([0, 6])) for n in range(400)}
     sizes = {"A": 1, "B": 30, "C": 330, "D": 396}
@@ -187,14 +188,20 @@ def test_lookalikes_equal_scoring_every_household(spark):
 
     history = [view(bgid, None) for bgid in traits] + [make.exposure(bgid="-1")]
     history += [view(bgid, client) for client, audience in audiences.items() for bgid in audience] * 2
-    prospects = lookalikes.lookalike_households(source(spark, "exposure_history", history), top)
+    extract = source(spark, "exposure_history", history)
+    prospects = lookalikes.lookalike_households(extract, top, all_markets)
     found = rows(prospects, "client_id", "prospect_rank", "bgid", "score")
+    requests = frame(spark, "client_id string", zip(["A", "A", "C", "d", "unknown", None]))
+    uncut = rows(lookalikes.score_unreached(extract, requests, all_markets), "client_id", "bgid", "score")
+    requested = []
     for client, audience in audiences.items():
-        markets = {traits[member][0] for member in audience}
+        markets = set("123") if all_markets else {traits[member][0] for member in audience}
         scores = {bgid: score(audience, bgid) for bgid in traits.keys() - audience if traits[bgid][0] in markets}
         listed = {bgid: value for owner, _, bgid, value in found if owner == client}
         assert list(listed.values()) == pytest.approx(sorted(scores.values(), reverse=True)[:top])
         assert listed == pytest.approx({bgid: scores[bgid] for bgid in listed})
+        requested += [(client, bgid, pytest.approx(scores[bgid])) for bgid in sorted(scores) if client in "AC"]
+    assert uncut == requested
 
 
 def test_lookalikes_are_reached_later_more_often_than_other_households(spark, sample_dir):
