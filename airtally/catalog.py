@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("operators", "plans", "streaming", "quality", "reports", "models")
+_PACKAGES = ("operators", "plans", "streaming", "quality", "reports", "models", "attribution")
 
 
 def named_queries() -> dict[str, Query]:

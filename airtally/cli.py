@@ -7,8 +7,9 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from airtally.attribution.credits import CreditTable, conversion_credits
 from airtally.catalog import named_queries
 from airtally.config import (
     REPAIRED_MATCH,
@@ -18,16 +19,18 @@ from airtally.config import (
     LoadOptions,
     RunStamp,
 )
+from airtally.models import lookalikes
 from airtally.operators.extract import Load
 from airtally.plans import extract_table, load, reconcile, unload
 from airtally.plans.address_history import AddressHistory
 from airtally.plans.beacon_store import BeaconStore
-from airtally.plans.extract_table import ExtractTable
+from airtally.plans.extract_table import ExtractTable, UnknownLoad
 from airtally.plans.landing import TuningLanding
 from airtally.plans.ledger import ExposureLedger
-from airtally.quality.loads import audit_weekly_load
+from airtally.quality.loads import audit_on_demand_load, audit_weekly_load
 from airtally.session import build_session
 from airtally.sources.client_file import read_client_file
+from airtally.sources.delivery_files import AlreadyDelivered
 from airtally.sources.folders import Folder
 from airtally.sources.schemas import EXTRACT, no_rows
 from airtally.sources.warehouse import Warehouse
@@ -89,8 +92,12 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on zero spot lengths and over-long text"},
     "--every": {"help": "keep running at this interval, like '5 minutes'; default: catch up"},
     "--max-batch-bytes": {"type": int, "help": "most input to take into one batch"},
+    "--enclose-text": {"action": "store_true", "help": "put every text field in double quotes"},
+    "--top": {"type": int, "help": "list so many households for every client; default: all, for the requests"},
+    "--own-markets": {"action": "store_true", "help": "keep to the markets that a client reaches"},
 }
 _LOAD_OPTIONS = "--history-limit --repaired-match --strict"
+_RUN_OPTIONS = f"--outbox --enclose-text --run-date --load-time {_LOAD_OPTIONS}"
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
 
@@ -113,27 +120,27 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Show what a weekly load would cover and expire."""
     warehouse, extract = _warehouse(spark, args), _extract(spark, args).read()
-    audit = audit_weekly_load(warehouse, extract, args.run_date, args.history_limit)
-    for item, value in audit.orderBy("item", "value").collect():
-        print(item, value)
+    _print_items(audit_weekly_load(warehouse, extract, args.run_date, args.history_limit))
+
 
+@_command("preflight", "--sources --extract --sequence --clients --start --end", "--history-limit")
+def _preflight(spark: SparkSession, args: Namespace) -> None:
+    """Show what an on-demand load would cover, replace and expire."""
+    warehouse, extract = _warehouse(spark, args), _extract(spark, args).read()
+    entries = read_client_file(spark, args.clients)
+    _print_items(audit_on_demand_load(warehouse, extract, entries, _dates(args), args.sequence, args.history_limit))
 
-@_command("weekly", "--sources --extract --sequence", f"--outbox --run-date --load-time {_LOAD_OPTIONS}")
+
+@_command("weekly", "--sources --extract --sequence", _RUN_OPTIONS)
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Load the last two weeks for the tagged clients; with --outbox, deliver as well."""
     _run(Load.weekly(_warehouse(spark, args), _stamp(args), _options(args)), args)
 
 
-@_command(
-    "on-demand",
-    "--sources --extract --sequence --clients --start --end",
-    f"--outbox --run-date --load-time {_LOAD_OPTIONS}",
-)
+@_command("on-demand", "--sources --extract --sequence --clients --start --end", _RUN_OPTIONS)
 def _on_demand(spark: SparkSession, args: Namespace) -> None:
     """Load a date range for a list of clients; with --outbox, deliver as well."""
-    if args.end < args.start:
-        raise SystemExit("--end is before --start")
-    entries, dates = read_client_file(spark, args.clients), DateRange(args.start, args.end)
+    entries, dates = read_client_file(spark, args.clients), _dates(args)
     _run(Load.on_demand(_warehouse(spark, args), entries, dates, _stamp(args), _options(args)), args)
 
 
@@ -146,15 +153,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     load.backfill_weekly_loads(_warehouse(spark, args), _extract(spark, args), stamps, _options(args))
 
 
-@_command("unload", "--extract --outbox", "--sequence --quarantine")
+@_command("unload", "--extract --outbox", "--sequence --quarantine --enclose-text")
 def _unload(spark: SparkSession, args: Namespace) -> None:
     """Deliver a load, by default the newest; with --quarantine, hold back unusable rows."""
     rows, outbox = _extract(spark, args).read_load(args.sequence), Folder(spark, args.outbox)
     if args.quarantine:
         quarantine = unload.faulty_rows_table(Folder(spark, args.quarantine))
-        print(unload.unload_validated(rows, outbox, quarantine))
+        print(unload.unload_validated(rows, outbox, quarantine, enclose_text=args.enclose_text))
     else:
-        print(unload.unload(rows, outbox))
+        print(unload.unload(rows, outbox, enclose_text=args.enclose_text))
 
 
 @_command("redeliver", "--extract --outbox --sequence")
@@ -190,11 +197,13 @@ def _rollback(spark: SparkSession, args: Namespace) -> None:
 
 @_command("purge", "--sources --extract")
 def _purge(spark: SparkSession, args: Namespace) -> int:
-    """Delete retired households; list the old folders left to remove, and exit with 1 if any."""
+    """Delete retired households; list the other folders that still hold them, and exit with 1 if any."""
     left = extract_table.purge_retired_households(_extract(spark, args), _warehouse(spark, args).xref)
-    for path in left:
+    for path in left.superseded:
         print(path)
-    return int(bool(left))
+    for path in left.unpublished:
+        logging.getLogger(__name__).warning("remove %s too, unless its load is still running", path)
+    return int(any(left))
 
 
 @_command("status", "--extract")
@@ -211,7 +220,7 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 @_command("land-tuning", "--sources --output")
 def _land_tuning(spark: SparkSession, args: Namespace) -> None:
-    """Store the valid tuning events by date and quarantine the rest."""
+    """Add tuning events, late ones too, to their dates; quarantine the unusable ones."""
     TuningLanding(Folder(spark, args.output)).land(_warehouse(spark, args).tuning_events)
 
 
@@ -233,6 +242,24 @@ def _merge_ledger(spark: SparkSession, args: Namespace) -> None:
     ExposureLedger(Folder(spark, args.output)).merge_loads(_extract(spark, args).read())
 
 
+@_command("attribute", "--sources --extract --output")
+def _attribute(spark: SparkSession, args: Namespace) -> None:
+    """Credit the conversions to earlier exposures; the stored credits of their weeks are replaced."""
+    credits = conversion_credits(_warehouse(spark, args).conversions, _extract(spark, args).read())
+    CreditTable(Folder(spark, args.output)).replace_weeks(credits)
+
+
+@_command("lookalikes", "--extract --output", "--sources --top --own-markets")
+def _lookalikes(spark: SparkSession, args: Namespace) -> None:
+    """Score unreached households: all for the audience requests in --sources, or the --top of every client."""
+    extract, all_markets = _extract(spark, args).read(), not args.own_markets
+    if args.top:
+        scores = lookalikes.lookalike_households(extract, args.top, all_markets)
+    else:
+        scores = lookalikes.score_unreached(extract, _warehouse(spark, args).audience_requests, all_markets)
+    scores.write.parquet(args.output)
+
+
 @_command("stream", "job --feeds --output", "--sources --every --max-batch-bytes")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job; those that look up clients or households need --sources."""
@@ -275,6 +302,17 @@ def _extract(spark: SparkSession, args: Namespace) -> ExtractTable:
     return table
 
 
+def _print_items(report: DataFrame) -> None:
+    for item, value in report.orderBy("item", "value").collect():
+        print(item, value)
+
+
+def _dates(args: Namespace) -> DateRange:
+    if args.end < args.start:
+        raise SystemExit("--end is before --start")
+    return DateRange(args.start, args.end)
+
+
 def _stamp(args: Namespace) -> RunStamp:
     load_time = args.load_time or datetime.now(timezone.utc)
     return RunStamp(args.sequence, args.run_date or load_time.date(), load_time)
@@ -292,7 +330,7 @@ def _options(args: Namespace) -> LoadOptions:
 def _run(job: Load, args: Namespace) -> None:
     spark = job.warehouse.spark
     if args.outbox:
-        print(unload.load_and_deliver(job, _extract(spark, args), Folder(spark, args.outbox)))
+        print(unload.load_and_deliver(job, _extract(spark, args), Folder(spark, args.outbox), args.enclose_text))
     else:
         load.run_load(job, _extract(spark, args))
 
@@ -315,5 +353,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with own_workspaces():
-        return args.run(spark, args) or 0
+    try:
+        with own_workspaces():
+            return args.run(spark, args) or 0
+    except (UnknownLoad, AlreadyDelivered) as refusal:
+        raise SystemExit(str(refusal)) from refusal

@@ -23,5 +23,8 @@ ON_DEMAND_DELIVERY_DATES = DateRange(date(2024, 1, 1), date(2024, 1, 14))
 ROLLBACK_SEQUENCE = 99
 REDELIVERY_SEQUENCE = 96
 
+LIFT_AD_DATES = DateRange(date(2023, 12, 4), date(2023, 12, 17))
+LIFT_OUTCOME_DATES = DateRange(date(2023, 12, 18), date(2023, 12, 24))
+
 # Models learn from what happened before this instant and score the rest.
 TRAINING_END = datetime(2024, 1, 22, tzinfo=timezone.utc)

@@ -101,6 +101,10 @@ def seen(time: datetime | None, **changes) -> dict:
     return exposure(viewership_start_ts_utc=time, **changes)
 
 
+def conversion(time: datetime | None = NOON, **changes) -> dict:
+    return dict(conv_key=1, client_id="A", bgid="H1", conv_ts=time, value_cents=None, rcvd_ts=at(days=9)) | changes
+
+
 def customer(**changes) -> dict:
     return dict(cust_key=1, cust_id=11, cust_nm="Acme", cust_nbr="1001", regn_nm="NORTH") | changes
 

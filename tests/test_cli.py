@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from airtally.attribution.credits import CreditTable
 from airtally.cli import main
 from airtally.definitions import definition
 from airtally.plans.extract_table import ExtractTable
@@ -46,10 +47,10 @@ def test_a_week_from_audit_to_reconciled_delivery(spark, run, small_dir):
 def test_an_on_demand_load_from_a_list_file(spark, run, small_dir, tmp_path):
     requested = fetch("SELECT cust_nbr FROM crm_records WHERE kind = 'request' AND cust_nbr <> ''", small_dir)
     (tmp_path / "clients.txt").write_text("".join(f"{number}\n" for (number,) in requested))
-    run(
-        "on-demand --sources {sources} --extract {extract} --sequence 101 --clients {tmp}/clients.txt"
-        " --start 2024-01-01 --end 2024-01-14 --run-date 2024-01-24"
-    )
+    request = " --sources {sources} --extract {extract} --sequence 101 --clients {tmp}/clients.txt"
+    request += " --start 2024-01-01 --end 2024-01-14"
+    assert {"replaced_rows 0", "window_end 2024-01-14"} < set(run("preflight" + request))
+    run("on-demand" + request + " --run-date 2024-01-24")
     (delivery,) = run("unload --extract {extract} --outbox {tmp}/outbox")
     assert_matches_sql(read_delivery(Folder(spark, delivery)), definition("ondemand_load_and_deliver"), small_dir)
 
@@ -80,6 +81,21 @@ def test_a_mistyped_table_path_delivers_nothing(run, folder):
     assert not (folder / "outbox").exists()
 
 
+@pytest.mark.parametrize("command", ["unload", "redeliver"])
+def test_a_sequence_that_the_table_lacks_delivers_nothing(run, folder, command):
+    with pytest.raises(SystemExit, match="no load 404"):
+        run(command + " --extract {extract} --outbox {tmp}/outbox --sequence 404")
+    assert not (folder / "outbox").exists()
+
+
+def test_attribution_and_lookalike_commands(spark, run, folder, small_dir):
+    run("attribute --sources {sources} --extract {extract} --output {tmp}/credits")
+    totals = CreditTable(folder / "credits").campaign_totals()
+    assert_matches_sql(totals, definition("conversion_attribution"), small_dir)
+    run("lookalikes --extract {extract} --output {tmp}/prospects --top 2")
+    assert set(values(spark.read.parquet((folder / "prospects").path), "prospect_rank")) == {1, 2}
+
+
 def test_stream_and_query_commands(spark, run, folder):
     Feed(folder / "feeds/ott_events", "ott_events").send(source(spark, "ott_events", [beacon()]))
     run("stream hourly-delivery --feeds {tmp}/feeds --output {tmp}/hourly --max-batch-bytes 1000000")
