@@ -4,6 +4,8 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from airtally.defaults import WEEKLY_RUN
+from airtally.operators.extract import Load
+from airtally.operators.products import EXPOSURE_COLUMNS
 from airtally.operators.subscribers import subscriber_households
 from airtally.quality import arrivals, client_lists, dimensions, identity, loads, matching
 from tests import builders as make
@@ -159,3 +161,86 @@ def test_placeholders_tie_nothing_but_their_rows_still_do(spark):
     sources = warehouse(spark, subscriber_records=records)
     clusters = identity.identity_clusters(sources.crosswalk, sources.xref)
     assert rows(clusters) == [(3, 3, 1, 0), (4, 4, 1, 0), (9, 9, 2, 1), (10, 9, 2, 1)]
+
+
+def test_current_rows_are_counted_by_the_marker_of_each_dimension(spark):
+    added = {
+        "customer_master": [make.master(cust_nbr=" 1001 "), make.master(eff_end_dt=None), make.master(cust_nbr=None)],
+        "subscriber_records": [
+            make.address(eff_end_dt=make.CLOSED),
+            make.address(sbsc_guid_key=-1, eff_end_dt=make.CLOSED),
+            make.xref(curr_flg="y"),
+            make.xref(sia_id=None),
+        ],
+        "ref_dims": [make.zone(inact_ind=1), dict(kind="section", site_sctn_key=8, eff_end_dt=make.OPEN)],
+    }
+    assert rows(dimensions.current_row_counts(warehouse(spark, plus=added))) == [
+        ("address", "-1", 1, 0),
+        ("address", "9", 2, 1),
+        ("master", "NORTH:1001", 3, 2),
+        ("section", "8", 2, 1),
+        ("station", "4", 1, 1),
+        ("xref", "S9", 2, 1),
+        ("zip_market", "3", 1, 1),
+        ("zip_zone", "3", 1, 1),
+        ("zone", "600", 2, 2),
+    ]
+
+
+def test_the_profile_tells_nulls_placeholders_and_empty_text_apart(spark):
+    history = [exposure(campaign=name, spot_id=-1) for name in (None, "-1", "-1", "", "a", "A", "a ")]
+    profile = rows(loads.column_profile(source(spark, "exposure_history", [*history, exposure(ld_seq_nbr=None)])))
+    assert len(profile) == 20
+    assert (1, "LINEAR", "campaign", 7, 1, 2, 1, 5) in profile
+    assert (1, "LINEAR", "spot_id", 7, 0, 7, 0, 1) in profile
+    assert (None, "LINEAR", "bgid", 1, 0, 0, 0, 1) in profile
+
+
+def test_conversion_losses_list_cut_names_and_altered_creative_ids(spark):
+    long_name = dict(kind="station", stn_key=4, stn_norm_nm="N" * 51, eff_end_dt=make.OPEN)
+    lettered = dict(kind="creative", crtv_key=60, crtv_id="7a", crtv_nm="Teaser")
+    sources = warehouse(spark, plus={"ref_dims": [long_name], "ad_catalog": [lettered]})
+    assert rows(loads.conversion_losses(Load.weekly(sources, WEEKLY_RUN))) == [
+        ("LINEAR", "station", "N" * 51, "N" * 50, 1),
+        ("STREAMING_TV", "spot_id", "0077", "77", 1),
+        ("STREAMING_TV", "spot_id", "7a", None, 1),
+    ]
+
+
+def test_a_zip_with_three_offsets_triples_the_views_of_its_subscribers(spark):
+    def view(bgid, offset, client="A"):
+        return exposure(bgid=bgid, spot_local_utc_offset=offset, client_id=client, campaign=None)
+
+    views = [view("H1", -5), view("H1", -6), view("H1", -7), view("H2", -6), view("H2", -6, None)]
+    exposures = source(spark, "exposure_history", views).select(*EXPOSURE_COLUMNS)
+    assert rows(dimensions.fanout_inflation(exposures)) == [(None, 1, 1, 0, 1, 1.0), ("A", 4, 2, 1, 3, 2.0)]
+
+
+def test_a_family_follows_chains_of_accounts_and_shares_its_tag(spark):
+    ties = [("A1", " 1002 "), ("A2", "1002"), ("A2", "0999"), ("A2", "0999"), ("1001", "2000"), ("A2", " ")]
+    unusable = [make.traffic(trfc_id="2000", current_flg="N"), make.traffic(trfc_id="2000", trfc_typ="Agency")]
+    added = [make.traffic(acct_id=account, trfc_id=number) for account, number in ties] + unusable
+    assert rows(identity.account_families(warehouse(spark, plus={"crm_records": added}))) == [
+        ("0999", "0999", 3, 2, False, True),
+        ("1001", "0999", 3, 2, True, True),
+        ("1002", "0999", 3, 2, True, True),
+        ("2000", "2000", 1, 1, False, False),
+    ]
+
+
+def test_the_repaired_rule_gains_padded_numbers_and_loses_wildcards(spark):
+    customers = [make.customer(cust_key=2, cust_nbr=" 1001"), make.customer(cust_key=3, cust_id=13)]
+    by_name = make.advertiser(advtsr_key=51, advtsr_xtrn_id=None, advtsr_nm="Acme_1001")
+    added = {
+        "ad_customers": customers,
+        "ad_orders": [make.order(cust_id=13, ctrc_nbr="555_01")],
+        "ad_catalog": [by_name],
+        "ott_campaigns": [make.campaign(cmpgn_key=41, advtsr_key=51)],
+    }
+    assert rows(matching.rule_change_effect(warehouse(spark, plus=added))) == [
+        (40, 1, "same"),
+        (40, 2, "gained"),
+        (40, 3, "lost"),
+        (41, 1, "gained"),
+        (41, 2, "gained"),
+    ]

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from airtally.reports import delivery, duplication, journeys, linear_viewing, reach, streaming_viewing
-from tests.builders import airing, at, beacon, campaign, exposure, rows, seen, source, stretch, tuning
+from tests.builders import airing, at, beacon, campaign, exposure, frame, rows, seen, source, stretch, tuning
 
 OTT = "STREAMING_TV"
 
@@ -146,3 +146,43 @@ def test_a_pause_counts_only_between_active_days_of_the_flight(spark):
         source(spark, "ott_campaigns", flights), source(spark, "ott_events", log)
     )
     assert rows(report) == [(40, 1, 4, 1, 4, 2), (41, 0, 0, 0, 0, 0)]
+
+
+def test_the_rollup_adds_up_rows_but_counts_households_anew_at_each_depth(extract):
+    history = [
+        exposure(),
+        exposure(geography="-1", client_id="B"),
+        exposure(product=OTT, bgid="-1", client_id=None, impression_contribution=None),
+        exposure(ld_seq_nbr=None),
+    ]
+    assert rows(delivery.market_rollup(extract(history))) == [
+        (1, 0, None, None, None, 3, 2, 1, 2),
+        (1, 1, "LINEAR", None, None, 2, 2, 1, 2),
+        (1, 1, OTT, None, None, 1, 0, 0, 0),
+        (1, 2, "LINEAR", "-1", None, 1, 1, 1, 1),
+        (1, 2, "LINEAR", "501", None, 1, 1, 1, 1),
+        (1, 2, OTT, "501", None, 1, 0, 0, 0),
+        (1, 3, "LINEAR", "-1", "CLASSIC", 1, 1, 1, 1),
+        (1, 3, "LINEAR", "501", "CLASSIC", 1, 1, 1, 1),
+        (1, 3, OTT, "501", "CLASSIC", 1, 0, 0, 0),
+    ]
+
+
+def test_top_stations_break_ties_by_name_and_stop_at_five(extract):
+    load = [exposure(station=name) for name in ("z", "z", "b", "B", "c", "d", "e", "-1", "-1", "-1")]
+    load += [exposure(station="z", bgid="-1", impression_contribution=None), exposure(client_id=None)]
+    assert rows(delivery.top_stations(extract(load)), "station_rank", "station", "impressions", "households") == [
+        (1, "z", 2, 1),
+        *((rank, name, 1, 1) for rank, name in enumerate("Bbcd", 2)),
+    ]
+
+
+def test_penetration_relates_reached_households_to_those_living_in_the_market(spark, extract):
+    load = [exposure(), exposure(product=OTT), exposure(bgid="H2"), exposure(bgid="-1"), exposure(geography="502")]
+    routes = [(1, "H1"), (1, "H1"), (2, "H2"), (2, "H3"), (3, "H4"), (3, "-1"), (4, "H5")]
+    households = frame(spark, "sbsc_guid_key long, bgid string", routes)
+    places = frame(spark, "sbsc_guid_key long, geography string", [(key, "501") for key in (1, 1, 2, 3)])
+    assert rows(reach.market_penetration(extract(load), households, places)) == [
+        ("A", "501", 2, 2, 1, 4, 0.5),
+        ("A", "502", 1, 1, 0, 0, None),
+    ]
