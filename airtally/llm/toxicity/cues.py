@@ -1,7 +1,8 @@
 """A sparse noisy-OR classifier over words and word beginnings.
 
-Each distinct word that has a cue makes its text toxic with that cue's probability. Unlike an average over
-words, this lets one insult count in full in a text of any length.
+Each distinct word that has a cue makes its text toxic with that cue's probability. Unlike an average
+over words, this lets one insult count in full in a text of any length. A cue that clean texts have
+too is likelier to be an accident in a long text, so its odds fall in proportion to the length.
 """
 
 from __future__ import annotations
@@ -23,21 +24,32 @@ _STEM_BYTES = range(3, 9)
 _CUE_PRICE = 7.0
 _SUPPORT_BONUS = 0.5
 _CLEAN_PSEUDO_COUNT = 0.25
+# A word in so many toxic examples, and so many times fewer clean ones, is a cue even if others explain them.
+_ATTESTED_EXAMPLES, _ATTESTED_ODDS = 8, 9
+# No UTF-8 has the byte 0xFF, so it sets the keys of whole words apart from those of beginnings.
+_WHOLE_WORD = np.uint64(0xFF << 56)
 _REFINEMENTS = 60
 
 
 @dataclass(frozen=True)
 class Cues:
-    """The sorted keys of the cues, their probabilities, and the probability of a text without any."""
+    """Each cue's key and probability, and whether it is ``ambiguous``: also found in clean examples.
+
+    ``leak`` is the probability for a text without cues, and ``usual_bytes`` the examples' mean length.
+    """
 
     keys: np.ndarray
     strengths: np.ndarray
+    ambiguous: np.ndarray
     leak: float
+    usual_bytes: float
 
     def score(self, restored: pa.Array) -> np.ndarray:
         """The probability that each restored text is toxic."""
         texts, cues = _occurrences(restored, self.keys)
-        return _toxic_chance(texts, self.strengths[cues], self.leak, len(restored))
+        exposure = np.where(self.ambiguous[cues], pc.binary_length(restored).to_numpy()[texts] / self.usual_bytes, 1)
+        strengths = self.strengths[cues]
+        return _toxic_chance(texts, strengths / (strengths + (1 - strengths) * exposure), self.leak, len(restored))
 
 
 def fit_cues(examples: DataFrame, max_candidates: int) -> Cues:
@@ -46,7 +58,7 @@ def fit_cues(examples: DataFrame, max_candidates: int) -> Cues:
     Spark counts every feature by label. The ``max_candidates`` most telling ones are then looked up
     in the toxic examples, and only that small matrix is fitted locally.
     """
-    n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
+    n_toxic, n_all, usual_bytes = examples.agg(F.count_if("toxic"), F.count("*"), F.avg(F.octet_length("text"))).first()
     base_rate = (n_toxic + 0.1) / (n_all + 1)
     share = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
     candidates = (
@@ -70,19 +82,29 @@ def fit_cues(examples: DataFrame, max_candidates: int) -> Cues:
     matrix = examples.where("toxic").mapInArrow(candidates_in, "fingerprint long, found array<int>")
     lists = matrix.toArrow().sort_by("fingerprint")["found"].combine_chunks()
     texts, found = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    return _fit(keys, candidates["n_clean"].to_numpy()[order] + _CLEAN_PSEUDO_COUNT, texts, found, n_toxic, n_all)
-
-
-def _fit(keys: np.ndarray, n_clean: np.ndarray, texts: np.ndarray, found: np.ndarray, n_toxic: int, n_all: int) -> Cues:
-    """Add the cue that explains most while one pays its price; then refine them all by EM."""
-    strengths, unexplained = np.zeros(len(keys)), np.ones(n_toxic)
-    bonus = _SUPPORT_BONUS * np.minimum(np.bincount(found, minlength=len(keys)), _CUE_PRICE)
+    n_clean = candidates["n_clean"].to_numpy()[order]
+    strengths, leak = _fit(n_clean + _CLEAN_PSEUDO_COUNT, texts, found, n_toxic, n_all)
+
+    support = candidates["n_toxic"].to_numpy()[order]
+    attested = (keys >= _WHOLE_WORD) & (support >= _ATTESTED_EXAMPLES) & (support > _ATTESTED_ODDS * n_clean)
+    strengths = np.maximum(strengths, attested * support / (support + n_clean + 1))
+    used = strengths > 0
+    return Cues(keys[used], strengths[used], n_clean[used] > 0, leak, usual_bytes or 1.0)
+
+
+def _fit(
+    n_clean: np.ndarray, texts: np.ndarray, found: np.ndarray, n_toxic: int, n_all: int
+) -> tuple[np.ndarray, float]:
+    """Strengths and leak: add the cue that explains most while one pays its price, then refine by EM."""
+    n_keys = len(n_clean)
+    strengths, unexplained = np.zeros(n_keys), np.ones(n_toxic)
+    bonus = _SUPPORT_BONUS * np.minimum(np.bincount(found, minlength=n_keys), _CUE_PRICE)
     while True:
         leak = (unexplained.sum() + 0.1) / (unexplained.sum() + n_all - n_toxic + 1)
-        open_cases = np.bincount(found, unexplained[texts], len(keys))
+        open_cases = np.bincount(found, unexplained[texts], n_keys)
         trial = open_cases / (open_cases + n_clean)
         clean = (1 - leak) * unexplained[texts]
-        gains = np.bincount(found, np.log((1 - clean * (1 - trial[found])) / (1 - clean)), len(keys))
+        gains = np.bincount(found, np.log((1 - clean * (1 - trial[found])) / (1 - clean)), n_keys)
         gains = np.where(strengths > 0, 0, gains + n_clean * np.log1p(-trial) + bonus)
         if gains.max(initial=0) < _CUE_PRICE:
             break
@@ -94,9 +116,9 @@ def _fit(keys: np.ndarray, n_clean: np.ndarray, texts: np.ndarray, found: np.nda
     texts, found = texts[strengths[found] > 0], found[strengths[found] > 0]
     for _ in range(_REFINEMENTS):
         blame = 1 / _toxic_chance(texts, strengths[found], leak, n_toxic)
-        strengths *= np.bincount(found, blame[texts], len(keys)) / (np.bincount(found, minlength=len(keys)) + n_clean)
+        strengths *= np.bincount(found, blame[texts], n_keys) / (np.bincount(found, minlength=n_keys) + n_clean)
         leak = (leak * blame.sum() + 0.1) / (n_all + 1)
-    return Cues(keys[strengths > 0], strengths[strengths > 0], float(leak))
+    return strengths, float(leak)
 
 
 def _toxic_chance(texts: np.ndarray, strengths: np.ndarray, leak: float, n_texts: int) -> np.ndarray:
@@ -107,7 +129,7 @@ def _features(restored: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     """Text, hash and key of all words, then of their beginnings of each length, whose key is their bytes."""
     content, bounds = flat_values(restored)
     starts, ends, counts = word_spans(content != ord(" "), bounds)
-    texts, words = owners_of(counts), hash_spans(content, starts, ends) | np.uint64(0xFF << 56)
+    texts, words = owners_of(counts), hash_spans(content, starts, ends) | _WHOLE_WORD
     yield texts, words, words
     heads = octets(content)[starts]
     for stem in _STEM_BYTES:

@@ -15,6 +15,8 @@ from airtally.llm.toxicity.decoder import restore
 from airtally.llm.toxicity.language_model import CharacterModel, fit_character_model
 from airtally.sources.workspace import new_workspace
 
+_SHINGLE_WORDS = 5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -30,10 +32,14 @@ def fit_toxicity_model(
     """Count the character model on all ``docs``, and learn cues from ``labels`` (``doc_id``, ``toxic``).
 
     The cues are fitted on at most ``max_examples`` labelled ids, chosen by hash, and picked from
-    ``max_candidates`` features. Null ids and labels are ignored. An id or a text that is labelled
-    several times is one example, toxic if any label says so. Without toxic examples there are no
-    cues, and every score is low.
+    ``max_candidates`` features. Null ids and labels are ignored, and an id with several labels is
+    toxic if any says so. Examples with the same label and MinHash, as copies and most near copies
+    have, count once. Without toxic examples there are no cues, and every score is low.
     """
+
+    def shingle_hash(_: Column, place: Column) -> Column:
+        return F.xxhash64(F.slice("words", place + 1, _SHINGLE_WORDS))
+
     characters = fit_character_model(docs)
     with new_workspace(docs.sparkSession) as workspace:
         chosen = (
@@ -46,8 +52,9 @@ def fit_toxicity_model(
         examples = (
             docs.select("doc_id", readable_text().alias("text"))
             .join(broadcast_if_few(stored(chosen, workspace)), "doc_id")
-            .groupBy("text")
-            .agg(F.max("toxic").alias("toxic"))
+            .withColumn("words", F.explode(F.array(F.split("text", " "))))
+            .groupBy(F.array_min(F.transform("words", shingle_hash)), "toxic")
+            .agg(F.min("text").alias("text"))
             .select(F.xxhash64("text").alias("fingerprint"), restored_text(characters).alias("text"), "toxic")
         )
         return ToxicityModel(characters, fit_cues(stored(examples, workspace), max_candidates))
