@@ -27,6 +27,8 @@ _SYMBOLS = "#*$%&|<>"
 _NGRAM_KINDS = 3
 # Log ratios are kept in thousandths, so that sums are exact and no verdict depends on rounding.
 _UNITS = 1000
+# A language or topic of this share of the corpus should not suffer from chance gaps in the trusted set.
+_MINORITY_SHARE = 0.1
 _ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
 
 
@@ -43,8 +45,10 @@ def fit_likelihood_ratios(
     """Count all n-grams of ``docs``, and of those among them whose ``doc_id`` is in ``trusted``.
 
     ``smoothing`` is added to a slot's trusted count and to the count that the raw corpus predicts,
-    so rare n-grams say little. Without trusted words every ratio is 0. Repeated documents count each
-    time, repeated trusted ids once, and a null id is never trusted.
+    so rare n-grams say little. A small trusted set has too much or too little of whole languages by
+    chance, so each ratio is moved towards 0 by the standard error of such a share. Without trusted
+    words every ratio is 0. Repeated documents count each time, repeated trusted ids once, and a null
+    id is never trusted.
     """
     marks = broadcast_if_few(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     words = (
@@ -55,13 +59,19 @@ def fit_likelihood_ratios(
     )
     ngrams = _ngram_slots(F.col("word"), F.get("words", F.col("place") + 1), slots)
     counts = (
-        words.select("trusted", F.posexplode(F.array(*ngrams)).alias("kind", "slot"))
+        words.select("trusted", "place", F.posexplode(F.array(*ngrams)).alias("kind", "slot"))
         .groupBy("kind", "slot")
-        .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
+        .agg(
+            F.count("*").alias("raw"),
+            F.count("trusted").alias("trusted"),
+            F.count_if(F.col("trusted") & (F.col("place") == 0)).alias("trusted_docs"),
+        )
     )
     kind = Window.partitionBy("kind")
     predicted = F.col("raw") * (F.sum("trusted").over(kind) / F.sum("raw").over(kind))
-    ratio = F.round(_UNITS * F.log((F.col("trusted") + smoothing) / (predicted + smoothing))).cast("int")
+    measured = F.log((F.col("trusted") + smoothing) / (predicted + smoothing))
+    doubt = 1 / F.sqrt(_MINORITY_SHARE * F.sum("trusted_docs").over(kind) + 1)
+    ratio = F.round(_UNITS * F.signum(measured) * F.greatest(F.abs(measured) - doubt, F.lit(0))).cast("int")
     tables = [[0] * slots for _ in range(_NGRAM_KINDS)]
     for row in counts.select("kind", "slot", ratio.alias("ratio")).collect():
         tables[row.kind][row.slot] = row.ratio
