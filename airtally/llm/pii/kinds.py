@@ -83,6 +83,10 @@ def _known_secret(value: str) -> Vote:
     return False if any(word in value.lower() for word in PLACEHOLDERS) else value.startswith(KEY_PREFIXES) or None
 
 
+def _known_card(value: str) -> Vote:
+    return (value.startswith(CARD_PREFIXES) and len(_digits(value)) in (15, 16)) or None
+
+
 def _known_mail_ending(value: str) -> Vote:
     return re.split(r"\W+", value.lower())[-1] in MAIL_ENDINGS or None
 
@@ -97,8 +101,10 @@ def _no_stutter(value: str) -> Vote:
 
 
 _MAIL_CUES = "e-?mail|mail|mailto|contact|write|reach|courriel|correo"
+_CARD_CUES = "card|visa|mastercard|amex|credit|karte|carte|tarjeta"
 _IP_CUES = "ip|ipv6|host|client|server|address|login"
 _PHONE_CUES = "phone|tel|telephone|call|mobile|cell|fax|telefon|téléphone|teléfono"
+_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}"
 _TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|key"
@@ -128,9 +134,9 @@ KINDS = (
         "card",
         trigger="[0-9]([ -]?[0-9]){11}",
         pattern="[0-9](?:[ -]?[0-9]){11,}",
-        cues="card|visa|mastercard|amex|credit|karte|carte|tarjeta",
+        cues=_CARD_CUES,
         well_formed=_is_card,
-        listed=lambda value: value.startswith(CARD_PREFIXES) and len(_digits(value)) in (15, 16) or None,
+        listed=_known_card,
         base=True,
     ),
     Kind(
@@ -156,12 +162,21 @@ KINDS = (
         cues=_IP_CUES,
         well_formed=_is_ipv6,
     ),
+    # A card or phone number right beside another number, which the base patterns take in with it.
+    Kind(
+        "card",
+        trigger="[0-9]([ -]?[0-9]){16}",
+        pattern=r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b",
+        cues=_CARD_CUES,
+        well_formed=_is_card,
+        listed=_known_card,
+    ),
     Kind(
         "phone",
         trigger="[0-9]{2}[ ./-][0-9]{2}",
-        pattern=r"(?<![0-9])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ ./]?[0-9]){7,10})\b",
+        pattern=rf"(?<![0-9])(?:{_AMERICAN_PHONE}|0[1-9](?:[ ./]?[0-9]){{7,10}})\b",
         cues=_PHONE_CUES,
-        well_formed=lambda value: bool(re.fullmatch(r"(\(...\) ?|...[.-])...[.-]....", value)) or None,
+        well_formed=lambda value: bool(re.fullmatch(r"\+1.*|(\(...\) ?|...[.-])...[.-]....", value)) or None,
     ),
     Kind(
         "ssn",

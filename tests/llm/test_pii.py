@@ -21,6 +21,7 @@ REDACTIONS = {
     "overlap +4111 1111 1117@example.com!": "overlap [PHONE]!",
     "mail ada [at] example [dot] org now": "mail [EMAIL] now",
     "email me: ada at example dot com": "email me: [EMAIL]",
+    "+1 (202) 555-0143 4111111111111111 5500005555555559": "[PHONE] [CARD] [CARD]",
     "Call (202) 555-0143 today": "Call [PHONE] today",
     "SSN 078-05-1120, IBAN DE89 3704 0044 0532 0130 00.": "SSN [SSN], IBAN [IBAN].",
     "client 2001:db8::8a2e:370:7334 left": "client [IP] left",
