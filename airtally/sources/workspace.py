@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.session import runs_on_one_machine
 from airtally.sources.folders import Draft, Folder
 
-_open_scopes: list[list[Draft]] = []
+_scope: ContextVar[list[Draft]] = ContextVar("workspaces")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -31,22 +32,23 @@ def shared_folder(spark: SparkSession) -> Folder:
 def new_workspace(spark: SparkSession) -> Draft:
     """An empty folder for one job, inside the shared folder."""
     workspace = Draft.inside(shared_folder(spark), "airtally-")
-    if _open_scopes:
-        _open_scopes[-1].append(workspace)
+    _scope.get([]).append(workspace)
     return workspace
 
 
 @contextmanager
 def own_workspaces() -> Iterator[None]:
-    """Remove, on exit, the workspaces that any thread made during the block.
+    """Remove, on exit, the workspaces made in the block and in what it runs ``side_by_side``.
 
     Frames that read from them are unusable afterwards, so this goes around a whole run.
     """
-    _open_scopes.append([])
+    made: list[Draft] = []
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        for workspace in _open_scopes.pop():
+        _scope.reset(outer)
+        for workspace in made:
             workspace.discard()
 
 
@@ -77,5 +79,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

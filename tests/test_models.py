@@ -166,6 +166,16 @@ def test_order_proposals_find_the_true_contract_of_sample_campaigns_given_a_typo
     assert len(right) / len({campaign for campaign, _, _ in truth}) > 0.9
 
 
+def test_order_proposals_find_the_contract_that_a_draft_was_later_corrected_to(spark, sample_dir):
+    sample = Warehouse.from_folder(spark, sample_dir)
+    drafts = spark.read.parquet(f"{sample_dir}/campaign_drafts.parquet")
+    sample.campaigns = sample.campaigns.drop("advtsr_key", "cmpgn_nbr", "cmpgn_nm").join(drafts, "cmpgn_key")
+    truth = set(fetch("-- uses: repaired_ties\nSELECT * FROM repaired_ties", sample_dir))
+    proposed = set(rows(order_links.propose_orders(sample), "cmpgn_key", "cust_key", "ctrc_nbr"))
+    answerable = {row[0] for row in proposed} & {row[0] for row in truth}
+    assert len({row[0] for row in proposed & truth}) > 0.85 * len(answerable) > 0
+
+
 @pytest.mark.parametrize("all_markets", [False, True])
 def test_lookalikes_equal_scoring_every_household(spark, all_markets):
     draw, top = random.Random(15), 12
