@@ -30,12 +30,13 @@ def join_containing(
 ) -> DataFrame:
     """The distinct pairs of rows with equal ``group`` where one of the texts contains the pattern.
 
-    The other columns of ``texts`` must identify its rows; the result has those and not the texts.
+    The result has the columns of both sides, except the texts themselves.
     With ``wildcards``, ``%`` in a pattern stands for any run of characters and ``_`` for any one.
     Case matters, the empty pattern is in every text, and null matches nothing.
     """
     pattern = F.col(pattern_column)
-    identity = [name for name in texts.columns if name not in text_columns]
+    kept = [name for name in texts.columns if name not in text_columns]
+    texts, identity = texts.withColumn("_digest", F.xxhash64(*text_columns)), [*kept, "_digest"]
     anchored = (
         patterns.where(pattern.isNotNull())
         .withColumn("_anchor", _anchor(pattern) if wildcards else pattern)
@@ -51,7 +52,7 @@ def join_containing(
     matches = windows.join(anchored, [group, *_SHAPE, "_anchor"])
     if wildcards:
         matches = _confirmed(matches, texts, identity, text_columns, pattern)
-    return matches.select(*dict.fromkeys([*identity, *patterns.columns])).distinct()
+    return matches.select(*dict.fromkeys([*kept, *patterns.columns])).distinct()
 
 
 def _anchor(pattern: Column) -> Column:
