@@ -2,6 +2,7 @@
 
 Consecutive positions with the same anchor travel as one segment to the bucket of that anchor. Equal
 prefixes have equal anchors, so the bucket sees all their occurrences and can name the earliest.
+A family of similar stretches lies in one block, which sends each of their common segments once.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def seed_ranks(stretches: DataFrame, depth: int, n_blocks: int) -> DataFrame:
         shifts = records["position"][:, None] - (ranks[prefix] - steps)[places].take(which, axis=0)
         return shifts.view(reply_type).ravel()
 
-    blocks = stretches.select("stretch", "content", F.pmod(F.xxhash64("stretch"), F.lit(n_blocks)).alias("block"))
+    blocks = stretches.select("stretch", "content", F.pmod("family", F.lit(n_blocks)).alias("block"))
     service = Service(segment_type, reply_type, answer)
     schema = "stretch long, stretch_end long, position long, shift long"
     return consult(blocks, n_blocks, ask, service, n_blocks * _BUCKETS_PER_BLOCK, schema)

@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.repeats.windows import anchored_runs
-from airtally.llm.support.arrays import binary_column, bounds_of, flat_values, ragged_range
-from airtally.llm.support.exchange import with_key_frequencies
+from airtally.llm.support.arrays import binary_column, bounds_of, combine, flat_values, ragged_range
+from airtally.llm.support.exchange import count_at_level, with_key_frequencies
 
 # The positions of each range of stretches start at a multiple of this, far beyond the previous range's.
 _RANGE_SPAN = 1 << 40
+_FAMILIES_PER_BLOCK = 16
 
 
 def shared_stretches(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """``doc_id``, ``fingerprint``, ``start`` and ``content`` of each union of windows with shared anchors."""
+    """``doc_id``, ``fingerprint``, ``start`` and ``content`` of each union of windows with shared anchors.
+
+    Stretches with much in common tend to get the same ``family``.
+    """
     choices = max(1, (length - 7) // 3)
 
     def anchors_of(rows: pa.Table):
@@ -38,18 +42,21 @@ def shared_stretches(texts: DataFrame, length: int, block_bytes: int) -> DataFra
             apart[1:-1] = starts[1:] >= ends[:-1]
             starts, sizes = starts[apart[:-1]], ends[apart[1:]] - starts[apart[:-1]]
             owners = np.searchsorted(bounds, starts, side="right") - 1
+            own_hashes = combine(rows["fingerprint"].to_numpy().view(np.uint64)[owners], sizes.view(np.uint64))
+            least = np.minimum.reduceat((anchors >> 8 << 8 | levels)[levels > 0], np.flatnonzero(apart[:-1]))
             return pa.table(
                 {
                     "doc_id": rows["doc_id"].take(owners),
                     "fingerprint": rows["fingerprint"].take(owners),
                     "start": starts - bounds[owners],
+                    "family": _families(least, sizes * _FAMILIES_PER_BLOCK / block_bytes, own_hashes),
                     "content": binary_column(content[ragged_range(starts, sizes)], sizes),
                 }
             )
 
         return anchors, finish
 
-    schema = "doc_id long, fingerprint long, start long, content binary"
+    schema = "doc_id long, fingerprint long, start long, family long, content binary"
     return with_key_frequencies(texts, anchors_of, choices, schema, block_bytes)
 
 
@@ -66,3 +73,12 @@ def with_positions(stretches: DataFrame, n_ranges: int) -> DataFrame:
     order = (F.asc_nulls_last("doc_id"), "fingerprint", "start")
     ordered = stretches.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
     return ordered.mapInArrow(number, f"{stretches.schema.toDDL()}, stretch long")
+
+
+def _families(least_anchors: np.ndarray, shares: np.ndarray, own_hashes: np.ndarray) -> np.ndarray:
+    """Name a family after the least anchor, whose last byte is its frequency level.
+
+    A stretch takes up a share of a family's room. A common anchor is salted so that none overflows.
+    """
+    salts = np.ceil(shares * count_at_level(least_anchors & 0xFF)).astype(np.uint64)
+    return combine(least_anchors, own_hashes % salts).view(np.int64)

@@ -21,6 +21,7 @@ from airtally.llm.support.steps import parts_for
 
 BLOCK_BYTES = 2 << 20
 _GROUPS_PER_TASK = 32
+_LEVELS_PER_DOUBLING = 8
 _TALLY = np.dtype([("slot", "<u4"), ("count", "u1")])
 
 
@@ -114,6 +115,12 @@ def with_key_frequencies(
     return consult(blocks, n_blocks, ask, Service(_TALLY, np.dtype("u1"), _frequency_levels), n_buckets, schema)
 
 
+def count_at_level(levels: np.ndarray) -> np.ndarray:
+    """About how often keys of these levels occur, with at most 255 counted for any one block."""
+    return 2 ** (levels / _LEVELS_PER_DOUBLING)
+
+
 def _frequency_levels(tallies: np.ndarray) -> np.ndarray:
     _, which = np.unique(tallies["slot"], return_inverse=True)
-    return np.minimum(8 * np.log2(np.bincount(which, tallies["count"])), 255).astype(np.uint8)[which]
+    levels = _LEVELS_PER_DOUBLING * np.log2(np.bincount(which, tallies["count"]))
+    return np.minimum(levels, 255).astype(np.uint8)[which]
