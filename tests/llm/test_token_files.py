@@ -16,7 +16,7 @@ from airtally.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
 from tests.llm.tokenizing import WORD_BPE, checksum, plain_ids, unpacked
 
-FRAGMENTS = [*"aZéÉßÿЯİΣ1.,!?#&-' \t\n\x0b\x1c\x00 ́ 🙂<", "'s", "'LL", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZéÉßÿЯİΣ1.,!?#&-' \t\n\x0b\x1c\x00\xa0\u0301\u2003🙂<", "'s", "'LL", "the", "<|endoftext|>"]
 
 
 @cache
