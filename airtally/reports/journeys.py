@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.algorithms.as_of import with_latest_mark
+from airtally.algorithms.running_totals import with_running_totals
 from airtally.functions.times import DAY, HOUR, shifted, slot_number
 from airtally.operators.history import VIEW_TIME, timed_exposures
 from airtally.operators.products import LINEAR, STREAMING_TV
@@ -72,22 +73,15 @@ def prior_linear_exposures(extract: DataFrame, lookback: timedelta = 7 * DAY) ->
 def cap_breaches(extract: DataFrame, cap: int = 3, period: timedelta = DAY) -> DataFrame:
     """The households that saw a client more than ``cap`` times within any ``period``.
 
-    An exposure enters the count at its time and leaves it one period later, in the next slice. So
-    a slice starts with all that will leave during it, and a running sum gives the count at every
-    instant in linear time, where a sliding frame would add up its rows again and again.
+    An exposure enters the count at its time and leaves it one period later. A running total of these
+    moves gives the count at every instant, where a sliding frame would add up its rows again and again.
     """
     instants = timed_exposures(extract).groupBy(*_HOUSEHOLD, VIEW_TIME).count()
-    none = F.lit(0).cast("bigint")
-    moves = instants.select(
-        *_HOUSEHOLD,
-        F.stack(
-            F.lit(2), VIEW_TIME, "count", none, shifted(VIEW_TIME, period), none, "count"
-        ).alias("time", "entering", "leaving"),
-    )
-    in_slice = Window.partitionBy(*_HOUSEHOLD, slot_number("time", period))
-    balance = F.sum(F.col("entering") - F.col("leaving")).over(in_slice.orderBy("time"))
+    in_and_out = F.stack(F.lit(2), VIEW_TIME, "count", shifted(VIEW_TIME, period), -F.col("count"))
+    moves = instants.select(*_HOUSEHOLD, in_and_out.alias("time", "entering"))
     return (
-        moves.withColumn("in_period", F.sum("leaving").over(in_slice) + balance)
+        with_running_totals(moves, _HOUSEHOLD, "time", ["entering"])
+        .withColumnRenamed("entering_total", "in_period")
         .where((F.col("entering") > 0) & (F.col("in_period") > cap))
         .groupBy(*_HOUSEHOLD)
         .agg(

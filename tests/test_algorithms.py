@@ -13,6 +13,7 @@ from airtally.algorithms.components import with_linked_group
 from airtally.algorithms.containment import join_containing
 from airtally.algorithms.near_text import join_near_texts
 from airtally.algorithms.numbering import with_place
+from airtally.algorithms.running_totals import with_running_totals
 from airtally.algorithms.sessions import with_session_start
 from tests.builders import at, bag, frame, rows
 
@@ -150,3 +151,15 @@ def test_places_are_gapless_and_follow_the_order(spark):
         places, tiers = zip(*rows(placed.where(F.col("g") == group), "place", "tier"))
         assert list(places) == list(range(1500))
         assert list(tiers) == sorted(tiers)
+
+
+def test_running_totals_equal_summing_all_earlier_rows(spark):
+    draw = random.Random(21)
+    times = [at(minutes=20 * draw.randrange(40)) for _ in range(90)]
+    moves = [(draw.choice([1, None]), time, draw.choice([None, -2, 5])) for time in times]
+    expected = Counter(
+        (key, time, amount, sum(other[2] or 0 for other in moves if other[0] == key and other[1] <= time))
+        for key, time, amount in moves
+    )
+    table = frame(spark, "key int, time timestamp, amount int", moves)
+    assert bag(with_running_totals(table, ["key"], "time", ["amount"])) == expected
