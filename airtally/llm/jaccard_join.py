@@ -24,7 +24,7 @@ from airtally.algorithms.components import with_component
 from airtally.algorithms.spreading import join_summary, spread
 from airtally.llm.shingles import shingle_sets
 from airtally.llm.support.exchange import BLOCK_BYTES
-from airtally.llm.support.steps import stored
+from airtally.llm.support.steps import ID_KEY, id_key, stored
 from airtally.sources.folders import Draft
 from airtally.sources.workspace import new_workspace
 
@@ -73,13 +73,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stay if one of them should; that includes the rows without an id.
     """
     classes = near_duplicate_classes(docs, width, percent)
-    keepers = classes.where("doc_id <=> component_id").select(F.struct("doc_id").alias("identity"))
-    rows = docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("identity"),
-        F.xxhash64(F.col("text").cast("string")).alias("content"),
-        F.struct("*").alias("row"),
-    )
-    return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity", "content"]).select("row.*")
+    keepers = classes.where("doc_id <=> component_id").select(*id_key())
+    rows = docs.select(*id_key(), F.xxhash64(F.col("text").cast("string")).alias("content"), F.struct("*").alias("row"))
+    return rows.join(keepers, ID_KEY, "left_semi").dropDuplicates([*ID_KEY, "content"]).select("row.*")
 
 
 class _GroupedJoin:

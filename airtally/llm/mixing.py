@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.support.arrays import combine
-from airtally.llm.support.steps import parts_for, stored
+from airtally.llm.support.steps import ID_KEY, id_key, parts_for, stored
 from airtally.llm.support.texts import WORD, readable_text
 
 Weighting = Callable[[DataFrame], DataFrame]
@@ -103,10 +103,10 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that agree in id, source and text are interchangeable: one of them stands for all.
     """
-    identity = F.struct("doc_id", _fingerprint().alias("fingerprint")).alias("identity")
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    wanted = plan.groupBy(F.struct("doc_id", "fingerprint").alias("identity")).agg(F.sum("copies").alias("copies"))
-    taken = rows.join(wanted.where("copies > 0"), "identity")
+    identity = [*ID_KEY, "fingerprint"]
+    rows = docs.select(*id_key(), _fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
+    wanted = plan.where("copies > 0").groupBy(*id_key(), "fingerprint").agg(F.sum("copies").alias("copies"))
+    taken = rows.dropDuplicates(identity).join(wanted, identity)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.sources.folders import Draft
 from airtally.sources.workspace import materialize
 
+ID_KEY = ["has_id", "id"]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BROADCAST_IDS = 2_000_000
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -29,6 +30,15 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
 
 
+def id_key() -> list[Column]:
+    """``doc_id`` as the columns ``ID_KEY``, which are never null.
+
+    Null ids match in a join on them and, unlike after a null-safe join, the next step can reuse its shuffle.
+    """
+    parts = (F.col("doc_id").isNotNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+    return [part.alias(name) for part, name in zip(parts, ID_KEY)]
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input so small that Spark would read it with fewer tasks than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
