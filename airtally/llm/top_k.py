@@ -2,9 +2,10 @@
 
 The approach is that of LEMP (Teflioudi et al., 2015) and FEXIPRO (Li et al., 2017). Spark sorts the
 candidates by length into blocks. The longest block gives each query a score to beat, and the query
-goes on only to the blocks in which |q| * |c| can reach it. Within a block, vectors are rotated to
-their singular axes; a partial sum over the leading axes, plus the Cauchy-Schwarz bound on the rest,
-rules out most pairs. Only the others are scored, in integers.
+goes on only to the blocks in which |q| * |c| can reach it. Queries that go equally far share a lane,
+and a block is sent only to the lanes that visit it. Within a block, vectors are rotated to their
+singular axes; a partial sum over the leading axes, plus the Cauchy-Schwarz bound on the rest, rules
+out most pairs. Only the others are scored, in integers.
 """
 
 from __future__ import annotations
@@ -62,16 +63,19 @@ def top_inner_products(
         by_length = candidates.repartitionByRange(n_blocks, F.desc("norm"), "vec_id")
         blocks = stored(by_length.withColumn("block", F.spark_partition_id()), workspace)
 
-        opening = queries.withColumns({"block": F.lit(0), "floor": F.lit(float("-inf"))})
-        best = stored(_ranked(_search(opening, blocks.where("block = 0"), n_lanes, axes, k), k), workspace)
+        any_lane = F.pmod(F.hash("vec_id"), F.lit(n_lanes))
+        opening = queries.withColumns({"block": F.lit(0), "lane": any_lane, "floor": F.lit(float("-inf"))})
+        best = stored(_ranked(_search(opening, blocks.where("block = 0"), axes, k), k), workspace)
         floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-        visits = (
+        onward = (
             queries.join(floors, "vec_id", "left")
             .withColumn("floor", F.coalesce(F.col("score").cast("double"), F.lit(float("-inf"))))
-            .withColumn("block", F.explode(_blocks_within_reach(blocks, n_blocks)))
-            .where("block > 0")
+            .withColumn("last_block", _last_block_within_reach(blocks))
+            .where("last_block > 0")
         )
-        later = _search(visits, blocks.where("block > 0"), n_lanes, axes, k)
+        lanes = spread(_in_lanes_by_reach(stored(onward, workspace), lane_rows), "vec_id")
+        visits = lanes.withColumn("block", F.explode(F.sequence(F.lit(1), "last_block")))
+        later = _search(visits, blocks, axes, k)
         return stored(_ranked(best.drop("rank").unionByName(later), k))
 
 
@@ -119,22 +123,30 @@ def _singular_axes(candidates: DataFrame, width: int) -> _Axes:
     return _Axes(rotation[:, ::-1].copy(), int(np.searchsorted(held, _LEADING_ENERGY * held[-1])) + 1)
 
 
-def _blocks_within_reach(blocks: DataFrame, n_blocks: int) -> Column:
-    """The blocks with vectors long enough to reach a query's floor, from a fixed number of norms."""
+def _last_block_within_reach(blocks: DataFrame) -> Column:
+    """The last block with vectors long enough to reach a query's floor, from a fixed number of norms."""
+    n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
     stride = parts_for(n_blocks, _NORM_STEPS)
     steps = dict(blocks.groupBy(F.floor(F.col("block") / stride)).agg(F.max("norm")).collect())
     longest = np.maximum.accumulate([steps.get(step, 0.0) for step in range(parts_for(n_blocks, stride))][::-1])
     reached = F.filter(F.lit(longest.tolist()), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor"))
-    return F.sequence(F.lit(-1), F.least(F.size(reached) * stride, F.lit(n_blocks)) - 1)
+    return F.least(F.size(reached) * stride, F.lit(n_blocks)) - 1
 
 
-def _search(visits: DataFrame, blocks: DataFrame, n_lanes: int, axes: _Axes, k: int) -> DataFrame:
+def _in_lanes_by_reach(queries: DataFrame, lane_rows: int) -> DataFrame:
+    """Add ``lane``, filling lanes in the order of ``last_block``, which has at most ``_NORM_STEPS`` values."""
+    reaches = queries.groupBy("last_block").count().toArrow().sort_by("last_block")
+    reaches = queries.sparkSession.createDataFrame(reaches.append_column("end", pc.cumulative_sum(reaches["count"])))
+    place = F.col("end") - 1 - F.pmod(F.xxhash64("vec_id"), F.col("count"))
+    return queries.join(F.broadcast(reaches), "last_block").withColumn("lane", F.floor(place / lane_rows))
+
+
+def _search(visits: DataFrame, blocks: DataFrame, axes: _Axes, k: int) -> DataFrame:
     """Bring each lane of queries together with each block that it visits."""
     cell = ("block", "lane")
-    asking = visits.select("vec_id", "vector", "norm", "floor", "block").withColumn(
-        "lane", F.pmod(F.hash("vec_id"), F.lit(n_lanes))
-    )
-    offered = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    asking = visits.select("vec_id", "vector", "norm", "floor", *cell)
+    visited = visits.select("block", F.col("lane").alias("visitor")).distinct()
+    offered = blocks.join(visited, "block").withColumnRenamed("visitor", "lane")
     cells = spread(asking, *cell).groupBy(*cell).cogroup(spread(offered, *cell).groupBy(*cell))
     return cells.applyInArrow(
         lambda lane, block: _search_block(lane, block, axes, k), "query_id long, vec_id long, score long"

@@ -70,6 +70,31 @@ def test_bounds_spare_most_exact_scores(spark, monkeypatch):
     assert sum(scored) < 0.1 * 50 * 5000
 
 
+def test_short_blocks_go_only_to_the_lane_that_needs_them(spark, monkeypatch):
+    rows = [(vec_id, [1000 + vec_id if vec_id < 20 else 1 + vec_id % 9, 0]) for vec_id in range(500)]
+    asking = [*rows[:79], (900, [0, 1])]
+    shipped, search = spark.sparkContext.accumulator(0), top_k._search_block
+
+    def counted(lane, block, axes, k):
+        shipped.add(len(block))
+        return search(lane, block, axes, k)
+
+    monkeypatch.setattr(top_k, "_search_block", counted)
+    found = top_inner_products(table(spark, asking), table(spark, rows), k=3, block_rows=50, lane_rows=10)
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(asking, rows, 3)
+    assert len(rows) < shipped.value < 2 * len(rows)
+
+
+def test_every_block_is_searched_however_many_spark_makes(spark, monkeypatch):
+    rows = [(vec_id, [1 + vec_id, 0]) for vec_id in range(60)]
+    asking = [(100, [-1, 0])]
+    frame_type = type(table(spark, rows))
+    by_range = frame_type.repartitionByRange
+    monkeypatch.setattr(frame_type, "repartitionByRange", lambda frame, count, *by: by_range(frame, count + 5, *by))
+    found = top_inner_products(table(spark, asking), table(spark, rows), k=3)
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(asking, rows, 3)
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_no_number(spark):
     vectors = [[0.5, -0.001], [float("nan")], [float("-inf")], [None], [1e30], None, []]
     frame = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
