@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from airtally.algorithms.components import with_component
 from airtally.algorithms.spreading import join_summary, spread
-from airtally.llm.shingles import shingle_sets
+from airtally.llm.shingles import content_hash, shingle_sets
 from airtally.llm.support.exchange import BLOCK_BYTES
 from airtally.llm.support.steps import ID_KEY, id_key, stored
 from airtally.sources.folders import Draft
@@ -39,12 +39,7 @@ def near_duplicate_classes(
     """
     with new_workspace(docs.sparkSession) as workspace:
         join = _GroupedJoin(docs, width, percent, block_bytes, workspace)
-        members = join.members.withColumn("component", F.col("node"))
-        members = stored(with_component(members, "component", join.links_to_hubs(), workspace), workspace)
-        members = with_component(members, "component", join.links_across(members), workspace)
-
-        placed = join.documents().join(members, "node", "left")
-        placed = stored(placed.select("doc_id", "size", F.coalesce("component", "node").alias("component")), workspace)
+        placed = stored(_components(join, workspace).drop("content"), workspace)
         names = placed.groupBy("component").agg(
             F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
         )
@@ -67,15 +62,27 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each component.
+    """Keep, with all its columns, one row of each component: the one with the smallest id.
 
-    Identical rows leave one. Rows that share an id but not a text cannot be told apart, so they all
-    stay if one of them should; that includes the rows without an id.
+    A null id comes last, and a hash of the text decides between equal ids. Texts without words are
+    copies of nothing, but rows that agree in id and text always leave one. An empty table stays empty.
     """
-    classes = near_duplicate_classes(docs, width, percent)
-    keepers = classes.where("doc_id <=> component_id").select(*id_key())
-    rows = docs.select(*id_key(), F.xxhash64(F.col("text").cast("string")).alias("content"), F.struct("*").alias("row"))
-    return rows.join(keepers, ID_KEY, "left_semi").dropDuplicates([*ID_KEY, "content"]).select("row.*")
+    identity = [*ID_KEY, "content"]
+    with new_workspace(docs.sparkSession) as workspace:
+        placed = _components(_GroupedJoin(docs, width, percent, BLOCK_BYTES, workspace), workspace)
+        first = F.min_by(F.struct(*id_key(), "content"), F.struct(F.col("doc_id").isNull(), "doc_id", "content"))
+        keepers = stored(placed.groupBy("component").agg(first.alias("first")).select("first.*"))
+    rows = docs.select(*id_key(), content_hash(), F.struct("*").alias("row"))
+    return rows.join(keepers, identity, "left_semi").dropDuplicates(identity).select("row.*")
+
+
+def _components(join: _GroupedJoin, workspace: Draft) -> DataFrame:
+    """``doc_id``, ``content``, ``size`` and an arbitrary ``component`` number of every input row."""
+    members = join.members.withColumn("component", F.col("node"))
+    members = stored(with_component(members, "component", join.links_to_hubs(), workspace), workspace)
+    members = with_component(members, "component", join.links_across(members), workspace)
+    placed = join.documents().join(members, "node", "left")
+    return placed.select("doc_id", "content", "size", F.coalesce("component", "node").alias("component"))
 
 
 class _GroupedJoin:
@@ -112,9 +119,9 @@ class _GroupedJoin:
         self.members = self._sets.join(self._groups, ["signature", "size"]).select("node", "group")
 
     def documents(self) -> DataFrame:
-        """``doc_id``, ``size`` and ``node`` of every input row."""
+        """``doc_id``, ``content``, ``size`` and ``node`` of every input row."""
         rows = self._rows.join(self._sets.select("twins", "size", "node"), ["twins", "size"], "left")
-        return rows.select("doc_id", "size", F.coalesce("node", "row").alias("node"))
+        return rows.select("doc_id", "content", "size", F.coalesce("node", "row").alias("node"))
 
     def links_to_hubs(self) -> DataFrame:
         """The links between each group's members and the first member of each hub.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.support.arrays import bounds_of, combine, flat_values, list_column, owners_of, run_starts
@@ -15,8 +15,13 @@ from airtally.llm.support.texts import hash_spans, word_spans
 _BYTES_PER_WORD = 6
 
 
+def content_hash() -> Column:
+    """``content``, a hash of the text that tells rows with the same id apart."""
+    return F.xxhash64(F.col("text").cast("string")).alias("content")
+
+
 def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """``doc_id``, the ``size`` of its set, and ``shared``: the hashes of those that may occur elsewhere.
+    """``doc_id``, ``content``, the ``size`` of its set, and ``shared``: the hashes that may occur elsewhere.
 
     The shingles left out are in no other document. They would come first in the order and can be in
     no intersection, so their number is all that matters. ``shared`` is left empty if it is too small
@@ -32,12 +37,13 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
             kept = np.flatnonzero((levels > 0) & can_link[owners])
             ordered = kept[np.argsort(owners[kept] << 8 | levels[kept], kind="stable")]
             shared = list_column(hashes[ordered].view(np.int64), n_shared * can_link)
-            return pa.table({"doc_id": rows["doc_id"], "size": sizes, "shared": shared})
+            return pa.table({"doc_id": rows["doc_id"], "content": rows["content"], "size": sizes, "shared": shared})
 
         return hashes, finish
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    schema = "doc_id long, size long, shared array<bigint>"
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long"), content_hash(), text.alias("text"))
+    schema = "doc_id long, content long, size long, shared array<bigint>"
     return with_key_frequencies(texts, shingles_of, _BYTES_PER_WORD, schema, block_bytes)
 
 

@@ -94,6 +94,18 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 7, 8, 9]
 
 
+def test_shared_and_null_ids_shelter_no_copy(spark):
+    first, second, third, other = (prose(seed, 200) for seed in range(4))
+    rows = [
+        *((1, edited(first, seed, 1)) for seed in range(3)),
+        *((None, edited(second, seed, 1)) for seed in range(3)),
+        *[(2, third), (3, third), (3, other), (None, third)],
+    ]
+    kept = [(row.doc_id, row.text) for row in drop_near_duplicates(corpus(spark, rows)).collect()]
+    assert Counter(doc_id for doc_id, _ in kept) == Counter([1, 2, 3, None])
+    assert (3, other) in kept and (None, third) not in kept
+
+
 def test_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []
 
