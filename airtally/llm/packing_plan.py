@@ -5,6 +5,9 @@
 3. The actual lengths are substituted for the rounded ones, which frees some room.
 4. The small pieces, and large ones that whole configurations did not take, go in by best fit, longest first.
 
+Substitution can free slivers of room that few pieces are short enough to fill. So step 4 is also tried with
+the sequences that have one emptied again, and the plan with fewer sequences is taken.
+
 Sequences with the same content are handled as one run, so time and memory depend on the capacity
 alone and not on the number of pieces: there are at most ``groups + 4 * capacity`` runs.
 """
@@ -20,6 +23,7 @@ import numpy as np
 
 _TOLERANCE = 1e-9
 _PIVOTS_PER_SIZE = 40
+_SLIVER_SHARE = 1 / 32
 
 
 class Placement(NamedTuple):
@@ -39,6 +43,10 @@ class _Run(NamedTuple):
     sequences: int
     content: tuple[tuple[int, int], ...]
 
+    def room(self, capacity: int) -> int:
+        """What is still free in each of the sequences."""
+        return capacity - sum(length * times for length, times in self.content)
+
 
 def plan_packing(histogram: Mapping[int, int], capacity: int, large_share: float, groups: int) -> list[Placement]:
     """Place every piece. Those longer than ``large_share`` of the capacity are large."""
@@ -50,11 +58,17 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, large_share: float
         for configuration, uses in _optimal_configurations(sizes, demands, capacity)
         for run in _substituted([grouped[size] for size in np.repeat(sizes, configuration)], uses)
     ]
+    without_slivers = [run for run in runs if not 0 < run.room(capacity) < _SLIVER_SHARE * capacity]
+    plans = (_best_fit(start, _unplaced(histogram, start), capacity) for start in (runs, without_slivers))
+    return list(_placements(min(plans, key=lambda plan: sum(run.sequences for run in plan))))
+
+
+def _unplaced(histogram: Mapping[int, int], runs: list[_Run]) -> Counter[int]:
     left = Counter(histogram)
     for run in runs:
         for length, times in run.content:
             left[length] -= run.sequences * times
-    return list(_placements(_best_fit(runs, +left, capacity)))
+    return +left
 
 
 def _linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque[list[int]]]:
@@ -132,11 +146,7 @@ def _take(pieces: deque[list[int]], wanted: int) -> deque[list[int]]:
 
 def _best_fit(runs: list[_Run], histogram: Mapping[int, int], capacity: int) -> list[_Run]:
     """Put each piece, longest first, into the fullest sequence that has room for it."""
-
-    def room(run: _Run) -> int:
-        return capacity - sum(length * times for length, times in run.content)
-
-    shelf = sorted((room(run), run) for run in runs)
+    shelf = sorted((run.room(capacity), run) for run in runs)
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             tightest = bisect_left(shelf, (length,))

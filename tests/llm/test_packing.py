@@ -63,7 +63,7 @@ def test_plan_size_does_not_grow_with_the_corpus():
     plan = plan_packing(histogram, 2048, 1 / 3, 512)
     used = max(run.first_sequence + (run.end_rank - run.first_rank) // run.per_sequence for run in plan)
     assert len(plan) < 20_000
-    assert used < 1.003 * sum(length * count for length, count in histogram.items()) / 2048
+    assert used < 1.0002 * sum(length * count for length, count in histogram.items()) / 2048
 
 
 def test_hot_length_and_odd_rows_come_back_from_their_sequences(spark):
