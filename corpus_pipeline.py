@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given. Stages are stored as Parquet in the
-shared folder, so a lost executor costs at most a part of the running stage. Null, empty and very long
-texts, repeated rows and empty tables are treated as each stage's operator describes.
+shared folder, so a lost executor costs at most a part of the running stage. Every stage reads texts
+whole, accepts nulls in any column and further columns of any name, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -20,29 +20,44 @@ from airtally.sources.workspace import new_workspace, own_workspaces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include those without words."""
+    """Drop the documents that the quality rules reject, which include null and empty texts.
+
+    A score at the threshold passes, and repeated rows stay or go together.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     return recipe.judged(rows, recipe.read_table(spark, sf_dir, "labels")).where("kept").select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, and repeated rows leave one. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every document stays, and ``n_chars`` follows its text."""
+    """Replace personal data by its kind. Every row stays, and ``n_chars`` follows its text.
+
+    Texts without personal data, null and empty ones among them, are unchanged.
+    """
     redacted = docs.withColumn("text", redacted_text(fit_span_classifier(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to three times, so that the sources reach their weights. Copies keep their id."""
+    """Take each document zero to three times, so that the sources reach their weights. Copies keep their id.
+
+    Null is a source of its own, null and empty texts weigh nothing, and repeated rows are drawn one by one.
+    """
     return apply_mix(docs, recipe.mix_plan(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, copies included, and give each piece with its ids a place in a sequence."""
+    """Encode every row, copies included, and give each piece with its ids a place in a sequence.
+
+    A null or empty text is one piece, the end id. Only a text longer than a sequence is cut.
+    """
     return recipe.packed(docs)
 
 

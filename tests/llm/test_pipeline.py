@@ -65,5 +65,50 @@ def test_every_stage_takes_effect(spark, tmp_path, outputs):
     assert Counter((row.doc_id, row.start, unpacked(row.token_ids)) for row in pieces) == cuts
 
 
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """Run one stage on rows that no earlier stage has cleaned; return those rows and its own."""
+    rows = [(*row, ("a", "", None)[place % 3]) for place, row in enumerate(odd_rows(100))]
+    folder = write_tables(spark, tmp_path, [*rows, rows[0]])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumns({name: F.lit(None).cast("string") for name in ("lang", "id", "has_id", "first", "copies")})
+
+    def run(stage):
+        result = stage(spark, docs, folder)
+        assert result.dtypes == docs.dtypes or stage is corpus_pipeline.pack_sequences
+        return docs.collect(), result.collect()
+
+    return run
+
+
+def test_quality_alone_drops_the_odd_rows_with_too_few_words(on_odd_rows):
+    given, found = on_odd_rows(corpus_pipeline.filter_quality)
+    assert Counter(found) == Counter(row for row in given if len((row.text or "").split()) >= 10)
+
+
+def test_deduplication_alone_leaves_each_odd_document_once(on_odd_rows):
+    given, found = on_odd_rows(corpus_pipeline.deduplicate)
+    assert set(found) <= set(given)
+    assert Counter((row.doc_id, row.text) for row in found) == Counter({(row.doc_id, row.text) for row in given})
+
+
+def test_redaction_alone_changes_no_odd_row(on_odd_rows):
+    given, found = on_odd_rows(corpus_pipeline.redact_personal_data)
+    assert Counter(found) == Counter(given)
+
+
+def test_mixing_alone_takes_odd_rows_at_most_three_times(on_odd_rows):
+    given, found = on_odd_rows(corpus_pipeline.mix_sources)
+    assert Counter(found) <= Counter(given * 3)
+    of_small_sources = [row for row in given if row.source != "a" and (row.text or "").strip()]
+    assert Counter(of_small_sources * 3) <= Counter(found)
+
+
+def test_packing_alone_places_every_id_of_the_odd_rows(on_odd_rows):
+    given, found = on_odd_rows(corpus_pipeline.pack_sequences)
+    assert Counter(row.doc_id for row in found if row.piece == 0) == Counter(row.doc_id for row in given)
+    assert sum(row.length for row in found) == sum(len(plain_ids(row.text, 0)) for row in given)
+
+
 def test_empty_table_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
