@@ -1,8 +1,11 @@
 """Quality rules against plain counting, and the likelihood ratio against held-out labels."""
 
+import math
 import re
 from collections import Counter
 
+import pytest
+
 from airtally.llm import queries
 from airtally.llm.quality import LikelihoodRatios, fit_likelihood_ratios, with_quality
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
@@ -49,6 +52,14 @@ def test_score_is_a_mean_and_a_tie_is_kept(spark):
     assert [(row.log_ratio, row.kept) for row in judged.collect()] == [(-0.25, True)] * 2
 
 
+def test_ratios_worked_by_hand(spark):
+    docs = corpus(spark, [(number, "good good" if number < 150 else "junk junk") for number in range(300)])
+    ratios = fit_likelihood_ratios(docs, docs.where("doc_id < 150"))
+    # Each word is half of the corpus, so 150 of 300 trusted words are predicted. 150 documents leave a doubt of 1/4.
+    expected = [1000 * (math.log(2 / 152) + 0.25), 1000 * (math.log(302 / 152) - 0.25)]
+    assert sorted(filter(None, ratios.tables[0])) == pytest.approx(expected, abs=0.5)
+
+
 def test_empty_table_stays_empty(spark):
     docs = corpus(spark, [])
     assert with_quality(docs, fit_likelihood_ratios(docs, docs)).collect() == []
@@ -68,4 +79,5 @@ def test_named_query_counts_right_and_runs_no_python(spark, small_dir):
     texts = dict(sample_rows(small_dir, "documents", "doc_id", "text"))
     found = {row.doc_id: tuple(row[name] for name in MEASURES) for row in result.collect()}
     assert found == {doc_id: by_counting(text) for doc_id, text in texts.items()}
+    assert result.columns[:8] == ["doc_id", *MEASURES, "kept"]
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
