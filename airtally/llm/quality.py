@@ -24,6 +24,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 _SYMBOLS = "#*$%&|<>"
+_OTHER_SPACES = "\t\n\v\f\r"
 _NGRAM_KINDS = 3
 # Log ratios are kept in thousandths, so that sums are exact and no verdict depends on rounding.
 _UNITS = 1000
@@ -56,16 +57,20 @@ def fit_likelihood_ratios(
         .join(marks, "doc_id", "left")
         .select("trusted", F.explode(F.array(_words(readable_text()))).alias("words"))
         .select("trusted", "words", F.posexplode("words").alias("place", "word"))
+        .select("trusted", "place", "word", F.get("words", F.col("place") + 1).alias("following"))
     )
-    ngrams = _ngram_slots(F.col("word"), F.get("words", F.col("place") + 1), slots)
+    ngrams = _ngram_slots(F.col("word"), F.col("following"), slots)
+    # Spark counts fastest under a single integer key that cannot be null.
+    cells = F.array(*(F.coalesce(slot + kind * slots, F.lit(0)) for kind, slot in enumerate(ngrams)))
     counts = (
-        words.select("trusted", "place", F.posexplode(F.array(*ngrams)).alias("kind", "slot"))
-        .groupBy("kind", "slot")
+        words.select("trusted", "place", F.explode(cells).alias("cell"))
+        .groupBy("cell")
         .agg(
             F.count("*").alias("raw"),
             F.count("trusted").alias("trusted"),
             F.count_if(F.col("trusted") & (F.col("place") == 0)).alias("trusted_docs"),
         )
+        .withColumns({"kind": F.floor(F.col("cell") / slots), "slot": F.col("cell") % slots})
     )
     kind = Window.partitionBy("kind")
     predicted = F.col("raw") * (F.sum("trusted").over(kind) / F.sum("raw").over(kind))
@@ -97,17 +102,27 @@ def with_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float = -
     def verdict(words: Column, repeats: Column, ratio: Column) -> Column:
         count = F.size(words).cast("long")
         failed = (count < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * count)
-        characters = F.length(F.concat_ws("", words)).cast("long")
-        symbols = F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")).cast("long")
-        kept = ~failed & (ratio >= threshold)
-        values = (count, characters, symbols, _duplicate_lines(text), repeats, failed, kept, ratio)
-        return F.struct(*(value.alias(name) for name, value in zip(_ADDED, values)))
+        return F.struct(
+            count.alias("n_words"),
+            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+            repeats.alias("n_repeat_words"),
+            failed.alias("base_failed"),
+            (~failed & (ratio >= threshold)).alias("kept"),
+            ratio.alias("log_ratio"),
+        )
 
     def assess(words: Column) -> Column:
         costly = F.struct(_repeated_words(words).alias("repeats"), _mean_ratio(words, ratios).alias("ratio"))
         return _once(costly, lambda found: verdict(words, found["repeats"], found["ratio"]))
 
-    return docs.drop(*_ADDED).select("*", F.inline(F.array(_once(_words(text), assess))))
+    # The measures that the verdict does not need stand apart, so that a mere filter never computes them.
+    judged = docs.drop(*_ADDED).select(
+        F.struct("*").alias("row"),
+        F.inline(F.array(_once(_words(text), assess))),
+        F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")).cast("long").alias("n_symbols"),
+        _duplicate_lines(text).alias("n_dup_lines"),
+    )
+    return judged.select("row.*", *_ADDED)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -116,7 +131,10 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``, found without the regular expression engine."""
+    for space in _OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _ngram_slots(word: Column, following: Column, slots: int) -> list[Column]:

@@ -32,6 +32,7 @@ def test_measures_on_odd_rows_without_any_trusted_document(spark):
         "x x x x x x",
         "ab c d e f - a bc d e f",
         "line\nline\r\n \n \nline\n\n<b>#1 & 5% | $*</b>  🙂",
+        " a\tb\nc\vd\fe\rf  g\x1ch\x85i\xa0j\u2003k\x00l ",
         " ".join(filler[:9]),
         " ".join(filler[:10]),
     ]
@@ -60,6 +61,14 @@ def test_ratios_worked_by_hand(spark):
     assert sorted(filter(None, ratios.tables[0])) == pytest.approx(expected, abs=0.5)
 
 
+def test_a_filter_skips_the_measures_that_it_does_not_need(spark):
+    judged = with_quality(corpus(spark, [(1, prose(1, 20))]), LikelihoodRatios([[0], [0], [0]]))
+    texts = judged.where("kept").select("text")
+    report, kept = (rows._jdf.queryExecution().optimizedPlan() for rows in (judged, texts))
+    for costly in ("regexp_extract_all", "RLIKE"):
+        assert costly in report.toString() and costly not in kept.toString()
+
+
 def test_empty_table_stays_empty(spark):
     docs = corpus(spark, [])
     assert with_quality(docs, fit_likelihood_ratios(docs, docs)).collect() == []
