@@ -11,13 +11,16 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airtally.algorithms.spreading import join_summary
+from airtally.algorithms.spreading import join_summary, splittable
+from airtally.algorithms.star_join import fits_broadcast
 from airtally.functions.members import has_household, is_current_xref
 from airtally.operators.history import expiring_dates
 from airtally.sources.folders import Folder
 from airtally.sources.schemas import EXTRACT
 from airtally.sources.table import Part, Snapshot, Table
+from airtally.sources.workspace import measured
 
 
 class UnknownLoad(LookupError):
@@ -106,8 +109,12 @@ def purge_retired_households(table: ExtractTable, xref: DataFrame) -> Leftovers:
     base = table.snapshot()
     if affected := holding_retired(base.parts):
         rows = table.read(affected)
-        kept = join_summary(rows, retired(rows.select("bgid").distinct()), ["bgid"], "left_anti")
-        table.commit(base, add=table.stage(kept, regroup=False), drop=affected)
+        with measured(retired(rows.select("bgid").distinct())) as ids:
+            # Left to itself, Spark shuffles every row before it finds that the ids are few, and then
+            # has each task read back all that one scan task wrote.
+            erased = F.broadcast(ids) if fits_broadcast(ids) else splittable(ids, ["bgid"]).hint("merge")
+            kept = rows.join(erased, "bgid", "left_anti")
+            table.commit(base, add=table.stage(kept, regroup=False), drop=affected)
     table.discard(table.superseded_parts())
     outside = (table.superseded_parts(), table.uncommitted_parts())
     return Leftovers(*([table.path_of(part) for part in holding_retired(parts)] for parts in outside))

@@ -76,6 +76,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` and compute them now, so that joins in the block are planned with their true size."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

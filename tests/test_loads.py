@@ -19,7 +19,8 @@ from airtally.plans.extract_table import ExtractTable
 from airtally.sources.delivery_files import current_delivery, read_delivery
 from airtally.sources.workspace import shared_folder
 from tests import builders as make
-from tests.builders import bag, exposure, frame, rows, source, values, warehouse
+from tests.builders import bag, exposure, frame, rows, settings, source, values, warehouse
+from tests.shuffles import watch_writes
 
 TODAY = WEEKLY_RUN.run_date
 KEEP_THREE = LoadOptions(history_limit=3)
@@ -237,3 +238,15 @@ def test_purge_hands_over_exactly_the_earlier_folders_that_hold_erased_rows(spar
         shutil.rmtree(path)
     assert stored_households(table) == {"H9"}
     assert extract_table.purge_retired_households(ExtractTable(table.folder), sources.xref) == ([], [])
+
+
+@pytest.mark.parametrize(("threshold", "rows_travel"), [("1k", False), ("-1", True)])
+def test_purge_shuffles_rows_only_if_the_retired_ids_cannot_be_broadcast(spark, folder, threshold, rows_travel):
+    current = [f"H{number}" for number in range(10_000)]
+    table = table_of(folder, [exposure(bgid=bgid) for bgid in (*current, "former", "former", "-1", "-1", None)])
+    xref = source(spark, "subscriber_records", [make.xref(bgid=bgid) for bgid in current])
+    shuffles = watch_writes(table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert extract_table.purge_retired_households(table, xref) == ([], [])
+    assert bag(table.read(), "bgid") == Counter(zip([*current, "-1", "-1", None]))
+    assert any("spot_name" in columns for columns in shuffles) == rows_travel
