@@ -7,16 +7,17 @@ partition.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.algorithms.spreading import except_all
 from airtally.algorithms.star_join import fits_broadcast
 from airtally.sources.table import Part, Snapshot, Table
-from airtally.sources.workspace import cached
+from airtally.sources.workspace import cached, measured
 
 # A partition is compacted once so many writes have added to it.
 COMPACT_AT = 16
@@ -54,25 +55,48 @@ def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
 def append_new(table: Table, rows: DataFrame, compact_at: int = 64) -> None:
     """Add those of the distinct ``rows`` that the table lacks. Doing it twice adds nothing.
 
-    Every append adds parts. Once a batch meets ``compact_at`` of them, it rewrites them as a few.
+    A small batch is regrouped into few files; a large one is written from where it lies. Every append
+    adds parts. Once a batch meets ``compact_at`` of them, it rewrites them as a few.
     """
     base = table.snapshot()
     with cached(rows):
         touched = parts_touched_by(table, base, rows)
         stored = table.read(touched)
-        new = without(rows, _possible_repeats(stored, rows), list(table.layout))
-        if len(touched) < compact_at:
-            table.commit(base, add=table.stage(new))
+        with _unstored(rows, stored) as new:
+            if len(touched) < compact_at:
+                is_small = fits_broadcast(rows.select(_row_hash(stored)))
+                table.commit(base, add=table.stage(new, regroup=is_small))
+            else:
+                table.commit(base, add=table.stage(new.unionByName(stored)), drop=touched)
+
+
+@contextmanager
+def _unstored(rows: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+    """The ``rows`` that are not among ``stored``, for the actions in the block.
+
+    Hashes are compared first. Whole rows are shuffled and compared only if both sides have their
+    hash, unless there are too many such hashes to broadcast.
+    """
+    if fits_broadcast(stored):
+        yield without(rows, stored, stored.columns)
+        return
+    row_hash = _row_hash(stored)
+    stored_hashes, batch_hashes = (side.select(row_hash.alias("row_hash")) for side in (stored, rows))
+    with measured(stored_hashes.join(batch_hashes, "row_hash", "left_semi")) as shared:
+
+        def by_hash(side: DataFrame, how: str) -> DataFrame:
+            return side.join(F.broadcast(shared), row_hash == F.col("row_hash"), how)
+
+        if fits_broadcast(shared):
+            only_alike = without(by_hash(rows, "left_semi"), by_hash(stored, "left_semi"), stored.columns)
+            yield by_hash(rows, "left_anti").unionByName(only_alike)
         else:
-            table.commit(base, add=table.stage(new.unionByName(stored)), drop=touched)
+            yield without(rows, stored, stored.columns)
 
 
-def _possible_repeats(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Where the batch is small, its hashes weed out the stored rows before they are shuffled."""
-    hashes = rows.select(F.xxhash64(*stored.columns).alias("batch_hash"))
-    if fits_broadcast(stored) or not fits_broadcast(hashes):
-        return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(*stored.columns) == F.col("batch_hash"), "left_semi")
+def _row_hash(stored: DataFrame) -> Column:
+    """A hash of all the columns of ``stored``, taken in its types."""
+    return F.xxhash64(*(F.col(name).cast(kind) for name, kind in stored.dtypes))
 
 
 def merge(

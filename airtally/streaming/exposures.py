@@ -51,7 +51,7 @@ def ott_impressions_job(folder: Folder) -> DistinctRows:
 
 def linear_exposures_job(folder: Folder, warehouse: Warehouse) -> DistinctRows:
     """Linear exposures of the tagged clients, against the warehouse as it is when the job starts."""
-    lookups = linear_lookups(warehouse, weekly_clients(warehouse))
+    lookups = linear_lookups(warehouse, warehouse.derived(weekly_clients))
     return DistinctRows(folder, "tuning_events", partial(linear_exposures, lookups=lookups), VIEW_TIME)
 
 

@@ -127,6 +127,30 @@ def test_a_small_batch_is_checked_against_a_table_too_large_to_broadcast(spark,
     assert table.read().count() == 20_002
 
 
+def test_a_large_batch_is_appended_from_where_it_lies(spark, table):
+    def numbered(start, end):
+        keys = spark.range(start, end, 1, 2).withColumnRenamed("id", "key")
+        return keys.withColumns({"day": F.lit(MONDAY), "note": F.lit("a")})
+
+    merging.append_new(table, numbered(0, 20_010))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        for _ in range(2):
+            merging.append_new(table, numbered(20_000, 40_000))
+    files = table.read(table.snapshot().parts[1:]).withColumn("file", F.input_file_name()).groupBy("file")
+    contents = files.agg(F.min("key"), F.max("key"), F.count("*")).drop("file")
+    assert rows(contents) == [(20_010, 29_999, 9_990), (30_000, 39_999, 10_000)]
+
+
+def test_a_row_that_shares_only_its_hash_with_a_stored_one_is_appended(spark, folder):
+    table = Table(folder, {"a": "bigint", "b": "bigint"})
+    merging.append_new(table, spark.range(20_000).selectExpr("id AS a", "bigint(null) AS b"))
+    batch = frame(spark, "a int, b int", [(7, None), (None, 7)])
+    assert batch.select(F.xxhash64("a", "b")).distinct().count() == 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merging.append_new(table, batch)
+    assert rows(table.read().where("a = 7 OR b = 7")) == [(None, 7), (7, None)]
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(table, records):
     merging.upsert(table, records((MONDAY, 1, "a"), (TUESDAY, 2, "b"), (TUESDAY, 3, "c")), ["day", "key"])
     monday = table.snapshot().where(lambda part: part["day"] == MONDAY)
