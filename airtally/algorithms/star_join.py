@@ -1,14 +1,17 @@
-"""Join a large table to several lookups with at most one shuffle of the large table."""
+"""Join a large table to several lookups with few and narrow shuffles of the large table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Lookup = tuple[DataFrame, Sequence[str]]
 
+# At most so many groups are split, so no other group holds more than one in so many rows.
+_MOST_SPLIT_GROUPS = 1000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark knows for ``rows`` is within the session's broadcast threshold."""
@@ -42,8 +45,60 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     if len(large) < 2:
         return rows.join(*large[0]) if large else rows
 
-    all_keys = list(dict.fromkeys(name for _, key in large for name in key))
+    return rows.join(*_combined(rows, large))
+
+
+def distinct_join(
+    rows: DataFrame,
+    members: Lookup,
+    details: Sequence[Lookup],
+    columns: Sequence[Column | str],
+    group: str,
+    member: str,
+    split_above: int = 100_000,
+) -> DataFrame:
+    """The distinct ``columns`` of the inner join of ``rows`` with ``members`` and all ``details``.
+
+    ``group`` is a column of ``rows`` that the keys of the details go together with, and ``member`` a
+    column of ``members``. ``columns`` must include both, under any name.
+
+    Unless every lookup is broadcast, rows get their member first and then go to the partition of
+    their group. There they get their details and meet all their repeats, so details travel once for
+    each group and not with each row. A group of more than ``split_above`` rows is split by member.
+    """
+    small = [detail for detail in details if fits_broadcast(detail[0])]
+    large = [detail for detail in details if not fits_broadcast(detail[0])]
+    if not large and fits_broadcast(members[0]):
+        return join_lookups(rows, *details, members).select(*columns).distinct()
+
+    for lookup, key in small:
+        rows = rows.join(F.broadcast(lookup), list(key), "left_semi")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_hash = F.hash(group)
+    split = _frequent_values(rows, group_hash, split_above)
+    place = F.when(group_hash.isin(split), F.hash(group, member)).otherwise(group_hash)
+    gathered = join_lookups(rows, members).withColumn("_home", F.pmod(place, partitions))
+    gathered = gathered.repartitionById(partitions, "_home")
+    if large:
+        combined, keys = _combined(rows.withColumn("_group", group_hash), large, "_group")
+        everywhere = F.sequence(F.lit(0), F.lit(partitions - 1))
+        homes = F.when(F.col("_group").isin(split), everywhere).otherwise(F.array(F.pmod("_group", partitions)))
+        combined = combined.withColumn("_home", F.explode(homes)).repartitionById(partitions, "_home")
+        gathered = gathered.withColumn("_group", group_hash).join(combined.hint("merge"), ["_home", *keys])
+    # With the partition among their keys, neither the join nor the removal of repeats shuffles again.
+    return join_lookups(gathered, *small).select("_home", *columns).distinct().drop("_home")
+
+
+def _combined(rows: DataFrame, lookups: Sequence[Lookup], *further_keys: str) -> tuple[DataFrame, list[str]]:
+    """The lookups as one, for the combinations of keys that ``rows`` have."""
+    all_keys = list(dict.fromkeys([*further_keys, *(name for _, key in lookups for name in key)]))
     combined = rows.select(*all_keys).distinct()
-    for lookup, key in large:
-        combined = combined.join(lookup, key)
-    return rows.join(combined, all_keys)
+    for lookup, key in lookups:
+        combined = combined.join(lookup, list(key))
+    return combined, all_keys
+
+
+def _frequent_values(rows: DataFrame, value: Column, above: int) -> list[int]:
+    """The most frequent of the values that more than ``above`` rows have."""
+    sizes = rows.groupBy(value.alias("value")).count().where(F.col("count") > above)
+    return [row.value for row in sizes.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS)]

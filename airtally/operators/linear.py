@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.algorithms.star_join import join_lookups, narrowed
+from airtally.algorithms.star_join import distinct_join, narrowed
 from airtally.config import ALL_DATES, STANDARD_OPTIONS, DateRange, LoadOptions
 from airtally.functions.members import is_known, number_or_unknown
-from airtally.functions.shares import as_share, tuned_millionths, tuned_seconds
+from airtally.functions.shares import as_share, share_millionths, tuned_millionths, tuned_seconds
 from airtally.functions.times import within
 from airtally.operators import dimensions
 from airtally.operators.dimensions import AIRING_KEY, ORDER_KEY, SPOT_KEY
@@ -72,32 +72,31 @@ def linear_exposures(
     tuning_events: DataFrame, lookups: LinearLookups, options: LoadOptions = STANDARD_OPTIONS
 ) -> DataFrame:
     """The distinct exposures behind ``tuning_events``. An event that lacks any match gives none."""
-    client_views = join_lookups(
-        narrowed(tuning_events.where(is_known("sbsc_guid_key")), lookups.client_spots, lookups.client_keys),
-        (lookups.client_spots, SPOT_KEY),
-        (lookups.contracts, ORDER_KEY),
-        (lookups.airing_offsets, AIRING_KEY),
-    )
-    return (
-        client_views.withColumn("millionths", tuned_millionths(options.fail_on_zero_length))
-        .join(lookups.households, "sbsc_guid_key")
-        .join(lookups.stations, "stn_key")
-        .join(lookups.markets, "dma_cd_key")
-        .withColumns(
-            {
-                "product": F.lit(LINEAR),
-                "channel": F.lit(LINEAR_CHANNEL),
-                "spot_id": F.col("ad_evnt_key"),
-                "spot_length": number_or_unknown("spot_lgth"),
-                "spot_start_ts_utc": F.col("ad_evnt_start_ts"),
-                "viewership_start_ts_utc": F.col("ad_evnt_start_ts"),
-            }
-        )
-        .select(*EXPOSURE_COLUMNS, "cust_key", "millionths")
-        .distinct()
-        .withColumn("impression_contribution", as_share(F.col("millionths")))
-        .drop("millionths")
+    views = narrowed(tuning_events.where(is_known("sbsc_guid_key")), lookups.client_spots, lookups.client_keys)
+    values = {
+        "product": F.lit(LINEAR),
+        "channel": F.lit(LINEAR_CHANNEL),
+        "spot_id": F.col("ad_evnt_key"),
+        "spot_length": number_or_unknown("spot_lgth"),
+        "spot_start_ts_utc": F.col("ad_evnt_start_ts"),
+        "viewership_start_ts_utc": F.col("ad_evnt_start_ts"),
+        "millionths": share_millionths(F.col("seconds"), F.col("spot_lgth"), options.fail_on_zero_length),
+    }
+    exposures = distinct_join(
+        views.withColumn("seconds", tuned_seconds()),
+        members=(lookups.households, ["sbsc_guid_key"]),
+        details=[
+            (lookups.client_spots, SPOT_KEY),
+            (lookups.contracts, ORDER_KEY),
+            (lookups.airing_offsets, AIRING_KEY),
+            (lookups.stations, ["stn_key"]),
+            (lookups.markets, ["dma_cd_key"]),
+        ],
+        columns=[values.get(name, F.col(name)).alias(name) for name in (*EXPOSURE_COLUMNS, "cust_key", "millionths")],
+        group="ad_evnt_key",
+        member="bgid",
     )
+    return exposures.withColumn("impression_contribution", as_share(F.col("millionths"))).drop("millionths")
 
 
 def impression_contributions(tuning_events: DataFrame) -> DataFrame:

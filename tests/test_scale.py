@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.algorithms.containment import join_containing
 from airtally.algorithms.spreading import except_all, join_summary
-from airtally.algorithms.star_join import fits_broadcast, join_lookups
+from airtally.algorithms.star_join import distinct_join, fits_broadcast, join_lookups
 from airtally.defaults import WEEKLY_RUN
 from airtally.operators.extract import Load
 from airtally.operators.history import delivery_rows, one_load
@@ -19,7 +19,8 @@ from airtally.quality import queries as quality
 from airtally.reports.sketches import station_overlap
 from airtally.sources.delivery_files import read_delivery
 from airtally.sources.warehouse import Warehouse
-from tests.builders import bag, frame, settings
+from tests.builders import bag, crosswalk, frame, order, settings, tuning, warehouse
+from tests.shuffles import shuffled_columns
 
 # Thresholds scaled down, so that the sample behaves like tables too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -114,6 +115,40 @@ def test_lookups_give_the_plain_join_whichever_of_them_are_small(spark, threshol
         assert bag(join_lookups(facts, *lookups), *plain.columns) == bag(plain)
 
 
+def test_linear_views_are_shuffled_twice_and_without_their_texts(spark):
+    one_exposure = {
+        "tuning_events": [tuning(), tuning(sbsc_guid_key=10), tuning(ord_nbr=21)],
+        "subscriber_records": [crosswalk(sbsc_guid_key=10)],
+        "ad_orders": [order(ord_nbr=21)],
+    }
+    with settings(spark, LIKE_A_CLUSTER):
+        exposures = Load.weekly(warehouse(spark, plus=one_exposure), WEEKLY_RUN).linear_exposures()
+        shuffles = shuffled_columns(exposures)
+        assert bag(exposures, "campaign", "bgid", "spot_name") == {("555001", "H9", "Big Sale"): 1}
+    assert not any({"bgid", "spot_name"} <= columns for columns in shuffles)
+    assert sum("ad_evnt_start_ts" in columns for columns in shuffles) == 2
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1k", "8k", "10m"])
+def test_distinct_join_gives_the_plain_result_and_splits_a_hot_group(spark, threshold):
+    facts = spark.range(6000).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id % 50, 1)) AS g", "id % 7 AS a", "nullif(id % 5, 0) AS b", "id % 997 AS who"
+    )
+    members = (spark.range(1900).selectExpr("id div 2 AS who", "id % 400 AS member"), ["who"])
+    details = [
+        (spark.range(size).selectExpr(f"id div 2 AS {key}", f"id % 3 AS {key}_detail"), [key])
+        for key, size in (("a", 10), ("b", 200))
+    ]
+    columns = ["g", "member", "a_detail", "b_detail"]
+    plain = facts.join(*members).join(*details[0]).join(*details[1]).select(columns).distinct()
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, **unmerged}):
+        joined = distinct_join(facts, members, details, columns, "g", "member", split_above=1000)
+        assert bag(joined) == bag(plain)
+        tasks = bag(joined.withColumn("task", F.spark_partition_id()).where("g = 0"), "task")
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_the_copies_of_one_row_are_subtracted_exactly_and_made_in_several_tasks(spark):
     rows = frame(spark, "x int", [(None,)] * 1001 + [(1,)] * 2 + [(2,)])
     left = except_all(rows, frame(spark, "x int", [(None,), (1,), (2,), (2,), (3,)]), copies_per_chunk=30)
