@@ -4,11 +4,14 @@ A household's *viewer type* is the market, station and local daypart in which it
 client's score for a type is a naive Bayes lift: how much more common each of the three traits is
 among the client's households than among all. Clients are scored against types, whose number the
 line-up limits. Households are then fetched from those types: all of them for the clients that ask,
-or, for a short list of every client, only from the best types until the list is full.
+or, for a short list of every client, only from the best types until the list is full. Such a
+list first finds a score that enough households attain, and passes over the markets and types below it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -54,7 +57,7 @@ def lookalike_households(extract: DataFrame, top: int = 50, all_markets: bool =
     still_needed = top - (F.sum(unreached).over(_best_first()) - unreached)
     last_place = F.least(F.col("needed") + F.col("reached"), F.col("size")) - 1
     pages = (
-        _open_types(households, reached, all_markets)
+        _open_types(households, reached, all_markets, top)
         .withColumn("type_rank", F.row_number().over(_best_first()))
         .where(F.col("type_rank") <= top)
         .join(_reached_by_type(reached), ["client_id", *TRAITS], "left")
@@ -103,27 +106,65 @@ def _reached_by_type(reached: DataFrame) -> DataFrame:
     return reached.groupBy("client_id", *TRAITS).agg(F.count("*").alias("reached"))
 
 
-def _open_types(households: DataFrame, reached: DataFrame, all_markets: bool) -> DataFrame:
-    """Each client's ``score`` for the types in which it has a household left to reach, and their ``size``."""
-    types = households.groupBy(*TRAITS).agg(F.count("*").alias("size"))
+def _open_types(households: DataFrame, reached: DataFrame, all_markets: bool, top: int | None = None) -> DataFrame:
+    """Each client's ``score`` for the types in which it has a household left to reach, and their ``size``.
+
+    With ``top``, markets and types that score too low to hold one of its best ``top`` are left out.
+    """
+    types = materialize(households.groupBy(*TRAITS).agg(F.count("*").alias("size")))
     client_types = _reached_by_type(reached)
+    profiles = _client_profiles(types, client_types, households.count())
     used_up = F.when(F.col("reached") == F.col("size"), F.struct(*TRAITS))
     in_scope = types.agg(F.collect_set("geography")).scalar() if all_markets else F.map_keys("for_geography")
     exhausted = client_types.join(types, TRAITS).groupBy("client_id", "geography")
     markets = (
-        _client_profiles(types, client_types, households.count())
+        _with_floor(profiles, types, top)
         .withColumn("geography", in_scope)
         .withColumn("geography", F.explode("geography"))
+        .where(_best_score("geography") >= F.col("floor"))
         .join(exhausted.agg(F.collect_list(used_up).alias("used_up")), ["client_id", "geography"], "left")
     )
-    against = F.log1p(F.col("audience") / PRIOR_HOUSEHOLDS)
-    score = sum(F.zeroifnull(F.try_element_at(f"for_{trait}", trait)) - against for trait in TRAITS)
     return (
         spread(markets, "client_id")
         .join(types, "geography")
-        .where(~F.array_contains("used_up", F.struct(*TRAITS)).eqNullSafe(True))
-        .select("client_id", *TRAITS, "size", score.alias("score"))
+        .withColumn("score", _best_score(*TRAITS))
+        .where((F.col("score") >= F.col("floor")) & ~F.array_contains("used_up", F.struct(*TRAITS)).eqNullSafe(True))
+        .select("client_id", *TRAITS, "size", "score")
+    )
+
+
+def _with_floor(profiles: DataFrame, types: DataFrame, top: int | None) -> DataFrame:
+    """Add ``floor``: a score that ``top`` of the client's unreached households attain, or else minus infinity.
+
+    It is sought among the types of the client's own markets and stations. Going down from the best,
+    it is met once they hold ``top`` households more than the client has reached in all.
+    """
+    if top is None:
+        return profiles.withColumn("floor", F.lit(-math.inf))
+    profiles = spread(materialize(profiles), "client_id")
+    down_to_here = Window.partitionBy("client_id").orderBy(F.desc("score"))
+    floors = (
+        profiles.withColumn("geography", F.explode(F.map_keys("for_geography")))
+        .withColumn("station", F.explode(F.map_keys("for_station")))
+        .join(types, ["geography", "station"])
+        .select("client_id", "audience", "size", _best_score(*TRAITS).alias("score"))
+        .withColumn("held", F.sum("size").over(down_to_here))
+        .where(F.col("held") >= F.col("audience") + top)
+        .groupBy("client_id")
+        .agg(F.max("score").alias("floor"))
     )
+    return profiles.join(floors, "client_id", "left").fillna(-math.inf, ["floor"])
+
+
+def _best_score(*known: str) -> Column:
+    """The highest score that a client can give a type with the row's ``known`` traits; given all, its score."""
+
+    def evidence(trait: str) -> Column:
+        by_value = f"for_{trait}"
+        return F.try_element_at(by_value, trait) if trait in known else F.array_max(F.map_values(by_value))
+
+    against = F.log1p(F.col("audience") / PRIOR_HOUSEHOLDS)
+    return sum(F.zeroifnull(evidence(trait)) - against for trait in TRAITS)
 
 
 def _client_profiles(types: DataFrame, client_types: DataFrame, population: int) -> DataFrame:

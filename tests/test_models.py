@@ -224,3 +224,20 @@ def test_lookalikes_are_reached_later_more_often_than_other_households(spark, sa
     by_chance = len(gained) / (len(clients) * len(households) - len(known))
     assert not prospects & known
     assert len(prospects & gained) / len(prospects) > 4 * by_chance
+
+
+def test_a_short_list_ranks_few_types_and_still_finds_the_best_outside_the_own_market(spark, monkeypatch):
+    def view(market, station, number, client=None):
+        return seen(at(), client_id=client, bgid=f"{market}/{station}/{number}", geography=market, station=station)
+
+    history = [view(f"m{m}", f"s{s}", n) for m in range(8) for s in range(8) for n in range(20)]
+    history += [view("m0", "rare", 0, "A"), view("m0", "s0", 0, "A"), view("m5", "rare", 0)]
+    extract = source(spark, "exposure_history", history)
+    uncut = rows(lookalikes.score_unreached(extract, frame(spark, "client_id string", [("A",)])), "score", "bgid")
+
+    ranked, open_types = [], lookalikes._open_types
+    monkeypatch.setattr(lookalikes, "_open_types", lambda *given: ranked.append(open_types(*given)) or ranked[-1])
+    listed = rows(lookalikes.lookalike_households(extract, top=5, all_markets=True), "score", "bgid")
+    assert [score for score, _ in listed] == [score for score, _ in uncut[-5:]]
+    assert set(listed) <= set(uncut) and listed[-1][1] == "m5/rare/0"
+    assert rows(ranked[0], "geography", "station") == [("m0", "s0"), ("m5", "rare")]
