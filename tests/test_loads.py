@@ -250,3 +250,17 @@ def test_purge_shuffles_rows_only_if_the_retired_ids_cannot_be_broadcast(spark,
         assert extract_table.purge_retired_households(table, xref) == ([], [])
     assert bag(table.read(), "bgid") == Counter(zip([*current, "-1", "-1", None]))
     assert any("spot_name" in columns for columns in shuffles) == rows_travel
+
+
+def test_neither_attempt_of_a_restarted_load_shuffles_texts_with_the_linear_views(spark, folder):
+    sources = warehouse(spark, tuning_events=[make.tuning(), make.tuning(), make.stretch(0, 30)], ott_events=[])
+    table = table_of(folder, [exposure()])
+    reopened = ExtractTable(table.folder)
+    attempts = [watch_writes(table), watch_writes(reopened)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert load.stage_load(Load.weekly(sources, WEEKLY_RUN), table).parts
+        assert values(table.read(), "ld_seq_nbr") == [1]
+        load.run_weekly_load(sources, reopened, WEEKLY_RUN)
+    assert rows(reopened.read(), "ld_seq_nbr", "impression_contribution") == [(1, 1), (100, 0.5), (100, 1)]
+    for shuffles in attempts:
+        assert shuffles and not any({"bgid", "spot_name"} <= columns for columns in shuffles)
