@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,14 @@ Lookup = tuple[DataFrame, Sequence[str]]
 # At most so many groups are split, so no other group holds more than one in so many rows.
 _MOST_SPLIT_GROUPS = 1000
 
+# A hash table cannot spill, so a task builds one only from so many stored bytes of a lookup.
+_MOST_HASHED_BYTES = 16 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark knows for ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _known_size(rows) <= threshold
 
 
 def narrowed(rows: DataFrame, lookup: DataFrame, keys: DataFrame) -> DataFrame:
@@ -56,6 +60,7 @@ def distinct_join(
     group: str,
     member: str,
     split_above: int = 100_000,
+    rows_per_task: int = 250_000,
 ) -> DataFrame:
     """The distinct ``columns`` of the inner join of ``rows`` with ``members`` and all ``details``.
 
@@ -65,6 +70,8 @@ def distinct_join(
     Unless every lookup is broadcast, rows get their member first and then go to the partition of
     their group. There they get their details and meet all their repeats, so details travel once for
     each group and not with each row. A group of more than ``split_above`` rows is split by member.
+    Rows are widest there, so they get more partitions than the session's if those would hold more
+    than ``rows_per_task`` each.
     """
     small = [detail for detail in details if fits_broadcast(detail[0])]
     large = [detail for detail in details if not fits_broadcast(detail[0])]
@@ -73,11 +80,11 @@ def distinct_join(
 
     for lookup, key in small:
         rows = rows.join(F.broadcast(lookup), list(key), "left_semi")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_hash = F.hash(group)
-    split = _frequent_values(rows, group_hash, split_above)
+    total, split = _count_with_frequent_values(rows, group_hash, split_above)
+    partitions = max(_shuffle_partitions(rows), math.ceil(total / rows_per_task))
     place = F.when(group_hash.isin(split), F.hash(group, member)).otherwise(group_hash)
-    gathered = join_lookups(rows, members).withColumn("_home", F.pmod(place, partitions))
+    gathered = _join_unsorted(rows, *members).withColumn("_home", F.pmod(place, partitions))
     gathered = gathered.repartitionById(partitions, "_home")
     if large:
         combined, keys = _combined(rows.withColumn("_group", group_hash), large, "_group")
@@ -98,7 +105,27 @@ def _combined(rows: DataFrame, lookups: Sequence[Lookup], *further_keys: str) ->
     return combined, all_keys
 
 
-def _frequent_values(rows: DataFrame, value: Column, above: int) -> list[int]:
-    """The most frequent of the values that more than ``above`` rows have."""
-    sizes = rows.groupBy(value.alias("value")).count().where(F.col("count") > above)
-    return [row.value for row in sizes.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS)]
+def _join_unsorted(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join. Where a task can hold its share of ``lookup``, it neither sorts nor keeps ``rows``."""
+    if not fits_broadcast(lookup) and _known_size(lookup) <= _MOST_HASHED_BYTES * _shuffle_partitions(rows):
+        return rows.join(lookup.hint("shuffle_hash"), list(key))
+    return join_lookups(rows, (lookup, key))
+
+
+def _count_with_frequent_values(rows: DataFrame, value: Column, above: int) -> tuple[int, list[int]]:
+    """The number of rows, and the most frequent of the values that more than ``above`` of them have."""
+    sizes = rows.groupBy(value.alias("value")).count()
+    frequent = sizes.withColumn("value", F.when(F.col("count") > above, F.col("value")))
+    # Two sums have no value: that of all rows, which none exceeds, and that of the rare values.
+    sums = frequent.rollup("value").agg(F.sum("count").alias("size"))
+    largest = sums.orderBy(F.desc("size")).take(_MOST_SPLIT_GROUPS + 2)
+    values = [row.value for row in largest if row.value is not None]
+    return (largest[0].size if largest else 0), values[:_MOST_SPLIT_GROUPS]
+
+
+def _known_size(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

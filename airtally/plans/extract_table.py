@@ -69,7 +69,8 @@ def import_history(table: ExtractTable, history: DataFrame) -> None:
     """Start a new extract table from the rows of earlier loads."""
     if table.snapshot().version:
         raise ValueError(f"{table.folder} already holds an extract table")
-    table.commit(Snapshot(), add=table.stage(history, regroup=False))
+    parts = table.stage(history, regroup=False) if fits_broadcast(history) else table.stage_copy(history)
+    table.commit(Snapshot(), add=parts)
 
 
 def expire_history(table: ExtractTable, history_limit: int) -> list[date]:

@@ -155,7 +155,9 @@ def _stage(load: Load, table: ExtractTable, identity: dict) -> StagedLoad:
     def stage(product_rows: Callable[[], DataFrame]) -> tuple[list[Part], int]:
         size = Observation()
         counted = product_rows().observe(size, F.count("*").alias("rows"))
-        return table.stage(counted, regroup=False), size.get["rows"]
+        # Spark sees no constants behind an observation, and would sort all rows by their one partition.
+        partition = {"process_dt": F.lit(load.stamp.run_date), "ld_seq_nbr": F.lit(load.stamp.sequence)}
+        return table.stage(counted.withColumns(partition), regroup=False), size.get["rows"]
 
     with load.warehouse.for_one_job() as sources:
         job = replace(load, warehouse=sources)

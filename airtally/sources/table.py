@@ -21,12 +21,15 @@ from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from airtally.sources.folders import Draft, Folder
 from airtally.sources.schemas import Layout, conformed, ddl, no_rows
+from airtally.sources.workspace import side_by_side
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_TYPES = {"date": date.fromisoformat, "bigint": int, "int": int}
@@ -106,9 +109,34 @@ class Table:
         except Exception:
             draft.discard()
             raise
-        parts = self._parts_on_storage(draft.name)
-        self._own_parts.update({part: draft / part.folder.partition("/")[2] for part in parts})
-        return parts
+        return self._claim_parts(draft)
+
+    def stage_copy(self, stored: DataFrame, most_scans: int = 32) -> list[Part]:
+        """Like ``stage``, for rows that are cheap to read again and the same each time.
+
+        To write several partitions at once, a task sorts all its rows and spills them if they are many.
+        So each partition gets a filtered scan of its own, unless that takes more than ``most_scans``.
+        """
+        rows = conformed(stored, self.layout)
+        as_text = dict.fromkeys(self.partition_by, "string")
+        partitions = conformed(rows.select(*self.partition_by).distinct(), as_text).take(most_scans + 1)
+        if not self.partition_by or not 0 < len(partitions) <= most_scans:
+            return self.stage(rows, regroup=False)
+        draft = Draft.inside(self.folder / "data", "write=")
+
+        def copy(partition: Row) -> None:
+            own, folder = rows, draft
+            for column, text in zip(self.partition_by, partition):
+                own = own.where(F.col(column).eqNullSafe(F.lit(text).cast(self.layout[column])))
+                folder /= f"{column}={text or _NULL_PARTITION}"
+            own.drop(*self.partition_by).write.parquet(folder.path)
+
+        try:
+            side_by_side(self.folder.spark, *(partial(copy, partition) for partition in partitions))
+        except Exception:
+            draft.discard()
+            raise
+        return self._claim_parts(draft)
 
     def commit(
         self,
@@ -151,6 +179,11 @@ class Table:
         """The full path of a part's folder."""
         return (self.folder / "data" / part.folder).path
 
+    def _claim_parts(self, draft: Draft) -> list[Part]:
+        parts = self._parts_on_storage(draft.name)
+        self._own_parts.update({part: draft / part.folder.partition("/")[2] for part in parts})
+        return parts
+
     def _scan(self, parts: Iterable[Part]) -> DataFrame:
         spark, layout = self.folder.spark, {**self.layout, "write": "string"}
         paths = [self.path_of(part) for part in parts]

@@ -5,9 +5,12 @@ import shutil
 from collections import Counter
 from datetime import date, time
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from airtally.config import DateRange, LoadOptions, RunStamp
 from airtally.defaults import MISSED_WEEKLY_RUNS, ON_DEMAND_DATES, WEEKLY_RERUN, WEEKLY_RUN
@@ -207,6 +210,27 @@ def test_history_is_imported_only_once(table, sources):
         extract_table.import_history(table, sources.history)
 
 
+@pytest.mark.parametrize(("loads", "is_sorted"), [(2, False), (40, True)])
+def test_a_large_history_is_imported_without_sorting_unless_it_has_many_loads(spark, folder, loads, is_sorted):
+    stamps = [(None, None), (None, december(1)), (-1, None), *((sequence, december(1)) for sequence in range(loads))]
+    records = [exposure(ld_seq_nbr=sequence, process_dt=day) for sequence, day in stamps * 2]
+    history, table = source(spark, "exposure_history", records), ExtractTable(folder / "extract")
+    sorting_write = patch.object(DataFrameWriter, "partitionBy", autospec=True, side_effect=DataFrameWriter.partitionBy)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), sorting_write as watched:
+        extract_table.import_history(table, history)
+    assert watched.called == is_sorted
+    assert bag(table.read()) == bag(history)
+    assert Counter((part["ld_seq_nbr"], part["process_dt"]) for part in table.snapshot().parts) == Counter(stamps)
+
+
+def test_an_import_that_fails_in_one_load_leaves_no_files(spark, table, folder):
+    broken = F.when(F.col("ld_seq_nbr") == 2, F.raise_error("made up for the test")).otherwise(F.col("bgid"))
+    copy = ExtractTable(folder / "copy")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.raises(Exception, match="made up"):
+        extract_table.import_history(copy, table.read().withColumn("bgid", broken))
+    assert (copy.snapshot().version, stored_households(copy)) == (0, set())
+
+
 def test_purge_erases_retired_households_from_table_and_storage(spark, folder):
     history = [(1, "H9"), (1, "H9"), (1, "former"), (1, "-1"), (None, "h9"), (2, "H9")]
     table = table_of(folder, [exposure(ld_seq_nbr=sequence, bgid=bgid) for sequence, bgid in history])
@@ -264,3 +288,14 @@ def test_neither_attempt_of_a_restarted_load_shuffles_texts_with_the_linear_view
     assert rows(reopened.read(), "ld_seq_nbr", "impression_contribution") == [(1, 1), (100, 0.5), (100, 1)]
     for shuffles in attempts:
         assert shuffles and not any({"bgid", "spot_name"} <= columns for columns in shuffles)
+
+
+def test_the_rows_of_a_load_need_no_sort_by_their_one_partition(sources, table, capsys):
+    with patch.object(table, "stage", wraps=table.stage) as stage:
+        staged = load.stage_load(Load.weekly(sources, WEEKLY_RUN), table)
+    assert bag(table.read(staged.parts), "ld_seq_nbr", "process_dt") == {(100, TODAY): 2}
+    assert stage.call_count == 2
+    for call in stage.call_args_list:
+        call.args[0].sortWithinPartitions(*table.partition_by).explain()
+        plan = capsys.readouterr().out
+        assert "Physical Plan" in plan and "Sort [process_dt" not in plan and "Sort [ld_seq_nbr" not in plan

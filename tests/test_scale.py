@@ -149,6 +149,29 @@ def test_distinct_join_gives_the_plain_result_and_splits_a_hot_group(spark, thre
     assert max(tasks.values()) < tasks.total() / 4
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(0, 0), (2000, 8), (8000, 16), (24_000, 48)])
+def test_more_rows_give_distinct_join_more_tasks_and_not_larger_ones(spark, size, tasks):
+    facts = spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS g", "id % 7 AS a", "id AS who")
+    members = (spark.range(size).selectExpr("id AS who", "id AS member"), ["who"])
+    details = [(spark.range(7).selectExpr("id AS a", "id % 3 AS detail"), ["a"])]
+    with settings(spark, LIKE_A_CLUSTER):
+        columns, limits = ["g", "member", "detail"], dict(split_above=200, rows_per_task=500)
+        joined = distinct_join(facts, members, details, columns, "g", "member", **limits)
+        assert bag(joined) == bag(facts.selectExpr("g", "who", "a % 3"))
+        sizes = bag(joined.withColumn("task", F.spark_partition_id()), "task").values()
+    assert len(sizes) == tasks
+    assert max(sizes, default=0) < 600
+
+
+@pytest.mark.parametrize(("size", "join"), [(1000, "ShuffledHashJoin"), (10**12, "SortMergeJoin")])
+def test_rows_are_sorted_for_their_members_only_if_those_are_too_many_to_hash(spark, capsys, size, join):
+    facts = spark.range(100).selectExpr("id % 5 AS g", "id % 50 AS who")
+    members = (spark.range(size).selectExpr("id div 2 AS who", "id AS member"), ["who"])
+    with settings(spark, LIKE_A_CLUSTER):
+        distinct_join(facts, members, [], ["g", "member"], "g", "member").explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == [join]
+
+
 def test_the_copies_of_one_row_are_subtracted_exactly_and_made_in_several_tasks(spark):
     rows = frame(spark, "x int", [(None,)] * 1001 + [(1,)] * 2 + [(2,)])
     left = except_all(rows, frame(spark, "x int", [(None,), (1,), (2,), (2,), (3,)]), copies_per_chunk=30)
